@@ -96,16 +96,25 @@ def limbs_to_decimal(limb_structs: Column) -> Column:
     return F.when(n == 0, F.lit("0")).when(negative & (mag != "0"), F.concat(F.lit("-"), mag)).otherwise(mag)
 
 
-def exact_sums(df: DataFrame, keys: list[str], amounts: dict[str, Column]) -> DataFrame:
-    """Exact sums of several signed decimal amounts per group.
+def exact_sums(
+    df: DataFrame,
+    keys: list[str],
+    amounts: dict[str, Column],
+    maxima: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Exact sums of several signed decimal amounts per group, in one aggregation pass.
 
     ``amounts`` maps an output name to a column of signed decimal text
-    (optional leading '-'); NULL contributes nothing.  Returns ``keys`` plus one
-    decimal-text column per amount ('0' for a group with no values).
+    (optional leading '-'); NULL contributes nothing.  Returns ``keys``, one
+    decimal-text column per amount ('0' for a group with no values), a
+    ``<name>_count`` column with the number of non-NULL values, and one column
+    per entry of ``maxima`` (the greatest value of that expression).
     """
     names = list(amounts)
+    maxima = maxima or {}
     legs = df.select(
         *[F.col(k) for k in keys],
+        *[v.alias(f"_m_{nm}") for nm, v in maxima.items()],
         F.explode(
             F.array(
                 *[
@@ -118,25 +127,39 @@ def exact_sums(df: DataFrame, keys: list[str], amounts: dict[str, Column]) -> Da
                 ]
             )
         ).alias("leg"),
-    ).where(F.col("leg.mag").isNotNull())
+    ).where(F.col("leg.mag").isNotNull() | F.lit(bool(maxima)))
     limbed = legs.select(
         *keys,
+        *[f"_m_{nm}" for nm in maxima],
         F.col("leg.which").alias("which"),
-        F.posexplode(limbs(F.col("leg.mag"))).alias("limb_idx", "limb"),
+        F.col("leg.mag").isNotNull().alias("present"),
+        F.posexplode(limbs(F.coalesce(F.col("leg.mag"), F.lit("0")))).alias("limb_idx", "limb"),
         F.col("leg.sign").alias("sign"),
     )
     per_limb = limbed.groupBy(*keys, "which", "limb_idx").agg(
-        F.sum((F.col("limb") * F.col("sign")).cast(LIMB_TYPE)).alias("limb_sum")
+        F.sum(F.when(F.col("present"), (F.col("limb") * F.col("sign")).cast(LIMB_TYPE))).alias("limb_sum"),
+        F.count_if(F.col("present") & (F.col("limb_idx") == 0)).alias("n"),
+        *[F.max(f"_m_{nm}").alias(f"_m_{nm}") for nm in maxima],
     )
     per_group = per_limb.groupBy(*keys).agg(
         *[
             F.collect_list(
-                F.when(F.col("which") == i, F.struct(F.col("limb_idx"), F.col("limb_sum").cast(LIMB_TYPE).alias("limb_sum")))
+                F.when(
+                    (F.col("which") == i) & F.col("limb_sum").isNotNull(),
+                    F.struct(F.col("limb_idx"), F.col("limb_sum").cast(LIMB_TYPE).alias("limb_sum")),
+                )
             ).alias(f"_l{i}")
             for i in range(len(names))
-        ]
+        ],
+        *[F.sum(F.when(F.col("which") == i, F.col("n"))).alias(f"_n{i}") for i in range(len(names))],
+        *[F.max(f"_m_{nm}").alias(nm) for nm in maxima],
+    )
+    return per_group.select(
+        *keys,
+        *[limbs_to_decimal(F.col(f"_l{i}")).alias(nm) for i, nm in enumerate(names)],
+        *[F.coalesce(F.col(f"_n{i}"), F.lit(0)).cast("bigint").alias(f"{nm}_count") for i, nm in enumerate(names)],
+        *list(maxima),
     )
-    return per_group.select(*keys, *[limbs_to_decimal(F.col(f"_l{i}")).alias(nm) for i, nm in enumerate(names)])
 
 
 def subtract_text(a: Column, b: Column) -> Column:
