@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from chainsift.session import ship_package
+
 HEX_RUN = r"^[0-9a-fA-F]*"
 
 
@@ -57,6 +59,7 @@ def hex_digits_to_decimal(digits: Column) -> Column:
     sig = F.regexp_replace(digits, "^0+", "")
     short = F.length(sig) <= 15
     native = F.when(F.length(sig) == 0, F.lit("0")).otherwise(F.conv(sig, 16, 10))
+    ship_package()
     wide = _wide_hex_to_decimal(F.when(~short, sig))
     return F.when(digits.isNull(), F.lit(None).cast("string")).when(short, native).otherwise(wide)
 

@@ -8,9 +8,12 @@ used.  The UDF runs on distinct signatures or addresses only, never per event.
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from chainsift.session import ship_package
+
 _MASK = (1 << 64) - 1
 
 # Round constants of Keccak-f[1600], rounds 0 to 23.
@@ -80,11 +83,16 @@ def keccak_hex(text: str) -> str:
 
 
 @F.pandas_udf(StringType())
-def keccak_hex_udf(s: pd.Series) -> pd.Series:
-    """Column form of ``keccak_hex``; NULL stays NULL."""
+def _keccak_hex_batch(s: pd.Series) -> pd.Series:
     return pd.Series([None if v is None else keccak_hex(v) for v in s], dtype=object)
 
 
+def keccak_hex_col(c: Column) -> Column:
+    """Column form of ``keccak_hex``; NULL stays NULL.  Apply it to distinct values."""
+    ship_package()
+    return _keccak_hex_batch(c)
+
+
 def eip55(address_lower40: str) -> str:
     """EIP-55 mixed-case form of 40 lower-case hex digits (with ``0x``)."""
     h = keccak_hex(address_lower40)
@@ -92,6 +100,11 @@ def eip55(address_lower40: str) -> str:
 
 
 @F.pandas_udf(StringType())
-def eip55_udf(s: pd.Series) -> pd.Series:
-    """EIP-55 form of 40 lower-case hex digits per row; NULL stays NULL."""
+def _eip55_batch(s: pd.Series) -> pd.Series:
     return pd.Series([None if v is None else eip55(v) for v in s], dtype=object)
+
+
+def eip55_col(c: Column) -> Column:
+    """EIP-55 form of 40 lower-case hex digits per row; NULL stays NULL."""
+    ship_package()
+    return _eip55_batch(c)

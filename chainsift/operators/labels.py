@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainsift.functions.addresses import is_canonical_address
 from chainsift.functions.hexnum import strip_ws
-from chainsift.functions.keccak import eip55_udf
+from chainsift.functions.keccak import eip55_col
 
 
 def merge_labels(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -57,7 +57,7 @@ def checksum_audit(texts: DataFrame) -> DataFrame:
     shaped = F.coalesce(F.col("address_text").rlike("^0x[0-9a-fA-F]{40}\\z"), F.lit(False))
     single_case = (body == F.lower(body)) | (body == F.upper(body))
     # The UDF sees NULL for every text that needs no hash.
-    expected = eip55_udf(F.when(shaped & ~single_case, F.lower(body)))
+    expected = eip55_col(F.when(shaped & ~single_case, F.lower(body)))
     status = (
         F.when(~shaped, "invalid")
         .when(single_case, "no_checksum")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +52,31 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_ship_lock = threading.Lock()
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable by Python workers, once per Spark context.
+
+    Pandas UDFs refer to functions of this package, so the workers must import
+    it.  Where it is installed on every node this only adds a small zip of the
+    code to the context; where it is not, that zip is what the workers import.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    key = sc.applicationId
+    with _ship_lock:
+        if key in _shipped:
+            return
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        staging = tempfile.mkdtemp(prefix="chainsift-code-")
+        archive = shutil.make_archive(
+            os.path.join(staging, "chainsift"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir)
+        )
+        sc.addPyFile(archive)
+        _shipped.add(key)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.functions.hexnum import strip_ws
-from chainsift.functions.keccak import keccak_hex_udf
+from chainsift.functions.keccak import keccak_hex_col
 
 ABI_ENTRIES = "array<struct<type:string,name:string,inputs:array<struct<type:string>>>>"
 
@@ -60,7 +60,7 @@ def abi_catalog(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         name.alias("name"), F.concat(name, F.lit("("), F.array_join(types, ","), F.lit(")")).alias("signature"),
     )
     # Hash each distinct signature once, then join back on the small result.
-    sigs = cat.select("signature").distinct().withColumn("digest", keccak_hex_udf(F.col("signature")))
+    sigs = cat.select("signature").distinct().withColumn("digest", keccak_hex_col(F.col("signature")))
     out = cat.join(sigs, "signature").select(
         "abi_label", "loaded_at", "position", "kind", "name", "signature",
         F.when(F.col("kind") == "function", F.concat(F.lit("0x"), F.substring("digest", 1, 8)))
