@@ -2,17 +2,27 @@
 
 A decimal string is cut into 18-digit limbs (least significant first).  Limb
 sums are ordinary ``decimal(38,0)`` aggregates, so Spark keeps partial
-(map-side) aggregation and a hot key never gathers its rows in one place.
-Carries are resolved once per group, over at most a handful of limbs.
+(map-side) aggregation and a hot key never gathers its raw rows in one place.
+Each group then holds one small list of limb sums per amount; turning that
+list into decimal text (carries, sign, differences) is one Arrow-batched call
+per group, not per row.  Amounts of any width work: a wider value only has
+more limbs.
 """
 
 from __future__ import annotations
 
+import sys
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from chainsift.session import ship_package
 
 LIMB = 18
 LIMB_TYPE = "decimal(38,0)"
+_BASE = 10**LIMB
 
 
 def is_decimal_text(c: Column) -> Column:
@@ -30,70 +40,44 @@ def limbs(c: Column) -> Column:
     )
 
 
-def explode_limbs(df: DataFrame, amount_col: str, sign_col: str | None = None) -> DataFrame:
-    """One row per limb: adds ``limb_idx`` and ``limb`` (signed by ``sign_col`` when given)."""
-    out = df.select("*", F.posexplode(limbs(F.col(amount_col))).alias("limb_idx", "limb"))
-    if sign_col:
-        out = out.withColumn("limb", (F.col("limb") * F.col(sign_col)).cast(LIMB_TYPE))
-    return out
+def _total(parts) -> int:
+    total = 0
+    if parts is None:
+        return total
+    for p in parts:
+        s = p["limb_sum"]
+        if s is not None:
+            total += int(s) * _BASE ** int(p["limb_idx"])
+    return total
 
 
-def limbs_to_decimal(limb_structs: Column) -> Column:
-    """Decimal text of sum(limb_i * 10^(18 i)) for an array of struct(limb_idx, limb_sum).
+def _text(v: int) -> str:
+    return str(v)
 
-    Limb sums may be negative; the result carries a leading '-' when negative.
-    """
-    base = F.lit(10**LIMB).cast(LIMB_TYPE)
-    ordered = F.array_sort(limb_structs)
-    n = F.size(ordered)
-    # Dense vector of limb sums indexed by position, zeros for gaps.
-    top = F.aggregate(ordered, F.lit(0), lambda acc, x: F.greatest(acc, x["limb_idx"]))
-    # Three spare zero limbs absorb every carry: a limb sum stays below 10^38 < (10^18)^3.
-    dense = F.transform(
-        F.sequence(F.lit(0), top + 3),
-        lambda i: F.coalesce(
-            F.aggregate(
-                F.filter(ordered, lambda x: x["limb_idx"] == i),
-                F.lit(0).cast(LIMB_TYPE),
-                lambda acc, x: (acc + x["limb_sum"]).cast(LIMB_TYPE),
-            ),
-            F.lit(0).cast(LIMB_TYPE),
-        ),
-    )
-    # Floor-division carry pass: every digit limb ends in [0, 10^18).
-    init = F.struct(F.lit(0).cast(LIMB_TYPE).alias("carry"), F.array().cast("array<decimal(38,0)>").alias("digits"))
-
-    def step(acc, x):
-        v = (x + acc["carry"]).cast(LIMB_TYPE)
-        carry = F.floor(v / base).cast(LIMB_TYPE)
-        digit = (v - carry * base).cast(LIMB_TYPE)
-        return F.struct(carry.alias("carry"), F.concat(acc["digits"], F.array(digit)).alias("digits"))
-
-    folded = F.aggregate(dense, init, step)
-    digits = folded["digits"]
-    # With the spare limbs the final carry is 0 for a non-negative total and -1 otherwise.
-    negative = folded["carry"] < 0
-    # Two's-complement style fix for negative totals: |v| = 10^(18 m) - D.
-    comp = F.transform(digits, lambda d: (base - 1 - d).cast(LIMB_TYPE))
-
-    def plus_one(acc, x):
-        v = (x + acc["carry"]).cast(LIMB_TYPE)
-        over = v >= base
-        return F.struct(
-            F.when(over, F.lit(1)).otherwise(F.lit(0)).cast(LIMB_TYPE).alias("carry"),
-            F.concat(acc["digits"], F.array(F.when(over, v - base).otherwise(v).cast(LIMB_TYPE))).alias("digits"),
-        )
-
-    magnitude_limbs = F.when(
-        negative,
-        F.aggregate(comp, F.struct(F.lit(1).cast(LIMB_TYPE).alias("carry"), F.array().cast("array<decimal(38,0)>").alias("digits")), plus_one)["digits"],
-    ).otherwise(digits)
-    text = F.array_join(
-        F.transform(F.reverse(magnitude_limbs), lambda d: F.lpad(d.cast("string"), LIMB, "0")), ""
-    )
-    trimmed = F.regexp_replace(text, "^0+", "")
-    mag = F.when(trimmed == "", F.lit("0")).otherwise(trimmed)
-    return F.when(n == 0, F.lit("0")).when(negative & (mag != "0"), F.concat(F.lit("-"), mag)).otherwise(mag)
+
+@F.pandas_udf(StringType())
+def _limb_total_text(parts: pd.Series) -> pd.Series:
+    sys.set_int_max_str_digits(0)
+    return pd.Series([_text(_total(p)) for p in parts], dtype=object)
+
+
+@F.pandas_udf(StringType())
+def _limb_difference_text(a: pd.Series, b: pd.Series) -> pd.Series:
+    sys.set_int_max_str_digits(0)
+    return pd.Series([_text(_total(x) - _total(y)) for x, y in zip(a, b)], dtype=object)
+
+
+def limb_total(parts: Column) -> Column:
+    """Decimal text of sum(limb_sum * 10^(18 limb_idx)) over an array of
+    struct(limb_idx, limb_sum); '-' leads a negative total, an empty array is '0'."""
+    ship_package()
+    return _limb_total_text(parts)
+
+
+def limb_difference(a: Column, b: Column) -> Column:
+    """``limb_total(a) - limb_total(b)`` as signed decimal text."""
+    ship_package()
+    return _limb_difference_text(a, b)
 
 
 def exact_sums(
@@ -101,32 +85,28 @@ def exact_sums(
     keys: list[str],
     amounts: dict[str, Column],
     maxima: dict[str, Column] | None = None,
+    differences: dict[str, tuple[str, str]] | None = None,
 ) -> DataFrame:
-    """Exact sums of several signed decimal amounts per group, in one aggregation pass.
-
-    ``amounts`` maps an output name to a column of signed decimal text
-    (optional leading '-'); NULL contributes nothing.  Returns ``keys``, one
-    decimal-text column per amount ('0' for a group with no values), a
-    ``<name>_count`` column with the number of non-NULL values, and one column
-    per entry of ``maxima`` (the greatest value of that expression).
+    """Exact sums of several non-negative decimal amounts per group, in one aggregation.
+
+    ``amounts`` maps an output name to a column of decimal text; NULL
+    contributes nothing.  Returns ``keys``, one decimal-text column per amount
+    ('0' for a group with no values), a ``<name>_count`` column with the number
+    of non-NULL values, one column per entry of ``maxima`` (the greatest value
+    of that expression) and one signed decimal-text column per entry of
+    ``differences`` (``name: (minuend, subtrahend)``).
+
+    Plan: one narrow explode to (amount, limb) legs, a partially evaluated
+    aggregation on (keys, amount, limb), then a second aggregation on keys
+    whose groups hold only a few limb sums each.
     """
     names = list(amounts)
     maxima = maxima or {}
+    differences = differences or {}
     legs = df.select(
         *[F.col(k) for k in keys],
         *[v.alias(f"_m_{nm}") for nm, v in maxima.items()],
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("which"),
-                        F.when(amounts[nm].startswith("-"), F.lit(-1)).otherwise(F.lit(1)).alias("sign"),
-                        F.regexp_replace(amounts[nm], "^-", "").alias("mag"),
-                    )
-                    for i, nm in enumerate(names)
-                ]
-            )
-        ).alias("leg"),
+        F.explode(F.array(*[F.struct(F.lit(i).alias("which"), amounts[nm].alias("mag")) for i, nm in enumerate(names)])).alias("leg"),
     ).where(F.col("leg.mag").isNotNull() | F.lit(bool(maxima)))
     limbed = legs.select(
         *keys,
@@ -134,10 +114,9 @@ def exact_sums(
         F.col("leg.which").alias("which"),
         F.col("leg.mag").isNotNull().alias("present"),
         F.posexplode(limbs(F.coalesce(F.col("leg.mag"), F.lit("0")))).alias("limb_idx", "limb"),
-        F.col("leg.sign").alias("sign"),
     )
     per_limb = limbed.groupBy(*keys, "which", "limb_idx").agg(
-        F.sum(F.when(F.col("present"), (F.col("limb") * F.col("sign")).cast(LIMB_TYPE))).alias("limb_sum"),
+        F.sum(F.when(F.col("present"), F.col("limb"))).cast(LIMB_TYPE).alias("limb_sum"),
         F.count_if(F.col("present") & (F.col("limb_idx") == 0)).alias("n"),
         *[F.max(f"_m_{nm}").alias(f"_m_{nm}") for nm in maxima],
     )
@@ -145,8 +124,8 @@ def exact_sums(
         *[
             F.collect_list(
                 F.when(
-                    (F.col("which") == i) & F.col("limb_sum").isNotNull(),
-                    F.struct(F.col("limb_idx"), F.col("limb_sum").cast(LIMB_TYPE).alias("limb_sum")),
+                    (F.col("which") == i) & F.col("limb_sum").isNotNull() & (F.col("limb_sum") != 0),
+                    F.struct(F.col("limb_idx"), F.col("limb_sum")),
                 )
             ).alias(f"_l{i}")
             for i in range(len(names))
@@ -154,26 +133,16 @@ def exact_sums(
         *[F.sum(F.when(F.col("which") == i, F.col("n"))).alias(f"_n{i}") for i in range(len(names))],
         *[F.max(f"_m_{nm}").alias(nm) for nm in maxima],
     )
+    idx = {nm: i for i, nm in enumerate(names)}
     return per_group.select(
         *keys,
-        *[limbs_to_decimal(F.col(f"_l{i}")).alias(nm) for i, nm in enumerate(names)],
+        *[limb_total(F.col(f"_l{i}")).alias(nm) for i, nm in enumerate(names)],
         *[F.coalesce(F.col(f"_n{i}"), F.lit(0)).cast("bigint").alias(f"{nm}_count") for i, nm in enumerate(names)],
         *list(maxima),
+        *[limb_difference(F.col(f"_l{idx[a]}"), F.col(f"_l{idx[b]}")).alias(nm) for nm, (a, b) in differences.items()],
     )
 
 
-def subtract_text(a: Column, b: Column) -> Column:
-    """a - b for two non-negative decimal texts, as signed decimal text."""
-    pair = F.array(
-        F.struct(F.lit(0).alias("limb_idx"), F.lit(0).cast(LIMB_TYPE).alias("limb_sum")),
-    )
-    la = limbs(a)
-    lb = limbs(b)
-    structs_a = F.transform(la, lambda x, i: F.struct(i.alias("limb_idx"), x.alias("limb_sum")))
-    structs_b = F.transform(lb, lambda x, i: F.struct(i.alias("limb_idx"), (-x).cast(LIMB_TYPE).alias("limb_sum")))
-    return limbs_to_decimal(F.concat(structs_a, structs_b, pair))
-
-
 def signed_sort_key(c: Column) -> Column:
     """A struct whose natural ascending order is the numeric order of signed decimal text."""
     neg = c.startswith("-")

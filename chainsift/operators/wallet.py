@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsift.functions.addresses import ZERO_ADDRESS
-from chainsift.functions.bigsum import at_least, exact_sums, is_decimal_text, signed_sort_key, subtract_text
+from chainsift.functions.bigsum import at_least, exact_sums, is_decimal_text, signed_sort_key
 
 UNLIMITED_FLOOR = 2**255
 
@@ -83,11 +83,12 @@ def _activity(transfers: DataFrame, keys: list[str], with_last_block: bool) -> D
         legs, keys,
         {"amount_in": F.when(F.col("dir") == "in", amount), "amount_out": F.when(F.col("dir") == "out", amount)},
         {"last_block": F.col("block_number")} if with_last_block else None,
+        {"net": ("amount_in", "amount_out")},
     )
     return sums.select(
         *keys,
         F.col("amount_in_count").alias("count_in"), F.col("amount_out_count").alias("count_out"),
-        "amount_in", "amount_out", subtract_text(F.col("amount_in"), F.col("amount_out")).alias("net"),
+        "amount_in", "amount_out", "net",
         *(["last_block"] if with_last_block else []),
     )
 
