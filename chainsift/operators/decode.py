@@ -273,3 +273,87 @@ def erc721_approvals(logs: DataFrame) -> DataFrame:
 
 def operator_approvals(logs: DataFrame) -> DataFrame:
     return decode_approvals(logs).where(F.col("kind") == "approval_for_all").select(*APPROVAL_COLUMNS)
+
+
+# DuckDB statements of what the decoding queries return, over the landed rpc_logs table.
+def _decoded_sql() -> dict[str, str]:
+    from chainsift.checksql import CLASSIFIED_LOGS, hex_digits_to_decimal, hex_run, hex_text_to_decimal, quantity_or_zero, topic_party
+
+    t = [topic_party("topics", i) for i in range(4)]
+    head = "event_uid, tx_hash, log_index, address as token"
+    erc20 = (
+        f"select {head}, {t[1]} as from_addr, {t[2]} as to_addr, {hex_text_to_decimal('data_hex')} as amount_raw, "
+        "'' as token_id, 0 as batch_ordinal, 'erc20' as standard, block_number from logs where kind = 'transfer' and fungible_shape"
+    )
+    erc721 = (
+        f"select {head}, {t[1]} as from_addr, {t[2]} as to_addr, '1' as amount_raw, {hex_text_to_decimal('topics[4]')} as token_id, "
+        "0 as batch_ordinal, 'erc721' as standard, block_number from logs where kind = 'transfer' and nft_shape"
+    )
+    odd_transfer = (
+        f"select {head}, {t[1]} as from_addr, {t[2]} as to_addr, '' as amount_raw, '' as token_id, 0 as batch_ordinal, "
+        "'' as standard, block_number from logs where kind = 'transfer' and not fungible_shape and not nft_shape"
+    )
+    two = "length(body) >= 128"
+    single = (
+        f"select {head}, {t[2]} as from_addr, {t[3]} as to_addr, "
+        f"case when {two} then {hex_digits_to_decimal(hex_run('substr(body, 65, 64)'))} else '' end as amount_raw, "
+        f"case when {two} then {hex_digits_to_decimal(hex_run('substr(body, 1, 64)'))} else '' end as token_id, "
+        "0 as batch_ordinal, 'erc1155' as standard, block_number from logs where kind = 'transfer_single'"
+    )
+
+    def array_len(o: str) -> str:
+        at = f"(2 * {o}::HUGEINT)"
+        declared = quantity_or_zero(f"'0x' || substr(body, ({at} + 1)::BIGINT, 64)")
+        return (
+            f"(case when {at} % 64 = 0 and {at} + 64 <= length(body) "
+            f"then least({declared}::HUGEINT, (length(body) - {at} - 64) // 64) else 0 end)"
+        )
+
+    def element(o: str) -> str:
+        return hex_digits_to_decimal(hex_run(f"substr(body, (2 * {o}::HUGEINT + 64 + 64 * k + 1)::BIGINT, 64)"))
+
+    offsets = (
+        f"select *, {quantity_or_zero(chr(39) + '0x' + chr(39) + ' || substr(body, 1, 64)')} as o_ids, "
+        f"{quantity_or_zero(chr(39) + '0x' + chr(39) + ' || substr(body, 65, 64)')} as o_vals "
+        "from logs where kind = 'transfer_batch' and length(body) >= 128"
+    )
+    sized = f"select *, least({array_len('o_ids')}, {array_len('o_vals')}) as m from ({offsets})"
+    batch = (
+        f"select event_uid || ':' || k::VARCHAR as event_uid, tx_hash, log_index, address as token, {t[2]} as from_addr, "
+        f"{t[3]} as to_addr, {element('o_vals')} as amount_raw, {element('o_ids')} as token_id, k::INTEGER as batch_ordinal, "
+        f"'erc1155' as standard, block_number from ({sized}) s, range(s.m::BIGINT) r(k)"
+    )
+    a_head = f"{head}, {t[1]} as owner, {t[2]} as spender"
+    a_erc20 = (
+        f"select {a_head}, {hex_text_to_decimal('data_hex')} as amount_raw, '' as token_id, 0 as is_approval_for_all, "
+        "'erc20' as standard, block_number from logs where kind = 'approval' and fungible_shape"
+    )
+    a_erc721 = (
+        f"select {a_head}, '1' as amount_raw, {hex_text_to_decimal('topics[4]')} as token_id, 0 as is_approval_for_all, "
+        "'erc721' as standard, block_number from logs where kind = 'approval' and nft_shape"
+    )
+    a_operator = (
+        f"select {a_head}, '0' as amount_raw, '' as token_id, "
+        f"(case when ends_with(data_hex, '{'0' * 63}1') then 1 else 0 end) as is_approval_for_all, "
+        "'erc721' as standard, block_number from logs where kind = 'approval_for_all'"
+    )
+    a_odd = (
+        f"select {a_head}, '' as amount_raw, '' as token_id, 0 as is_approval_for_all, '' as standard, block_number "
+        "from logs where kind = 'approval' and not fungible_shape and not nft_shape"
+    )
+    w = f"with logs as ({CLASSIFIED_LOGS})\n"
+    return {
+        "classify_logs": w + "select event_uid, tx_hash, log_index, address, block_number, kind from logs",
+        "erc20_transfers": w + erc20,
+        "erc721_transfers": w + erc721,
+        "erc1155_single_transfers": w + single,
+        "erc1155_batch_transfers": w + batch,
+        "decode_token_transfers": w + "\nunion all\n".join([erc20, erc721, odd_transfer, single, batch]),
+        "erc20_approvals": w + a_erc20,
+        "erc721_approvals": w + a_erc721,
+        "operator_approvals": w + a_operator,
+        "decode_approvals": w + "\nunion all\n".join([a_erc20, a_erc721, a_operator, a_odd]),
+    }
+
+
+DECODED_SQL = _decoded_sql()

@@ -1,20 +1,17 @@
-"""SQL statements of what some queries return, for checking them with DuckDB.
+"""DuckDB statements of what some queries return, by query name.
 
-Each statement lives in a ``.sql`` file next to the module whose query it
-describes, named after the query.  Tables are referenced by their names.
+Each statement reads the landed tables by their names and computes the
+answer independently of Spark; tests run both and compare the rows.  The
+statements live next to the code of the queries they describe.
 """
 
 from __future__ import annotations
 
-from importlib import resources
-
-PACKAGES = ["chainsift.sources", "chainsift.operators", "chainsift.plans"]
-
 
 def all_oracles() -> dict[str, str]:
+    from chainsift.operators.decode import DECODED_SQL
+
     out: dict[str, str] = {}
-    for pkg in PACKAGES:
-        for f in resources.files(pkg).iterdir():
-            if f.name.endswith(".sql"):
-                out[f.name[:-4]] = f.read_text()
+    for group in (DECODED_SQL,):
+        out.update(group)
     return out
