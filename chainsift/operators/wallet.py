@@ -115,7 +115,7 @@ def token_top_holders(activity: DataFrame, k: int = 10) -> DataFrame:
 def open_approvals(approvals: DataFrame) -> DataFrame:
     """Approvals still granted: the last event per owner, token, kind and spender (token id
     for single NFTs), minus revocations; flags operator grants and amounts >= 2^255."""
-    a = approvals.where(F.col("standard") != "")
+    a = approvals.where(F.col("standard") != "").drop("kind")
     kind = (
         F.when((F.col("standard") == "erc721") & (F.col("token_id") == ""), "operator")
         .when(F.col("standard") == "erc721", "nft")
