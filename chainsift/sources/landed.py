@@ -168,3 +168,88 @@ def read_receipts(raw: DataFrame) -> DataFrame:
         F.col("r.contract_address").alias("contract_address"),
         F.col("r.landed_at").alias("receipt_landed_at"),
     )
+
+
+# DuckDB statements of what the scan queries return, over the landed tables.
+def _scan_sql() -> dict[str, str]:
+    from chainsift.checksql import READ_LOGS, quantity, quantity_or_zero
+
+    ws = "'^\\s+|\\s+$'"
+    blocks = f"""
+select *, {quantity('number')} as bn, {quantity('"timestamp"')}::HUGEINT * 1000 as ms
+from rpc_blocks where error is null and number is not null
+"""
+    read_blocks = f"""
+select bn as block_number, arg_max(ms, (ms is not null, landed_at, coalesce(ms, -1), hash))::BIGINT as ts_millis,
+       arg_max(hash, (ms is not null, landed_at, coalesce(ms, -1), hash)) as block_hash,
+       bool_or(ms is not null) as valid
+from ({blocks}) b where bn is not null group by bn
+"""
+    read_traces = f"""
+select transactionHash as tx_hash,
+       case when len(traceAddress) > 0 then array_to_string(list_transform(traceAddress, lambda x: x::VARCHAR), '-') else 'root' end as trace_id,
+       coalesce(action."from", '') as from_addr, coalesce(action."to", '') as to_addr, coalesce(action."value", '') as value_wei,
+       {quantity_or_zero('blockNumber')} as block_number, 0::BIGINT as ts_millis,
+       lower(regexp_replace("type", {ws}, '', 'g')) as "type",
+       coalesce(lower(regexp_replace(result.address, {ws}, '', 'g')), '') as created_contract
+from rpc_traces
+"""
+    chain_head = f"""
+select head, case when head <= 12 then null else head - 12 end as safe_head
+from (select max({quantity('number')}) as head from rpc_blocks where error is null)
+"""
+    block_txs = f"""
+select lower(t.hash) as tx_hash, lower(t."from") as from_addr, lower(coalesce(t."to", '')) as to_addr,
+       coalesce(t."value", '') as value_wei, coalesce(t.input, '') as input_hex, 0::BIGINT as gas_used, 0 as status,
+       bn as block_number, ms::BIGINT as ts_millis, '' as trace_id, '' as contract_address
+from (select bn, ms, unnest(transactions) as t from ({blocks}) b where bn is not null and ms is not null)
+"""
+    receipts = f"""
+select tx_hash, gas_used, status, contract_address from (
+  select lower(transactionHash) as tx_hash, {quantity('gasUsed')} as gas_used,
+         coalesce({quantity('status')}, 1)::INTEGER as status,
+         coalesce(lower(regexp_replace(contractAddress, {ws}, '', 'g')), '') as contract_address,
+         row_number() over (partition by lower(transactionHash)
+                            order by (fetch_kind = 'block') desc, landed_at desc, {quantity('gasUsed')} desc) as rn
+  from rpc_receipts
+  where {quantity('gasUsed')} is not null and (status is null or {quantity('status')} is not null)
+) where rn = 1
+"""
+    normalize_logs = f"""
+with l as ({READ_LOGS}), b as ({read_blocks})
+select l.tx_hash || ':' || l.log_index::VARCHAR as event_uid, l.tx_hash, l.log_index, l.address, l.topics, l.data_hex,
+       l.block_number, coalesce(case when b.valid then b.ts_millis end, 0) as ts_millis
+from l left join b on l.block_number = b.block_number
+"""
+    normalize_traces = f"""
+with t as ({read_traces}), b as ({read_blocks})
+select t.tx_hash || ':' || t.trace_id as trace_uid, t.tx_hash, t.trace_id, t.from_addr, t.to_addr, t.value_wei as value_raw,
+       t.block_number, coalesce(case when b.valid then b.ts_millis end, 0) as ts_millis
+from t left join b on t.block_number = b.block_number
+"""
+    fill = f"""
+with t as ({read_traces}), b as ({read_blocks})
+select t.tx_hash, t.trace_id, t.block_number, coalesce(case when b.valid then b.ts_millis end, 0) as ts_millis
+from t left join b on t.block_number = b.block_number
+"""
+    join_receipts = f"""
+with x as ({block_txs}), r as ({receipts})
+select x.tx_hash, x.from_addr, x.to_addr, x.value_wei, x.input_hex, r.gas_used, r.status, x.block_number, x.ts_millis,
+       r.contract_address
+from x join r on x.tx_hash = r.tx_hash
+"""
+    return {
+        "read_logs": READ_LOGS,
+        "read_blocks": read_blocks,
+        "read_traces": read_traces,
+        "chain_head": chain_head,
+        "read_block_transactions": block_txs,
+        "read_receipts": receipts,
+        "normalize_logs": normalize_logs,
+        "normalize_traces": normalize_traces,
+        "fill_block_timestamps": fill,
+        "join_receipts": join_receipts,
+    }
+
+
+SCAN_SQL = _scan_sql()
