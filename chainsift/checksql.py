@@ -86,13 +86,26 @@ def event_kind(topics: str) -> str:
     return f"(case when {t0} is null then '' {arms} else '' end)"
 
 
-# Typed logs with their event kind, uid, shape flags and data body.
-CLASSIFIED_LOGS = f"""
+def classified(logs_sql: str) -> str:
+    """Typed logs with their event kind, uid, shape flags and data body."""
+    return f"""
 select *,
        tx_hash || ':' || log_index::VARCHAR as event_uid,
        {event_kind('topics')} as kind,
        (len(topics) >= 4 and data_hex in ('0x', '')) as nft_shape,
        (len(topics) >= 3 and length(data_hex) >= 2 and not (len(topics) >= 4 and data_hex in ('0x', ''))) as fungible_shape,
        (case when starts_with(data_hex, '0x') then substr(data_hex, 3) else data_hex end) as body
-from ({READ_LOGS})
+from ({logs_sql})
+"""
+
+
+CLASSIFIED_LOGS = classified(READ_LOGS)
+
+# Current logs: per lower-cased hash and log index, the latest landed row.
+CURRENT_LOGS = f"""
+select * exclude (rn) from (
+  select *, row_number() over (partition by lower(tx_hash), log_index
+                           order by landed_at desc, tx_hash desc, log_index desc, address desc, topics desc,
+                                    data_hex desc, block_number desc, ts_millis desc, removed desc) as rn from ({READ_LOGS})
+) where rn = 1
 """

@@ -276,8 +276,15 @@ def operator_approvals(logs: DataFrame) -> DataFrame:
 
 
 # DuckDB statements of what the decoding queries return, over the landed rpc_logs table.
-def _decoded_sql() -> dict[str, str]:
-    from chainsift.checksql import CLASSIFIED_LOGS, hex_digits_to_decimal, hex_run, hex_text_to_decimal, quantity_or_zero, topic_party
+def decoded_sql(classified_logs: str) -> dict[str, str]:
+    """Statements of the decoding queries over a statement of classified logs."""
+    cte, bodies = decoded_bodies(classified_logs)
+    return {name: cte + body for name, body in bodies.items()}
+
+
+def decoded_bodies(classified_logs: str) -> tuple[str, dict[str, str]]:
+    """A ``with logs as (...)`` clause and the body of each decoding statement."""
+    from chainsift.checksql import hex_digits_to_decimal, hex_run, hex_text_to_decimal, quantity_or_zero, topic_party
 
     t = [topic_party("topics", i) for i in range(4)]
     head = "event_uid, tx_hash, log_index, address as token"
@@ -341,19 +348,25 @@ def _decoded_sql() -> dict[str, str]:
         f"select {a_head}, '' as amount_raw, '' as token_id, 0 as is_approval_for_all, '' as standard, block_number "
         "from logs where kind = 'approval' and not fungible_shape and not nft_shape"
     )
-    w = f"with logs as ({CLASSIFIED_LOGS})\n"
-    return {
-        "classify_logs": w + "select event_uid, tx_hash, log_index, address, block_number, kind from logs",
-        "erc20_transfers": w + erc20,
-        "erc721_transfers": w + erc721,
-        "erc1155_single_transfers": w + single,
-        "erc1155_batch_transfers": w + batch,
-        "decode_token_transfers": w + "\nunion all\n".join([erc20, erc721, odd_transfer, single, batch]),
-        "erc20_approvals": w + a_erc20,
-        "erc721_approvals": w + a_erc721,
-        "operator_approvals": w + a_operator,
-        "decode_approvals": w + "\nunion all\n".join([a_erc20, a_erc721, a_operator, a_odd]),
+    w = f"with logs as ({classified_logs})\n"
+    return w, {
+        "classify_logs": "select event_uid, tx_hash, log_index, address, block_number, kind from logs",
+        "erc20_transfers": erc20,
+        "erc721_transfers": erc721,
+        "erc1155_single_transfers": single,
+        "erc1155_batch_transfers": batch,
+        "decode_token_transfers": "\nunion all\n".join([erc20, erc721, odd_transfer, single, batch]),
+        "erc20_approvals": a_erc20,
+        "erc721_approvals": a_erc721,
+        "operator_approvals": a_operator,
+        "decode_approvals": "\nunion all\n".join([a_erc20, a_erc721, a_operator, a_odd]),
     }
 
 
-DECODED_SQL = _decoded_sql()
+def _all_logs_sql() -> dict[str, str]:
+    from chainsift.checksql import CLASSIFIED_LOGS
+
+    return decoded_sql(CLASSIFIED_LOGS)
+
+
+DECODED_SQL = _all_logs_sql()

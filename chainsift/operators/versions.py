@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from chainsift.schemas import KEYS
 
@@ -22,14 +23,15 @@ def latest_rows(df: DataFrame, keys: list[str | Column], version: str | list[str
     """The row with the newest ``version`` per logical key (SQL expressions allowed).
 
     Rows tied on version are separated by ``tiebreak`` columns, when given, and
-    otherwise by the whole row, so the choice is deterministic.
-    Applying it twice changes nothing.
+    then by the other columns in table order (greatest wins), so the choice is
+    deterministic.  Applying it twice changes nothing.
     """
     versions = [version] if isinstance(version, str) else list(version)
     order = versions + (tiebreak or [])
     key_cols = [c.alias(f"_k{i}") for i, c in enumerate(_exprs(keys))]
     cols = df.columns
-    ordering = F.struct(*[F.col(c) for c in order], F.hash(*[F.col(c) for c in cols]).alias("_h"))
+    rest = [c for c in cols if c not in order and not isinstance(df.schema[c].dataType, MapType)]
+    ordering = F.struct(*[F.col(c) for c in order + rest])
     best = df.groupBy(*key_cols).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("_r"))
     return best.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 

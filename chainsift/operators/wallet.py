@@ -240,3 +240,56 @@ def address_counters(txs: DataFrame, transfers: DataFrame, approvals: DataFrame,
         F.sum("tx").cast("bigint").alias("tx_count"), F.sum("tr").cast("bigint").alias("transfer_count"),
         F.sum("ap").cast("bigint").alias("approval_count"),
     )
+
+
+# DuckDB statements of what some wallet views return, over the landed rpc_logs table.
+def _wallet_sql() -> dict[str, str]:
+    from chainsift.checksql import CURRENT_LOGS, classified
+    from chainsift.operators.decode import decoded_bodies
+
+    cte, bodies = decoded_bodies(classified(CURRENT_LOGS))
+    t_cte = f"{cte}, t as ({bodies['decode_token_transfers']})"
+    a_cte = f"{cte}, a as ({bodies['decode_approvals']})"
+    num = "(case when regexp_full_match(amount_raw, '[0-9]+') then amount_raw::BIGNUM else 0::BIGNUM end)"
+    legs = f"""
+select from_addr as address, lower(token) as token, token_id, standard, 'out' as dir, {num} as v, block_number from t
+union all
+select to_addr as address, lower(token) as token, token_id, standard, 'in' as dir, {num} as v, block_number from t
+"""
+    sums = """count(*) filter (where dir = 'in') as count_in, count(*) filter (where dir = 'out') as count_out,
+       coalesce(sum(v) filter (where dir = 'in'), 0::BIGNUM)::VARCHAR as amount_in,
+       coalesce(sum(v) filter (where dir = 'out'), 0::BIGNUM)::VARCHAR as amount_out,
+       (coalesce(sum(v) filter (where dir = 'in'), 0::BIGNUM) - coalesce(sum(v) filter (where dir = 'out'), 0::BIGNUM))::VARCHAR as net"""
+    token_activity = f"""{t_cte}, legs as ({legs})
+select address, token, {sums} from legs where standard = 'erc20' group by address, token
+"""
+    nft_activity = f"""{t_cte}, legs as ({legs})
+select address, token, token_id, standard, {sums}, max(block_number) as last_block
+from legs where standard in ('erc721', 'erc1155') group by address, token, token_id, standard
+"""
+    top_holders = f"""{t_cte}, legs as ({legs}),
+act as (select address, token, {sums} from legs where standard = 'erc20' group by address, token),
+ranked as (select token, address, net, row_number() over (partition by token order by net::BIGNUM desc, address asc) as r
+           from act where address <> '0x0000000000000000000000000000000000000000')
+select token, r::INTEGER as rank, address, net from ranked where r <= 10
+"""
+    kind = "(case when standard = 'erc721' and token_id = '' then 'operator' when standard = 'erc721' then 'nft' else 'fungible' end)"
+    open_approvals = f"""{a_cte},
+k as (select *, {kind} as akind, lower(token) as ltoken from a where standard <> ''),
+last as (select *, row_number() over (partition by owner, ltoken, akind, case when akind = 'nft' then token_id else spender end
+                                      order by block_number desc, log_index desc) as r from k)
+select owner, ltoken as token, akind as kind, spender, token_id, amount_raw, akind = 'operator' as is_operator,
+       (akind = 'fungible' and amount_raw::BIGNUM >= '{2**255}'::BIGNUM) as is_unlimited, block_number, log_index
+from last
+where r = 1 and not ((akind = 'fungible' and amount_raw = '0') or (akind = 'operator' and is_approval_for_all = 0)
+                     or (akind = 'nft' and spender = '0x0000000000000000000000000000000000000000'))
+"""
+    return {
+        "token_activity": token_activity,
+        "nft_activity": nft_activity,
+        "token_top_holders": top_holders,
+        "open_approvals": open_approvals,
+    }
+
+
+WALLET_SQL = _wallet_sql()

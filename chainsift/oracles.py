@@ -10,9 +10,10 @@ from __future__ import annotations
 
 def all_oracles() -> dict[str, str]:
     from chainsift.operators.decode import DECODED_SQL
+    from chainsift.operators.wallet import WALLET_SQL
     from chainsift.sources.landed import SCAN_SQL
 
     out: dict[str, str] = {}
-    for group in (DECODED_SQL, SCAN_SQL):
+    for group in (DECODED_SQL, SCAN_SQL, WALLET_SQL):
         out.update(group)
     return out
