@@ -29,6 +29,9 @@ from chainsift.plans.store import TableStore
 from chainsift.schemas import load
 from chainsift.session import fresh_dir
 from chainsift.sources import abi, jsonl, landed
+from chainsift.streaming import monitor as SM
+from chainsift.streaming import sync as SS
+from chainsift.streaming.sources import landed_stream
 
 CONFIRMATIONS = 12
 TRANSFER_COLUMNS = D.TRANSFER_COLUMNS
@@ -317,6 +320,14 @@ def delta_sync(spark, data_dir):
                        run_time_of(spark, data_dir))
 
 
+def stream_sync(spark, data_dir):
+    """Delta cycles over the landed tables read as a stream, in a fresh folder under the work folder."""
+    return SS.stream_sync(
+        spark, data_dir, load(spark, data_dir, "watchlist"), load(spark, data_dir, "sync_cursors"),
+        fresh_dir(spark, "stream-sync"), CONFIRMATIONS, 5000,
+    )
+
+
 def whole_chain_ingest(spark, data_dir):
     store = TableStore(spark, fresh_dir(spark, "chain"))
     return I.whole_chain_ingest(_chain(spark, data_dir), store, CONFIRMATIONS, run_time_of(spark, data_dir))
@@ -469,6 +480,13 @@ def provider_call_rates(spark, data_dir):
 
 
 def receipt_rate_alerts(spark, data_dir):
+    """Alerts from the run logs read as a stream; the alert table is kept under the work folder."""
+    stream = landed_stream(spark, data_dir, "ingest_run_logs")
+    return SM.stream_rate_alerts(spark, stream, load(spark, data_dir, "provider_quotas"), fresh_dir(spark, "rate-alerts"))
+
+
+def receipt_rate_alerts_batch(spark, data_dir):
+    """The same alerts computed in one batch over all run logs."""
     rates = M.provider_call_rates(M.receipt_lookups(load(spark, data_dir, "ingest_run_logs")))
     return M.receipt_rate_alerts(rates, load(spark, data_dir, "provider_quotas"))
 

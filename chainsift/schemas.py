@@ -70,5 +70,10 @@ def schema(ddl: str) -> StructType:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table of a data folder with its explicit schema."""
-    return spark.read.schema(LANDED[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read one landed table of a data folder with its explicit schema.
+
+    The table may be one file or a folder of landed files (partition folders
+    such as a staging batch number are read but not returned as columns).
+    """
+    s = schema(LANDED[name])
+    return spark.read.schema(s).parquet(f"{data_dir.rstrip('/')}/{name}.parquet").select(*s.fieldNames())
