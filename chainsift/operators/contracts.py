@@ -189,3 +189,33 @@ def classify_contracts(accounts: DataFrame, transfers: DataFrame, calls: DataFra
         .otherwise("UNKNOWN")
     )
     return agg.select("address", role.alias("role"))
+
+
+# DuckDB statements of what some contract queries return, over the landed tables.
+def _contract_sql() -> dict[str, str]:
+    from chainsift.sources.landed import SCAN_SQL
+
+    ws = r"'^\s+|\s+$'"
+    accounts = """
+select address, case when r in ('0x', '') then 'eoa' else 'contract' end as account_type,
+       (length(case when starts_with(r, '0x') then substr(r, 3) else r end) // 2)::BIGINT as code_bytes, b as block_number
+from (select lower(address) as address, arg_max(result_hex, (block_number, landed_at)) as r, max(block_number) as b
+      from rpc_state_calls where method = 'eth_getCode' and success group by lower(address))
+"""
+    creations = f"""
+with x as ({SCAN_SQL['join_receipts']}), t as ({SCAN_SQL['read_traces']}),
+cand as (
+  select lower(regexp_replace(contract_address, {ws}, '', 'g')) as address, lower(regexp_replace(tx_hash, {ws}, '', 'g')) as h, block_number
+  from x where to_addr = '' and contract_address <> ''
+  union all
+  select lower(regexp_replace(created_contract, {ws}, '', 'g')), lower(regexp_replace(tx_hash, {ws}, '', 'g')), block_number
+  from t where "type" in ('create', 'create2')
+)
+select address, 1 as is_contract, '' as name, '' as symbol, 0 as decimals, arg_min(h, (block_number, h)) as created_at_tx,
+       min(block_number) as first_seen_block
+from cand where regexp_full_match(address, '0x[0-9a-f]{{40}}') group by address
+"""
+    return {"classify_accounts": accounts, "contract_creations": creations}
+
+
+CONTRACT_SQL = _contract_sql()

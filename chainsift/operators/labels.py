@@ -65,3 +65,18 @@ def checksum_audit(texts: DataFrame) -> DataFrame:
         .otherwise("bad_checksum")
     )
     return counts.select("address_text", status.alias("status"), "occurrences")
+
+
+# DuckDB statement of what merge_labels returns, over the landed address_labels table.
+MERGE_LABELS_SQL = r"""
+with n as (
+  select lower(address) as address, lower(regexp_replace(label, '^\s+|\s+$', '', 'g')) as label, source, confidence, updated_at
+  from address_labels
+), ok as (
+  select * from n where regexp_full_match(address, '0x[0-9a-f]{40}') and confidence between 0 and 1
+), per_source as (
+  select address, label, source, arg_max(confidence, (updated_at, confidence)) as c, max(updated_at) as u
+  from ok group by address, label, source
+)
+select address, label, max(c) as confidence, count(*) as sources, max(u) as updated_at from per_source group by address, label
+"""

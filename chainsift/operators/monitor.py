@@ -70,3 +70,24 @@ def run_error_summary(run_logs: DataFrame) -> DataFrame:
         F.sum("receipt_calls").cast("bigint").alias("receipt_calls"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
     )
+
+
+# DuckDB statements of what the run-log summaries return, over the landed ingest_run_logs table.
+RUN_ERROR_SUMMARY_SQL = """
+select run_id, count(*) as records, count(*) filter (where lower(level) = 'error') as errors,
+       count(*) filter (where lower(level) = 'warn') as warnings, sum(receipt_calls)::BIGINT as receipt_calls,
+       min(ts) as first_ts, max(ts) as last_ts
+from ingest_run_logs group by run_id
+"""
+
+PROVIDER_CALL_RATES_SQL = r"""
+with l as (
+  select lower(regexp_replace(provider, '^\s+|\s+$', '', 'g')) as provider, epoch_us(ts) as us, receipt_calls
+  from ingest_run_logs where message = 'receipt_lookup' and receipt_calls is not null
+), w as (
+  select provider, receipt_calls, make_timestamp((us // 60000000 - k) * 60000000) as window_start from l, range(5) r(k)
+)
+select provider, window_start, sum(receipt_calls)::BIGINT as calls, count(*) as records,
+       sum(receipt_calls) / 300.0 as rate, sum(receipt_calls) / count(*) as mean
+from w group by provider, window_start
+"""

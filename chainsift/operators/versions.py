@@ -75,3 +75,26 @@ def reorg_changes(logs: DataFrame) -> DataFrame:
         "tx_hash", "log_index", "versions", "first_block",
         F.col("_last.block_number").alias("last_block"), F.col("_last.removed").alias("removed_last"),
     )
+
+
+# DuckDB statements of what the version queries return, shown for logs of the landed rpc_logs table.
+def _version_sql() -> dict[str, str]:
+    from chainsift.checksql import CURRENT_LOGS, READ_LOGS
+
+    latest = f"select tx_hash, log_index, address, topics, data_hex, block_number, landed_at from ({CURRENT_LOGS})"
+    reorg = f"""
+with l as (select lower(tx_hash) as h, * from ({READ_LOGS}))
+select h as tx_hash, log_index, count(distinct (block_number, data_hex, topics, removed)) as versions,
+       arg_min(block_number, (landed_at, -block_number)) as first_block,
+       arg_max(block_number, (landed_at, block_number)) as last_block,
+       arg_max(removed, (landed_at, block_number)) as removed_last
+from l group by h, log_index having count(distinct (block_number, data_hex, topics, removed)) > 1
+"""
+    audit = f"""
+select lower(tx_hash) as tx_hash, log_index, count(*) as rows from ({READ_LOGS})
+group by lower(tx_hash), log_index having count(*) > 1 order by rows desc, tx_hash, log_index limit 50
+"""
+    return {"latest_rows": latest, "reorg_changes": reorg, "duplicate_key_audit": audit}
+
+
+VERSION_SQL = _version_sql()

@@ -9,11 +9,21 @@ from __future__ import annotations
 
 
 def all_oracles() -> dict[str, str]:
+    from chainsift.operators.contracts import CONTRACT_SQL
     from chainsift.operators.decode import DECODED_SQL
+    from chainsift.operators.labels import MERGE_LABELS_SQL
+    from chainsift.operators.monitor import PROVIDER_CALL_RATES_SQL, RUN_ERROR_SUMMARY_SQL
+    from chainsift.operators.versions import VERSION_SQL
     from chainsift.operators.wallet import WALLET_SQL
+    from chainsift.plans.sync import VALIDATE_ADDRESSES_SQL
     from chainsift.sources.landed import SCAN_SQL
 
-    out: dict[str, str] = {}
-    for group in (DECODED_SQL, SCAN_SQL, WALLET_SQL):
+    out: dict[str, str] = {
+        "merge_labels": MERGE_LABELS_SQL,
+        "run_error_summary": RUN_ERROR_SUMMARY_SQL,
+        "provider_call_rates": PROVIDER_CALL_RATES_SQL,
+        "validate_addresses": VALIDATE_ADDRESSES_SQL,
+    }
+    for group in (DECODED_SQL, SCAN_SQL, WALLET_SQL, CONTRACT_SQL, VERSION_SQL):
         out.update(group)
     return out

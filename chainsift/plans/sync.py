@@ -272,3 +272,11 @@ def count_in_ranges(rows: DataFrame, ranges: DataFrame, width: int = RANGE_BUCKE
     edges = rb.select("address", "lo", "hi", F.explode(F.array_distinct(F.array("b_lo", "b_hi"))).alias("bucket"))
     part = edges.join(per_block, "bucket").where(F.col("block_number").between(F.col("lo"), F.col("hi"))).select("address", "n")
     return whole.unionByName(part).groupBy("address").agg(F.sum("n").cast("bigint").alias("examined"))
+
+
+# DuckDB statement of what validate_addresses returns, over the landed watchlist table.
+VALIDATE_ADDRESSES_SQL = """
+select lower(address) as address, min(from_block) as from_block,
+       (case when bool_or(coalesce(to_block, 0) = 0) then 0 else max(to_block) end)::BIGINT as to_block
+from watchlist where regexp_full_match(address, '0[xX][0-9a-fA-F]{40}') group by lower(address)
+"""
