@@ -3,10 +3,9 @@
 A decimal string is cut into 18-digit limbs (least significant first).  Limb
 sums are ordinary ``decimal(38,0)`` aggregates, so Spark keeps partial
 (map-side) aggregation and a hot key never gathers its raw rows in one place.
-Each group then holds one small list of limb sums per amount; turning that
-list into decimal text (carries, sign, differences) is one Arrow-batched call
-per group, not per row.  Amounts of any width work: a wider value only has
-more limbs.
+Each group then holds a few limb sums per amount; turning them into decimal
+text (carries, sign, differences) is one Arrow-batched call per group, not per
+row.  Amounts of any width work: a wider value only has more limbs.
 """
 
 from __future__ import annotations
@@ -40,44 +39,46 @@ def limbs(c: Column) -> Column:
     )
 
 
-def _total(parts) -> int:
-    total = 0
-    if parts is None:
-        return total
-    for p in parts:
-        s = p["limb_sum"]
-        if s is not None:
-            total += int(s) * _BASE ** int(p["limb_idx"])
-    return total
+NARROW_LIMBS = 5  # limbs held as columns: values up to 90 digits, which covers every 256-bit word
 
 
-def _text(v: int) -> str:
-    return str(v)
+def _total(narrow, parts) -> int:
+    total = 0
+    if narrow is not None:
+        for i, s in enumerate(narrow):
+            if s is not None:
+                total += int(s) * _BASE**i
+    if parts is not None:
+        for p in parts:
+            s = p["limb_sum"]
+            if s is not None:
+                total += int(s) * _BASE ** int(p["limb_idx"])
+    return total
 
 
 @F.pandas_udf(StringType())
-def _limb_total_text(parts: pd.Series) -> pd.Series:
+def _limb_total_text(narrow: pd.Series, parts: pd.Series) -> pd.Series:
     sys.set_int_max_str_digits(0)
-    return pd.Series([_text(_total(p)) for p in parts], dtype=object)
+    return pd.Series([str(_total(n, p)) for n, p in zip(narrow, parts)], dtype=object)
 
 
 @F.pandas_udf(StringType())
-def _limb_difference_text(a: pd.Series, b: pd.Series) -> pd.Series:
+def _limb_difference_text(na: pd.Series, pa: pd.Series, nb: pd.Series, pb: pd.Series) -> pd.Series:
     sys.set_int_max_str_digits(0)
-    return pd.Series([_text(_total(x) - _total(y)) for x, y in zip(a, b)], dtype=object)
+    return pd.Series([str(_total(w, x) - _total(y, z)) for w, x, y, z in zip(na, pa, nb, pb)], dtype=object)
 
 
-def limb_total(parts: Column) -> Column:
-    """Decimal text of sum(limb_sum * 10^(18 limb_idx)) over an array of
-    struct(limb_idx, limb_sum); '-' leads a negative total, an empty array is '0'."""
+def limb_total(narrow: Column, parts: Column) -> Column:
+    """Decimal text of a total held as an array of narrow limb sums (limb i weighs
+    10^(18 i)) plus an array of struct(limb_idx, limb_sum) for wider values."""
     ship_package()
-    return _limb_total_text(parts)
+    return _limb_total_text(narrow, parts)
 
 
-def limb_difference(a: Column, b: Column) -> Column:
-    """``limb_total(a) - limb_total(b)`` as signed decimal text."""
+def limb_difference(na: Column, pa: Column, nb: Column, pb: Column) -> Column:
+    """``limb_total(na, pa) - limb_total(nb, pb)`` as signed decimal text."""
     ship_package()
-    return _limb_difference_text(a, b)
+    return _limb_difference_text(na, pa, nb, pb)
 
 
 def exact_sums(
@@ -96,50 +97,73 @@ def exact_sums(
     of that expression) and one signed decimal-text column per entry of
     ``differences`` (``name: (minuend, subtrahend)``).
 
-    Plan: one narrow explode to (amount, limb) legs, a partially evaluated
-    aggregation on (keys, amount, limb), then a second aggregation on keys
-    whose groups hold only a few limb sums each.
+    Plan: values of up to 90 digits (every 256-bit word) become five limb
+    columns summed in the same partially evaluated aggregation as the counts,
+    so the common case shuffles once, on ``keys``, after map-side reduction.
+    Wider values, which only malformed or oversized payloads produce, are
+    exploded into limb rows, pre-aggregated per (keys, amount, limb), and join
+    the same final aggregation through a union; no row is dropped or capped.
     """
     names = list(amounts)
     maxima = maxima or {}
     differences = differences or {}
-    legs = df.select(
+    width = NARROW_LIMBS * LIMB
+    cols = df.select(
         *[F.col(k) for k in keys],
         *[v.alias(f"_m_{nm}") for nm, v in maxima.items()],
-        F.explode(F.array(*[F.struct(F.lit(i).alias("which"), amounts[nm].alias("mag")) for i, nm in enumerate(names)])).alias("leg"),
-    ).where(F.col("leg.mag").isNotNull() | F.lit(bool(maxima)))
-    limbed = legs.select(
+        *[amounts[nm].alias(f"_a{i}") for i, nm in enumerate(names)],
+    )
+
+    def narrow_limb(i: int, j: int) -> Column:
+        a = F.col(f"_a{i}")
+        padded = F.lpad(a, width, "0")
+        return F.when(F.length(a) <= width, F.substring(padded, width - (j + 1) * LIMB + 1, LIMB).cast(LIMB_TYPE))
+
+    narrow = cols.select(
         *keys,
         *[f"_m_{nm}" for nm in maxima],
-        F.col("leg.which").alias("which"),
-        F.col("leg.mag").isNotNull().alias("present"),
-        F.posexplode(limbs(F.coalesce(F.col("leg.mag"), F.lit("0")))).alias("limb_idx", "limb"),
-    )
-    per_limb = limbed.groupBy(*keys, "which", "limb_idx").agg(
-        F.sum(F.when(F.col("present"), F.col("limb"))).cast(LIMB_TYPE).alias("limb_sum"),
-        F.count_if(F.col("present") & (F.col("limb_idx") == 0)).alias("n"),
-        *[F.max(f"_m_{nm}").alias(f"_m_{nm}") for nm in maxima],
+        *[narrow_limb(i, j).alias(f"_l{i}_{j}") for i in range(len(names)) for j in range(NARROW_LIMBS)],
+        *[F.col(f"_a{i}").isNotNull().cast("bigint").alias(f"_c{i}") for i in range(len(names))],
+        *[F.lit(None).cast(f"struct<limb_idx:int,limb_sum:{LIMB_TYPE}>").alias(f"_w{i}") for i in range(len(names))],
     )
-    per_group = per_limb.groupBy(*keys).agg(
+    wide_legs = cols.select(
+        *keys,
+        F.explode(F.array(*[F.struct(F.lit(i).alias("which"), F.col(f"_a{i}").alias("mag")) for i in range(len(names))])).alias("leg"),
+    ).where(F.length("leg.mag") > width)
+    wide_limbs = wide_legs.select(
+        *keys, F.col("leg.which").alias("which"), F.posexplode(limbs(F.col("leg.mag"))).alias("limb_idx", "limb")
+    ).groupBy(*keys, "which", "limb_idx").agg(F.sum("limb").cast(LIMB_TYPE).alias("limb_sum"))
+    wide = wide_limbs.select(
+        *keys,
+        *[F.lit(None).cast(narrow.schema[f"_m_{nm}"].dataType).alias(f"_m_{nm}") for nm in maxima],
+        *[F.lit(None).cast(LIMB_TYPE).alias(f"_l{i}_{j}") for i in range(len(names)) for j in range(NARROW_LIMBS)],
+        *[F.lit(0).cast("bigint").alias(f"_c{i}") for i in range(len(names))],
         *[
-            F.collect_list(
-                F.when(
-                    (F.col("which") == i) & F.col("limb_sum").isNotNull() & (F.col("limb_sum") != 0),
-                    F.struct(F.col("limb_idx"), F.col("limb_sum")),
-                )
-            ).alias(f"_l{i}")
+            F.when(F.col("which") == i, F.struct(F.col("limb_idx"), F.col("limb_sum"))).alias(f"_w{i}")
             for i in range(len(names))
         ],
-        *[F.sum(F.when(F.col("which") == i, F.col("n"))).alias(f"_n{i}") for i in range(len(names))],
+    )
+    both = narrow.unionByName(wide, allowMissingColumns=False)
+    per_group = both.groupBy(*keys).agg(
+        *[F.sum(f"_l{i}_{j}").cast(LIMB_TYPE).alias(f"_s{i}_{j}") for i in range(len(names)) for j in range(NARROW_LIMBS)],
+        *[F.sum(f"_c{i}").alias(f"_n{i}") for i in range(len(names))],
+        *[F.collect_list(f"_w{i}").alias(f"_p{i}") for i in range(len(names))],
         *[F.max(f"_m_{nm}").alias(nm) for nm in maxima],
     )
+
+    def narrow_arr(i: int) -> Column:
+        return F.array(*[F.col(f"_s{i}_{j}") for j in range(NARROW_LIMBS)])
+
     idx = {nm: i for i, nm in enumerate(names)}
     return per_group.select(
         *keys,
-        *[limb_total(F.col(f"_l{i}")).alias(nm) for i, nm in enumerate(names)],
+        *[limb_total(narrow_arr(i), F.col(f"_p{i}")).alias(nm) for i, nm in enumerate(names)],
         *[F.coalesce(F.col(f"_n{i}"), F.lit(0)).cast("bigint").alias(f"{nm}_count") for i, nm in enumerate(names)],
         *list(maxima),
-        *[limb_difference(F.col(f"_l{idx[a]}"), F.col(f"_l{idx[b]}")).alias(nm) for nm, (a, b) in differences.items()],
+        *[
+            limb_difference(narrow_arr(idx[a]), F.col(f"_p{idx[a]}"), narrow_arr(idx[b]), F.col(f"_p{idx[b]}")).alias(nm)
+            for nm, (a, b) in differences.items()
+        ],
     )
 
 

@@ -23,18 +23,22 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+# A node quantity that fits a signed 64-bit integer: lower-case '0x', at least one hex
+# digit, and a run of hex digits whose significant part has at most 15 digits, or 16
+# starting with 0-7.  The lookahead makes sure the run ends there.
+_FITS = r"^0x(?=[0-9a-fA-F])0*(?:[0-9a-fA-F]{1,15}|[0-7][0-9a-fA-F]{15})?(?![0-9a-fA-F])"
+# Its significant digits (or one zero).
+_SIGNIFICANT = r"^0x0*([0-9a-fA-F]{1,16})"
+
+
 def quantity(c: Column) -> Column:
     """Read a node quantity: lower-case ``0x``, then the longest run of hex digits.
 
     Returns the value as bigint, or NULL when there are no digits or the value
-    is 2^63 or more.
+    is 2^63 or more.  Two regular expressions and one ``conv``, so the
+    expression stays small wherever it is nested.
     """
-    digits = F.regexp_extract(c, r"^0x([0-9a-fA-F]+)", 1)
-    sig = F.regexp_replace(digits, "^0+", "")
-    n = F.length(sig)
-    fits = (n < 16) | ((n == 16) & (F.substring(sig, 1, 1) < F.lit("8")))
-    value = F.when(n == 0, F.lit(0).cast("bigint")).otherwise(F.conv(sig, 16, 10).cast("bigint"))
-    return F.when((F.length(digits) > 0) & fits, value)
+    return F.when(c.rlike(_FITS), F.conv(F.regexp_extract(c, _SIGNIFICANT, 1), 16, 10).cast("bigint"))
 
 
 def quantity_or_zero(c: Column) -> Column:

@@ -84,107 +84,55 @@ def _digits(c: Column) -> Column:
     return F.regexp_extract(_body(c), HEX_RUN, 0)
 
 
-_EMPTY = (
-    "array<struct<p1:string,p2:string,amount_digits:string,amount_text:string,id_digits:string,"
-    "id_text:string,ordinal:int,standard:string,uid_suffix:string,flag:int>>"
-)
-
-
-def _candidate(first: Column, second: Column, amount_digits, amount_text, id_digits, id_text, ordinal, standard, uid_suffix, flag=None) -> Column:
-    def s(v, t="string"):
-        return (v if isinstance(v, Column) else F.lit(v)).cast(t)
-
-    return F.struct(
-        first.alias("p1"),
-        second.alias("p2"),
-        s(amount_digits).alias("amount_digits"),
-        s(amount_text).alias("amount_text"),
-        s(id_digits).alias("id_digits"),
-        s(id_text).alias("id_text"),
-        s(ordinal, "int").alias("ordinal"),
-        s(standard).alias("standard"),
-        s(uid_suffix).alias("uid_suffix"),
-        s(flag if flag is not None else 0, "int").alias("flag"),
-    )
-
+def _words(data: Column) -> Column:
+    """The whole 64-digit words of the data after a lower-case ``0x``; a partial tail is dropped."""
+    return F.regexp_extract_all(_body(data), F.lit("(?s)(.{64})"), 1)
 
-def _batch_candidates(topics: Column, data: Column) -> Column:
-    """One candidate per paired (id, amount) of an ABI-encoded TransferBatch payload."""
-    d = _body(data)
-    n_chars = F.length(d)
-    # Offsets beyond the data are invalid anyway; clamping keeps the arithmetic in range.
-    off_ids = F.least(word_to_long(F.substring(d, 1, 64)), n_chars.cast("bigint") + 1)
-    off_vals = F.least(word_to_long(F.substring(d, 65, 64)), n_chars.cast("bigint") + 1)
 
-    def array_len(off: Column) -> Column:
-        # The array exists only at a word-aligned offset with its length word inside the data.
-        ok = (off <= n_chars) & ((off * 2) % 64 == 0) & (off * 2 + 64 <= n_chars)
-        declared = word_to_long(F.substring(d, (off * 2 + 1).cast("int"), F.lit(64)))
-        present = F.floor((n_chars - off * 2 - 64) / 64).cast("bigint")
-        return F.when(ok, F.least(declared, present)).otherwise(F.lit(0).cast("bigint"))
-
-    n = F.when(n_chars < 128, F.lit(0).cast("bigint")).otherwise(F.least(array_len(off_ids), array_len(off_vals)))
-    p_from, p_to = topic_party(topics, 2), topic_party(topics, 3)
-
-    def element(off: Column, k: Column) -> Column:
-        return F.regexp_extract(F.substring(d, (off * 2 + 64 + k * 64 + 1).cast("int"), F.lit(64)), HEX_RUN, 0)
-
-    positions = F.when(n > 0, F.sequence(F.lit(0).cast("bigint"), n - 1)).otherwise(F.array().cast("array<bigint>"))
-    return F.transform(
-        positions,
-        lambda k: _candidate(
-            p_from, p_to, element(off_vals, k), None, element(off_ids, k), None, k, "erc1155",
-            F.concat(F.lit(":"), k.cast("string")),
-        ),
+def _with_words(logs: DataFrame) -> DataFrame:
+    """Adds the data words of multi-token logs and, for batches, the id and amount
+    word arrays, in separate projections so the (possibly very long) payload is
+    split once per log and later steps only read the results."""
+    multi = F.col("kind").isin("transfer_single", "transfer_batch")
+    step1 = logs.select(
+        "*",
+        F.when(multi, _words(F.col("data_hex"))).alias("_words"),
+        F.length(_body(F.col("data_hex"))).cast("bigint").alias("_n_chars"),
     )
+    words, n_chars = F.col("_words"), F.col("_n_chars")
+    n_words = F.size(words).cast("bigint")
 
-
-def _transfer_candidates(kind: Column, topics: Column, data: Column) -> Column:
-    fungible, nft = _shapes(topics, data)
-    t1, t2 = topic_party(topics, 1), topic_party(topics, 2)
-    erc20 = _candidate(t1, t2, _digits(data), None, None, "", 0, "erc20", "")
-    erc721 = _candidate(t1, t2, None, "1", _digits(F.get(topics, 3)), None, 0, "erc721", "")
-    neither = _candidate(t1, t2, None, "", None, "", 0, "", "")
-    words = F.regexp_extract_all(_body(data), F.lit("(?s)(.{64})"), 1)
-    has_two = F.size(words) >= 2
-    single = _candidate(
-        topic_party(topics, 2), topic_party(topics, 3),
-        F.when(has_two, F.regexp_extract(F.get(words, 1), HEX_RUN, 0)), F.when(~has_two, F.lit("")),
-        F.when(has_two, F.regexp_extract(F.get(words, 0), HEX_RUN, 0)), F.when(~has_two, F.lit("")),
-        0, "erc1155", "",
-    )
-    return (
-        F.when(kind == "transfer", F.array(F.when(fungible, erc20).when(nft, erc721).otherwise(neither)))
-        .when(kind == "transfer_single", F.array(single))
-        .when(kind == "transfer_batch", _batch_candidates(topics, data))
-        .otherwise(F.array().cast(_EMPTY))
+    def array_at(head: int) -> tuple[Column, Column]:
+        # Offsets beyond the data are invalid anyway; clamping keeps the arithmetic in range.
+        off = F.least(word_to_long(F.get(words, head)), n_chars + 1)
+        at = (off / 32).cast("bigint")
+        # The array exists only at a word-aligned offset with its length word inside the data.
+        ok = (off % 32 == 0) & (at < n_words)
+        declared = word_to_long(F.get(words, at.cast("int")))
+        return at, F.when(ok, F.least(declared, n_words - at - 1)).otherwise(F.lit(0).cast("bigint"))
+
+    batch = F.col("kind") == "transfer_batch"
+    at_ids, len_ids = array_at(0)
+    at_vals, len_vals = array_at(1)
+    step2 = step1.select(
+        "*",
+        F.when(batch, at_ids).alias("_at_ids"), F.when(batch, at_vals).alias("_at_vals"),
+        F.when(batch & (n_chars >= 128), F.least(len_ids, len_vals)).otherwise(F.lit(0).cast("bigint")).cast("int").alias("_n_pairs"),
     )
-
-
-def _approval_candidates(kind: Column, topics: Column, data: Column) -> Column:
-    fungible, nft = _shapes(topics, data)
-    t1, t2 = topic_party(topics, 1), topic_party(topics, 2)
-    erc20 = _candidate(t1, t2, _digits(data), None, None, "", 0, "erc20", "")
-    erc721 = _candidate(t1, t2, None, "1", _digits(F.get(topics, 3)), None, 0, "erc721", "")
-    neither = _candidate(t1, t2, None, "", None, "", 0, "", "")
-    granted = F.coalesce(data.endswith("0" * 63 + "1"), F.lit(False)).cast("int")
-    for_all = _candidate(t1, t2, None, "0", None, "", 0, "erc721", "", granted)
-    return (
-        F.when(kind == "approval", F.array(F.when(fungible, erc20).when(nft, erc721).otherwise(neither)))
-        .when(kind == "approval_for_all", F.array(for_all))
-        .otherwise(F.array().cast(_EMPTY))
+    n = F.col("_n_pairs")
+    return step2.select(
+        "*",
+        F.when(n > 0, F.slice(words, (F.col("_at_ids") + 2).cast("int"), n)).alias("_ids"),
+        F.when(n > 0, F.slice(words, (F.col("_at_vals") + 2).cast("int"), n)).alias("_vals"),
     )
 
 
-def _flatten(logs: DataFrame, candidates: Column, carry: list[str]) -> DataFrame:
-    exploded = logs.select(
-        "tx_hash", "log_index", "address", "block_number", "kind", *carry,
-        F.explode(candidates).alias("c"),
-    )
-    return exploded.select(
-        "*",
-        F.coalesce(F.col("c.amount_text"), hex_digits_to_decimal(F.col("c.amount_digits"))).alias("amount_raw"),
-        F.coalesce(F.col("c.id_text"), hex_digits_to_decimal(F.col("c.id_digits"))).alias("token_id"),
+def _with_parties(logs: DataFrame) -> DataFrame:
+    """Adds the topic parties 1 to 3 and the two shape flags as columns, computed once per log."""
+    fungible, nft = _shapes(F.col("topics"), F.col("data_hex"))
+    return logs.select(
+        "*", *[topic_party(F.col("topics"), i).alias(f"_t{i}") for i in (1, 2, 3)],
+        fungible.alias("_fungible"), nft.alias("_nft"),
     )
 
 
@@ -193,26 +141,54 @@ def decode_token_transfers(logs: DataFrame, carry: list[str] | None = None, stri
     batch, and one row with no standard for each Transfer log of neither shape.
 
     ``carry`` names extra log columns to keep (for example ``ts_millis``).
-    Adds ``kind`` for the per-standard views.
+    Adds ``kind`` for the per-standard views.  One pass: every log becomes one
+    row, except a batch, which becomes one row per paired id and amount (an
+    ``explode`` of its word slices); one hex-to-decimal step runs on the result.
     """
     carry = carry or []
     logs = logs.withColumn("kind", event_kind(F.col("topics"), strict))
-    flat = _flatten(
-        logs.where(F.col("kind").isin("transfer", "transfer_single", "transfer_batch")),
-        _transfer_candidates(F.col("kind"), F.col("topics"), F.col("data_hex")),
-        carry,
+    prepared = _with_words(_with_parties(logs.where(F.col("kind").isin("transfer", "transfer_single", "transfer_batch"))))
+    kind = F.col("kind")
+    batch = kind == "transfer_batch"
+    pair_type = "array<struct<i:string,v:string>>"
+    pairs = (
+        F.when(batch & (F.col("_n_pairs") > 0), F.arrays_zip(F.col("_ids").alias("i"), F.col("_vals").alias("v")))
+        .when(batch, F.array().cast(pair_type))
+        .otherwise(F.array(F.struct(F.lit(None).cast("string").alias("i"), F.lit(None).cast("string").alias("v"))))
+    )
+    rows = prepared.select(
+        "tx_hash", "log_index", "address", "block_number", "kind", "topics", "data_hex", *carry,
+        "_t1", "_t2", "_t3", "_fungible", "_nft", "_words", F.posexplode(pairs).alias("_k", "_z"),
     )
-    return flat.select(
-        F.concat(event_uid(F.col("tx_hash"), F.col("log_index")), F.col("c.uid_suffix")).alias("event_uid"),
+    transfer, single = kind == "transfer", kind == "transfer_single"
+    fungible, nft = transfer & F.col("_fungible"), transfer & F.col("_nft")
+    words = F.col("_words")
+    has_two = F.size(words) >= 2
+    amount_digits = (
+        F.when(batch, F.regexp_extract(F.col("_z.v"), HEX_RUN, 0))
+        .when(single & has_two, F.regexp_extract(F.get(words, 1), HEX_RUN, 0))
+        .when(fungible, _digits(F.col("data_hex")))
+    )
+    amount_text = F.when(nft, F.lit("1")).when(transfer & ~fungible, F.lit("")).when(single & ~has_two, F.lit(""))
+    id_digits = (
+        F.when(batch, F.regexp_extract(F.col("_z.i"), HEX_RUN, 0))
+        .when(single & has_two, F.regexp_extract(F.get(words, 0), HEX_RUN, 0))
+        .when(nft, _digits(F.get(F.col("topics"), 3)))
+    )
+    id_text = F.when(transfer & ~nft, F.lit("")).when(single & ~has_two, F.lit(""))
+    standard = F.when(fungible, "erc20").when(nft, "erc721").when(transfer, "").otherwise("erc1155")
+    uid = event_uid(F.col("tx_hash"), F.col("log_index"))
+    return rows.select(
+        F.when(batch, F.concat(uid, F.lit(":"), F.col("_k").cast("string"))).otherwise(uid).alias("event_uid"),
         "tx_hash",
         "log_index",
         F.col("address").alias("token"),
-        F.col("c.p1").alias("from_addr"),
-        F.col("c.p2").alias("to_addr"),
-        "amount_raw",
-        "token_id",
-        F.col("c.ordinal").alias("batch_ordinal"),
-        F.col("c.standard").alias("standard"),
+        F.when(transfer, F.col("_t1")).otherwise(F.col("_t2")).alias("from_addr"),
+        F.when(transfer, F.col("_t2")).otherwise(F.col("_t3")).alias("to_addr"),
+        F.coalesce(amount_text, hex_digits_to_decimal(amount_digits)).alias("amount_raw"),
+        F.coalesce(id_text, hex_digits_to_decimal(id_digits)).alias("token_id"),
+        F.when(batch, F.col("_k")).otherwise(F.lit(0)).cast("int").alias("batch_ordinal"),
+        standard.alias("standard"),
         "block_number",
         *carry,
         "kind",
@@ -222,25 +198,25 @@ def decode_token_transfers(logs: DataFrame, carry: list[str] | None = None, stri
 def decode_approvals(logs: DataFrame, carry: list[str] | None = None, strict: bool = False) -> DataFrame:
     """All approval rows of typed logs: ERC-20 allowances, single-NFT approvals,
     operator grants and revocations, and rows with no standard for Approval logs
-    of neither shape."""
+    of neither shape.  One row per log."""
     carry = carry or []
     logs = logs.withColumn("kind", event_kind(F.col("topics"), strict))
-    flat = _flatten(
-        logs.where(F.col("kind").isin("approval", "approval_for_all")),
-        _approval_candidates(F.col("kind"), F.col("topics"), F.col("data_hex")),
-        carry,
-    )
-    return flat.select(
+    rows = _with_parties(logs.where(F.col("kind").isin("approval", "approval_for_all")))
+    for_all = F.col("kind") == "approval_for_all"
+    fungible, nft = ~for_all & F.col("_fungible"), ~for_all & F.col("_nft")
+    amount_text = F.when(for_all, F.lit("0")).when(nft, F.lit("1")).when(~fungible, F.lit(""))
+    granted = F.coalesce(F.col("data_hex").endswith("0" * 63 + "1"), F.lit(False)).cast("int")
+    return rows.select(
         event_uid(F.col("tx_hash"), F.col("log_index")).alias("event_uid"),
         "tx_hash",
         "log_index",
         F.col("address").alias("token"),
-        F.col("c.p1").alias("owner"),
-        F.col("c.p2").alias("spender"),
-        "amount_raw",
-        "token_id",
-        F.col("c.flag").alias("is_approval_for_all"),
-        F.col("c.standard").alias("standard"),
+        F.col("_t1").alias("owner"),
+        F.col("_t2").alias("spender"),
+        F.coalesce(amount_text, hex_digits_to_decimal(F.when(fungible, _digits(F.col("data_hex"))))).alias("amount_raw"),
+        F.when(nft, hex_digits_to_decimal(_digits(F.get(F.col("topics"), 3)))).otherwise(F.lit("")).alias("token_id"),
+        F.when(for_all, granted).otherwise(F.lit(0)).alias("is_approval_for_all"),
+        F.when(fungible, "erc20").when(nft | for_all, "erc721").otherwise("").alias("standard"),
         "block_number",
         *carry,
         "kind",
