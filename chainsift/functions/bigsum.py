@@ -30,29 +30,36 @@ def is_decimal_text(c: Column) -> Column:
 
 
 def limbs(c: Column) -> Column:
-    """Array of 18-digit limbs of a non-negative decimal string, least significant first."""
+    """Array of 18-digit limbs of a non-negative decimal string, least significant first.
+
+    The padded text is cut once by a regular expression; the per-limb step
+    only casts, so a very long value costs time linear in its length.
+    """
     n = F.greatest(F.ceil(F.length(c) / LIMB).cast("int"), F.lit(1))
-    padded = F.lpad(c, n * LIMB, "0")
-    return F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: F.substring(padded, (n - 1 - i) * LIMB + 1, LIMB).cast(LIMB_TYPE),
-    )
+    chunks = F.regexp_extract_all(F.lpad(c, n * LIMB, "0"), F.lit(f"([0-9]{{{LIMB}}})"), 1)
+    return F.transform(F.reverse(chunks), lambda x: x.cast(LIMB_TYPE))
 
 
 NARROW_LIMBS = 5  # limbs held as columns: values up to 90 digits, which covers every 256-bit word
 
 
 def _total(narrow, parts) -> int:
-    total = 0
+    """Sum of limb_sum * 10^(18 limb_idx), by Horner's rule from the top limb down,
+    so a value of many limbs costs linear steps on one growing integer."""
+    by_idx: dict[int, int] = {}
     if narrow is not None:
         for i, s in enumerate(narrow):
             if s is not None:
-                total += int(s) * _BASE**i
+                by_idx[i] = by_idx.get(i, 0) + int(s)
     if parts is not None:
         for p in parts:
             s = p["limb_sum"]
             if s is not None:
-                total += int(s) * _BASE ** int(p["limb_idx"])
+                i = int(p["limb_idx"])
+                by_idx[i] = by_idx.get(i, 0) + int(s)
+    total = 0
+    for i in range(max(by_idx, default=-1), -1, -1):
+        total = total * _BASE + by_idx.get(i, 0)
     return total
 
 
