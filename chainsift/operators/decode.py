@@ -178,21 +178,28 @@ def decode_token_transfers(logs: DataFrame, carry: list[str] | None = None, stri
     id_text = F.when(transfer & ~nft, F.lit("")).when(single & ~has_two, F.lit(""))
     standard = F.when(fungible, "erc20").when(nft, "erc721").when(transfer, "").otherwise("erc1155")
     uid = event_uid(F.col("tx_hash"), F.col("log_index"))
-    return rows.select(
+    # Resolve every field first, so the wide-integer step reads two short digit columns
+    # and nothing else (payloads and word lists stop here).
+    fields = rows.select(
         F.when(batch, F.concat(uid, F.lit(":"), F.col("_k").cast("string"))).otherwise(uid).alias("event_uid"),
         "tx_hash",
         "log_index",
         F.col("address").alias("token"),
         F.when(transfer, F.col("_t1")).otherwise(F.col("_t2")).alias("from_addr"),
         F.when(transfer, F.col("_t2")).otherwise(F.col("_t3")).alias("to_addr"),
-        F.coalesce(amount_text, hex_digits_to_decimal(amount_digits)).alias("amount_raw"),
-        F.coalesce(id_text, hex_digits_to_decimal(id_digits)).alias("token_id"),
+        amount_text.alias("_at"), amount_digits.alias("_ad"), id_text.alias("_it"), id_digits.alias("_id"),
         F.when(batch, F.col("_k")).otherwise(F.lit(0)).cast("int").alias("batch_ordinal"),
         standard.alias("standard"),
         "block_number",
         *carry,
         "kind",
     )
+    return fields.select(
+        "event_uid", "tx_hash", "log_index", "token", "from_addr", "to_addr",
+        F.coalesce(F.col("_at"), hex_digits_to_decimal(F.col("_ad"))).alias("amount_raw"),
+        F.coalesce(F.col("_it"), hex_digits_to_decimal(F.col("_id"))).alias("token_id"),
+        "batch_ordinal", "standard", "block_number", *carry, "kind",
+    )
 
 
 def decode_approvals(logs: DataFrame, carry: list[str] | None = None, strict: bool = False) -> DataFrame:
@@ -206,21 +213,27 @@ def decode_approvals(logs: DataFrame, carry: list[str] | None = None, strict: bo
     fungible, nft = ~for_all & F.col("_fungible"), ~for_all & F.col("_nft")
     amount_text = F.when(for_all, F.lit("0")).when(nft, F.lit("1")).when(~fungible, F.lit(""))
     granted = F.coalesce(F.col("data_hex").endswith("0" * 63 + "1"), F.lit(False)).cast("int")
-    return rows.select(
+    fields = rows.select(
         event_uid(F.col("tx_hash"), F.col("log_index")).alias("event_uid"),
         "tx_hash",
         "log_index",
         F.col("address").alias("token"),
         F.col("_t1").alias("owner"),
         F.col("_t2").alias("spender"),
-        F.coalesce(amount_text, hex_digits_to_decimal(F.when(fungible, _digits(F.col("data_hex"))))).alias("amount_raw"),
-        F.when(nft, hex_digits_to_decimal(_digits(F.get(F.col("topics"), 3)))).otherwise(F.lit("")).alias("token_id"),
+        amount_text.alias("_at"), F.when(fungible, _digits(F.col("data_hex"))).alias("_ad"),
+        F.when(nft, _digits(F.get(F.col("topics"), 3))).alias("_id"),
         F.when(for_all, granted).otherwise(F.lit(0)).alias("is_approval_for_all"),
         F.when(fungible, "erc20").when(nft | for_all, "erc721").otherwise("").alias("standard"),
         "block_number",
         *carry,
         "kind",
     )
+    return fields.select(
+        "event_uid", "tx_hash", "log_index", "token", "owner", "spender",
+        F.coalesce(F.col("_at"), hex_digits_to_decimal(F.col("_ad"))).alias("amount_raw"),
+        F.coalesce(hex_digits_to_decimal(F.col("_id")), F.lit("")).alias("token_id"),
+        "is_approval_for_all", "standard", "block_number", *carry, "kind",
+    )
 
 
 def erc20_transfers(logs: DataFrame) -> DataFrame:
