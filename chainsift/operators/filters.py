@@ -96,3 +96,25 @@ def check_constraints(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
         F.col("_failed").alias("failed_columns"),
     )
     return valid, quarantine
+
+
+# DuckDB statements of what the row filters return, over the landed tables.
+def _filter_sql() -> dict[str, str]:
+    from chainsift.operators.decode import DECODED_SQL
+    from chainsift.plans.sync import VALIDATE_ADDRESSES_SQL
+    from chainsift.sources.landed import SCAN_SQL
+
+    by_address = f"""
+with x as ({SCAN_SQL['read_block_transactions']}), w as ({VALIDATE_ADDRESSES_SQL})
+select tx_hash, from_addr, to_addr, block_number from x
+where lower(from_addr) in (select address from w) or lower(to_addr) in (select address from w)
+"""
+    transfers = DECODED_SQL["decode_token_transfers"]
+    confirmed = f"""
+with t as (select * from ({transfers})), h as ({SCAN_SQL['chain_head']})
+select event_uid, block_number, token, amount_raw from t where block_number <= (select safe_head from h)
+"""
+    return {"filter_by_address": by_address, "confirmed_rows": confirmed}
+
+
+FILTER_SQL = _filter_sql()

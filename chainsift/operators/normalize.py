@@ -137,3 +137,23 @@ def canonical_rows(rows: DataFrame, run_time, table: str = "transactions") -> Da
         else:
             cols.append(F.col(c))
     return rows.select(*cols, F.lit(run_time).cast("timestamp").alias("ingested_at"))
+
+
+# DuckDB statement of what internal_transactions returns, over the landed rpc_traces and rpc_blocks tables.
+def _internal_sql() -> str:
+    from chainsift.checksql import hex_text_to_decimal
+    from chainsift.sources.landed import SCAN_SQL
+
+    v = r"regexp_replace(coalesce(value_wei, ''), '^\s+|\s+$', '', 'g')"
+    value = f"(case when {v} = '' then '0' when lower(left({v}, 2)) = '0x' then {hex_text_to_decimal(v)} else {v} end)"
+    return f"""
+with t as ({SCAN_SQL['read_traces']}), b as ({SCAN_SQL['read_blocks']})
+select lower(t.tx_hash) as tx_hash, t.block_number, coalesce(case when b.valid then b.ts_millis end, 0) as ts_millis,
+       lower(t.from_addr) as from_addr, lower(t.to_addr) as to_addr, {value} as value_raw, 0::BIGINT as gas_used,
+       1 as status, NULL::VARCHAR as input_method, 1 as is_internal, t.trace_id
+from t left join b on t.block_number = b.block_number
+where lower(t.trace_id) <> 'root'
+"""
+
+
+INTERNAL_TRANSACTIONS_SQL = _internal_sql()

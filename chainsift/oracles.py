@@ -11,11 +11,15 @@ from __future__ import annotations
 def all_oracles() -> dict[str, str]:
     from chainsift.operators.contracts import CONTRACT_SQL
     from chainsift.operators.decode import DECODED_SQL
+    from chainsift.operators.filters import FILTER_SQL
+    from chainsift.operators.normalize import INTERNAL_TRANSACTIONS_SQL
+    from chainsift.operators.search import CURRENT_EMBEDDINGS_SQL
+    from chainsift.plans.maintenance import RECENT_DUPLICATE_AUDIT_SQL
     from chainsift.operators.labels import MERGE_LABELS_SQL
     from chainsift.operators.monitor import PROVIDER_CALL_RATES_SQL, RUN_ERROR_SUMMARY_SQL
     from chainsift.operators.versions import VERSION_SQL
     from chainsift.operators.wallet import WALLET_SQL
-    from chainsift.plans.sync import VALIDATE_ADDRESSES_SQL
+    from chainsift.plans.sync import LATEST_CHECKPOINTS_SQL, VALIDATE_ADDRESSES_SQL
     from chainsift.sources.landed import SCAN_SQL
 
     out: dict[str, str] = {
@@ -23,7 +27,11 @@ def all_oracles() -> dict[str, str]:
         "run_error_summary": RUN_ERROR_SUMMARY_SQL,
         "provider_call_rates": PROVIDER_CALL_RATES_SQL,
         "validate_addresses": VALIDATE_ADDRESSES_SQL,
+        "latest_checkpoints": LATEST_CHECKPOINTS_SQL,
+        "internal_transactions": INTERNAL_TRANSACTIONS_SQL,
+        "recent_duplicate_audit": RECENT_DUPLICATE_AUDIT_SQL,
+        "current_embeddings": CURRENT_EMBEDDINGS_SQL,
     }
-    for group in (DECODED_SQL, SCAN_SQL, WALLET_SQL, CONTRACT_SQL, VERSION_SQL):
+    for group in (DECODED_SQL, SCAN_SQL, WALLET_SQL, CONTRACT_SQL, VERSION_SQL, FILTER_SQL):
         out.update(group)
     return out

@@ -280,3 +280,16 @@ select lower(address) as address, min(from_block) as from_block,
        (case when bool_or(coalesce(to_block, 0) = 0) then 0 else max(to_block) end)::BIGINT as to_block
 from watchlist where regexp_full_match(address, '0[xX][0-9a-fA-F]{40}') group by lower(address)
 """
+
+# DuckDB statement of what latest_checkpoints returns, over the landed watchlist and sync_cursors tables.
+LATEST_CHECKPOINTS_SQL = f"""
+with w as ({VALIDATE_ADDRESSES_SQL}),
+c as (select * from (select lower(address) as a, *, row_number() over (partition by lower(address) order by updated_at desc) as rn
+                     from sync_cursors) where rn = 1)
+select w.address, coalesce(c.last_synced_block, 0) as last_synced_block,
+       coalesce(c.last_backfill_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') as last_backfill_at,
+       coalesce(c.last_delta_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') as last_delta_at,
+       coalesce(c.updated_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') as updated_at,
+       c.a is not null as existed
+from w left join c on w.address = c.a
+"""
