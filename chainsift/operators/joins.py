@@ -4,17 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-# Rows a lookup side may have and still be broadcast to every task.
+# Bounds on a lookup side that is shipped whole to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 << 20
+# Estimated bytes of one string value in a lookup row (addresses and selectors are short).
+_STRING_BYTES = 48
+_ROW_OVERHEAD = 16
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave the
-    join to a shuffle (adaptive execution splits skewed partitions there).
+def estimated_row_bytes(df: DataFrame) -> int:
+    """A rough in-memory width of one row of ``df``."""
+    return _ROW_OVERHEAD + sum(
+        _STRING_BYTES if isinstance(f.dataType, StringType) else f.dataType.defaultSize() for f in df.schema.fields
+    )
 
-    Counts ``df`` once; call it on small lookup tables (registries, watchlists),
-    not on event tables.
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Hint a broadcast when ``df`` is within both bounds (rows, and rows times the
+    estimated row width), else leave the join to a shuffle, where adaptive
+    execution splits skewed partitions.
+
+    Counts at most one row past the bound; call it on lookup tables
+    (registries, watchlists, range tables), not on event tables.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    limit = max(1, min(max_rows, max_bytes // estimated_row_bytes(df)))
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsift.functions.hexnum import strip_ws
+from chainsift.operators.joins import checked_broadcast
 
 WINDOW = "5 minutes"
 SLIDE = "1 minute"
@@ -43,7 +44,7 @@ def quota_at(rates: DataFrame, quotas: DataFrame) -> DataFrame:
     provider followed by a ``max_by`` per window.
     """
     q = quotas.select(F.lower(strip_ws(F.col("provider"))).alias("provider"), "calls_per_second", "effective_from")
-    j = rates.join(F.broadcast(q), "provider").where(F.col("effective_from") <= F.col("window_start"))
+    j = rates.join(checked_broadcast(q), "provider").where(F.col("effective_from") <= F.col("window_start"))
     best = j.groupBy("provider", "window_start").agg(F.max_by("calls_per_second", "effective_from").alias("quota"))
     return rates.join(best, ["provider", "window_start"])
 

@@ -13,9 +13,11 @@ class TableStore:
     """Versioned tables as Parquet folders: ``<root>/<table>``.
 
     Event tables are partitioned by ``block_bucket`` (block_number div width)
-    so block-range reads prune whole folders, and rows are sorted by key
-    within each file for tight min/max statistics.  Writes only append; the
-    newest version of a key wins on read.
+    so block-range reads prune whole folders.  Before writing, rows are
+    range-partitioned by block (Spark samples the key, so a busy block range
+    is split across tasks) and sorted within each task, so every task writes
+    a few files covering a narrow block range with tight min/max statistics.
+    Writes only append; the newest version of a key wins on read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -36,7 +38,7 @@ class TableStore:
         if table in BUCKETED or table.removeprefix("dev_") in BUCKETED:
             if "block_bucket" not in df.columns:
                 w = w.withColumn("block_bucket", F.floor(F.col("block_number") / BLOCK_BUCKET_WIDTH).cast("bigint"))
-            w = w.sortWithinPartitions("block_bucket", "block_number")
+            w = w.repartitionByRange("block_bucket", "block_number").sortWithinPartitions("block_bucket", "block_number")
             w.write.mode("append").partitionBy("block_bucket").parquet(self.path(table))
         else:
             w.write.mode("append").parquet(self.path(table))

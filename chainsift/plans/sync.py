@@ -293,3 +293,23 @@ select w.address, coalesce(c.last_synced_block, 0) as last_synced_block,
        c.a is not null as existed
 from w left join c on w.address = c.a
 """
+
+
+def _pending_ranges_sql() -> str:
+    from chainsift.sources.landed import SCAN_SQL
+
+    return f"""
+with w as ({VALIDATE_ADDRESSES_SQL}), cp as ({LATEST_CHECKPOINTS_SQL}), h as ({SCAN_SQL['chain_head']}),
+r as (
+  select w.address, case when cp.existed then greatest(w.from_block, cp.last_synced_block + 1) else w.from_block end as lo,
+         case when w.to_block = 0 then (select safe_head from h) else least(w.to_block, (select safe_head from h)) end as hi
+  from w join cp on w.address = cp.address
+)
+select address, 'backfill' as mode, s as batch_from, least(s + 4999, hi) as batch_to
+from r, range(r.lo, r.hi + 1, 5000) t(s)
+where r.hi is not null and r.lo <= r.hi
+"""
+
+
+# DuckDB statement of what pending_ranges returns (backfill, 12 confirmations, batches of 5,000 blocks).
+PENDING_RANGES_SQL = _pending_ranges_sql()

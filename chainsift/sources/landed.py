@@ -253,3 +253,16 @@ from x join r on x.tx_hash = r.tx_hash
 
 
 SCAN_SQL = _scan_sql()
+
+# DuckDB statement of what fetch_gaps returns, over the landed tables.
+FETCH_GAPS_SQL = f"""
+with x as ({SCAN_SQL['read_block_transactions']}), r as ({SCAN_SQL['read_receipts']}), t as ({SCAN_SQL['read_traces']}),
+b as ({SCAN_SQL['read_blocks']}),
+tx as (select tx_hash, min(block_number) as bn from x group by tx_hash),
+tr as (select distinct lower(tx_hash) as h from t)
+select tx.tx_hash, tx.bn as block_number, r.tx_hash is null as missing_receipt, tr.h is null as missing_trace, false as bad_block_time
+from tx left join r on tx.tx_hash = r.tx_hash left join tr on tx.tx_hash = tr.h
+where r.tx_hash is null or tr.h is null
+union all
+select NULL::VARCHAR, block_number, false, false, true from b where not valid
+"""
