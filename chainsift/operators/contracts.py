@@ -215,7 +215,47 @@ select address, 1 as is_contract, '' as name, '' as symbol, 0 as decimals, arg_m
        min(block_number) as first_seen_block
 from cand where regexp_full_match(address, '0x[0-9a-f]{{40}}') group by address
 """
-    return {"classify_accounts": accounts, "contract_creations": creations}
+    from chainsift.checksql import quantity
+    from chainsift.operators.decode import DECODED_SQL
+
+    s_in = f"lower(regexp_replace(input_hex, {ws}, '', 'g'))"
+    roles = f"""
+with acc as ({accounts}), t as ({DECODED_SQL['decode_token_transfers']}), x as ({SCAN_SQL['join_receipts']}),
+members as (select address from acc where account_type = 'contract' union select lower(token) from t),
+ev as (select lower(token) as a, bool_or(standard = 'erc1155') as t1155, bool_or(standard = 'erc721') as t721,
+              bool_or(standard = 'erc20') as t20 from t group by lower(token)),
+pr as (select lower(address) as a,
+              bool_or(starts_with(lower(argument), '{SELECTOR_SUPPORTS_INTERFACE}{INTERFACE_ERC1155}') and {quantity('result_hex')} = 1) as if1155,
+              bool_or(starts_with(lower(argument), '{SELECTOR_SUPPORTS_INTERFACE}{INTERFACE_ERC721}') and {quantity('result_hex')} = 1) as if721,
+              bool_or(lower(argument) = '{SELECTOR_TOTAL_SUPPLY}' and length(result_hex) > 2) as supply
+       from rpc_state_calls where method = 'eth_call' and success group by lower(address)),
+called as (select distinct lower(to_addr) as a from x
+           where length({s_in}) >= 10 and starts_with({s_in}, '0x') and left({s_in}, 10) <> '0x00000000')
+select m.address,
+       case when coalesce(pr.if1155, false) or coalesce(ev.t1155, false) then 'NFT1155'
+            when coalesce(pr.if721, false) or coalesce(ev.t721, false) then 'NFT721'
+            when coalesce(pr.supply, false) or coalesce(ev.t20, false) then 'TOKEN20'
+            when called.a is not null then 'DAPPSVC' else 'UNKNOWN' end as role
+from (select distinct address from members) m
+left join ev on ev.a = m.address left join pr on pr.a = m.address left join called on called.a = m.address
+"""
+    proxies = f"""
+with s as (
+  select distinct lower(address) as address,
+         case when lower(argument) = '{SLOT_EIP1967}' then 'eip1967' else 'uups' end as slot_kind,
+         block_number, landed_at, regexp_replace(lower(result_hex), '^0x', '') as body
+  from rpc_state_calls
+  where method = 'eth_getStorageAt' and success and lower(argument) in ('{SLOT_EIP1967}', '{SLOT_EIP1822}')
+), nz as (
+  select address, slot_kind, block_number, landed_at, '0x' || right(lpad(body, 40, '0'), 40) as implementation
+  from s where not regexp_full_match(body, '0*')
+), p as (
+  select *, lag(implementation) over (partition by address, slot_kind order by block_number, landed_at, implementation) as prev from nz
+)
+select address, slot_kind, block_number, implementation, prev is not null as is_upgrade
+from p where prev is null or prev <> implementation
+"""
+    return {"classify_accounts": accounts, "contract_creations": creations, "classify_contracts": roles, "detect_proxies": proxies}
 
 
 CONTRACT_SQL = _contract_sql()
