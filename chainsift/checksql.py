@@ -109,3 +109,10 @@ select * exclude (rn) from (
                                     data_hex desc, block_number desc, ts_millis desc, removed desc) as rn from ({READ_LOGS})
 ) where rn = 1
 """
+
+# Valid watched addresses: one row per lower-cased address of the watchlist.
+WATCHLIST_ADDRESSES_SQL = """
+select lower(address) as address, min(from_block) as from_block,
+       (case when bool_or(coalesce(to_block, 0) = 0) then 0 else max(to_block) end)::BIGINT as to_block
+from watchlist where regexp_full_match(address, '0[xX][0-9a-fA-F]{40}') group by lower(address)
+"""

@@ -101,7 +101,7 @@ def check_constraints(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
 # DuckDB statements of what the row filters return, over the landed tables.
 def _filter_sql() -> dict[str, str]:
     from chainsift.operators.decode import DECODED_SQL
-    from chainsift.plans.sync import VALIDATE_ADDRESSES_SQL
+    from chainsift.checksql import WATCHLIST_ADDRESSES_SQL as VALIDATE_ADDRESSES_SQL
     from chainsift.sources.landed import SCAN_SQL
 
     by_address = f"""

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from chainsift.checksql import WATCHLIST_ADDRESSES_SQL
 from chainsift.functions.addresses import is_address, topic_party
 from chainsift.operators import contracts as C
 from chainsift.operators import decode as D
@@ -274,12 +275,9 @@ def count_in_ranges(rows: DataFrame, ranges: DataFrame, width: int = RANGE_BUCKE
     return whole.unionByName(part).groupBy("address").agg(F.sum("n").cast("bigint").alias("examined"))
 
 
-# DuckDB statement of what validate_addresses returns, over the landed watchlist table.
-VALIDATE_ADDRESSES_SQL = """
-select lower(address) as address, min(from_block) as from_block,
-       (case when bool_or(coalesce(to_block, 0) = 0) then 0 else max(to_block) end)::BIGINT as to_block
-from watchlist where regexp_full_match(address, '0[xX][0-9a-fA-F]{40}') group by lower(address)
-"""
+# DuckDB statement of what validate_addresses returns (shared with other statements).
+VALIDATE_ADDRESSES_SQL = WATCHLIST_ADDRESSES_SQL
+
 
 # DuckDB statement of what latest_checkpoints returns, over the landed watchlist and sync_cursors tables.
 LATEST_CHECKPOINTS_SQL = f"""

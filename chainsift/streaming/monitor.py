@@ -6,14 +6,16 @@ The five-minute sliding rates are aggregated by Spark's streaming state in
 update mode; every micro-batch writes the windows it changed to a rates
 table and appends the alert status of the windows those changes can affect
 (a changed window and the nine that follow it, whose WARN run includes it).
-Batch folders are written with overwrite per batch id, so a retried batch
-replaces its own output.  Reading either table keeps the newest batch per
-(provider, window_start), which equals the batch computation once the stream
-has caught up.
+Every batch attempt writes new folders and overwrites nothing; a retried
+batch writes the same rows again under the same batch id.  Reading either
+table keeps the newest batch per (provider, window_start), which equals the
+batch computation once the stream has caught up.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,8 +42,9 @@ def stream_rate_alerts(
     rates = provider_call_rates(lookups)
 
     def sink(changed: DataFrame, batch_id: int) -> None:
-        changed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{rates_path}/batch={batch_id}")
-        touched = spark.read.parquet(f"{rates_path}/batch={batch_id}").select(*KEY)
+        folder = f"batch={batch_id:08d}-{uuid.uuid4().hex[:8]}"
+        changed.withColumn("batch_id", F.lit(batch_id)).write.mode("errorifexists").parquet(f"{rates_path}/{folder}")
+        touched = spark.read.parquet(f"{rates_path}/{folder}").select(*KEY)
         # Windows whose status can change: each touched window and the nine after it.
         affected = touched.select(
             "provider",
@@ -55,7 +58,7 @@ def stream_rate_alerts(
             (F.col("window_start") >= F.col("lo") - lookback) & (F.col("window_start") <= F.col("hi"))
         ).drop("lo", "hi")
         status = receipt_rate_alerts(near, quotas).join(affected, KEY, "left_semi")
-        status.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}")
+        status.withColumn("batch_id", F.lit(batch_id)).write.mode("errorifexists").parquet(f"{alerts_path}/{folder}")
 
     query = (
         rates.writeStream.outputMode("update").foreachBatch(sink)

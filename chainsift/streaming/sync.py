@@ -4,8 +4,9 @@ All landed tables a sync needs are read as file streams and unioned into one
 stream of (table, row-as-JSON) envelopes, so one streaming query with one
 checkpoint location drives the work.  Each micro-batch:
 
-1. stages what arrived: one folder per table and batch id, written with
-   overwrite, so a retried batch replaces its own staging and nothing else;
+1. stages what arrived: one new folder per table, batch id and attempt, so
+   nothing is ever overwritten; a retried batch stages the same rows again,
+   which the current-row reads of every table absorb;
 2. runs one delta cycle over everything staged so far, with the head seen so
    far: rows above the safe head are staged but wait for a later cycle.
 
@@ -17,6 +18,7 @@ last in every cycle.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,9 +45,10 @@ def _envelopes(spark: SparkSession, data_dir: str, max_files_per_trigger: int |
 
 
 def _stage(batch: DataFrame, staging: str, batch_id: int) -> None:
+    attempt = uuid.uuid4().hex[:8]
     for name in STREAMED:
         rows = batch.where(F.col("table") == name).select(F.from_json("row", schema(LANDED[name]), JSON_OPTIONS).alias("r"))
-        rows.select("r.*").write.mode("overwrite").parquet(f"{staging}/{name}.parquet/batch={batch_id}")
+        rows.select("r.*").write.mode("errorifexists").parquet(f"{staging}/{name}.parquet/batch={batch_id:08d}-{attempt}")
 
 
 def _base_time(cursors: DataFrame) -> dt.datetime:
