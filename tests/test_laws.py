@@ -6,6 +6,7 @@ import random
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from chainsift import queries as Q
@@ -90,7 +91,8 @@ def test_pages_cover_the_list_once(spark, small_dir):
     assert [r["position"] for r in by_offset] == list(range(1, len(uids) + 1))
 
 
-def test_approximate_neighbours_recall(spark):
+@pytest.mark.parametrize("bucket_target", [4096, 40])
+def test_approximate_neighbours_recall(spark, bucket_target):
     # Made-up vectors: clustered points in two models of different sizes, and one zero vector.
     rnd = np.random.default_rng(3)
     data = []
@@ -102,7 +104,8 @@ def test_approximate_neighbours_recall(spark):
     data.append(("address", "zero", "m32", 32, [0.0] * 32, dt.datetime(2024, 1, 1)))
     emb = spark.createDataFrame(data, "entity_kind string, entity_id string, model string, dim int, embedding array<float>, updated_at timestamp")
     k = 10
-    approx = S.similar_entities_approx(emb, k).collect()
+    # A small bucket target forces more sign bits and the split of hot buckets.
+    approx = S.similar_entities_approx(emb, k, bucket_target=bucket_target).collect()
     got: dict[str, list] = {}
     for r in approx:
         got.setdefault(r["query_id"], []).append(r)
