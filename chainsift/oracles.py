@@ -19,7 +19,7 @@ def all_oracles() -> dict[str, str]:
     from chainsift.operators.monitor import PROVIDER_CALL_RATES_SQL, RUN_ERROR_SUMMARY_SQL
     from chainsift.operators.versions import VERSION_SQL
     from chainsift.operators.wallet import WALLET_SQL
-    from chainsift.plans.sync import LATEST_CHECKPOINTS_SQL, PENDING_RANGES_SQL, VALIDATE_ADDRESSES_SQL
+    from chainsift.plans.sync import INGEST_RANGE_STATS_SQL, LATEST_CHECKPOINTS_SQL, PENDING_RANGES_SQL, VALIDATE_ADDRESSES_SQL
     from chainsift.sources.landed import FETCH_GAPS_SQL, SCAN_SQL
 
     out: dict[str, str] = {
@@ -33,6 +33,7 @@ def all_oracles() -> dict[str, str]:
         "current_embeddings": CURRENT_EMBEDDINGS_SQL,
         "pending_ranges": PENDING_RANGES_SQL,
         "fetch_gaps": FETCH_GAPS_SQL,
+        "ingest_range_stats": INGEST_RANGE_STATS_SQL,
     }
     for group in (DECODED_SQL, SCAN_SQL, WALLET_SQL, CONTRACT_SQL, VERSION_SQL, FILTER_SQL):
         out.update(group)

@@ -293,7 +293,8 @@ from w left join c on w.address = c.a
 """
 
 
-def _pending_ranges_sql() -> str:
+def _backfill_ranges_cte() -> str:
+    """A ``with`` clause ending in ``r(address, lo, hi)``: backfill bounds per valid watched address."""
     from chainsift.sources.landed import SCAN_SQL
 
     return f"""
@@ -302,7 +303,11 @@ r as (
   select w.address, case when cp.existed then greatest(w.from_block, cp.last_synced_block + 1) else w.from_block end as lo,
          case when w.to_block = 0 then (select safe_head from h) else least(w.to_block, (select safe_head from h)) end as hi
   from w join cp on w.address = cp.address
-)
+)"""
+
+
+def _pending_ranges_sql() -> str:
+    return _backfill_ranges_cte() + """
 select address, 'backfill' as mode, s as batch_from, least(s + 4999, hi) as batch_to
 from r, range(r.lo, r.hi + 1, 5000) t(s)
 where r.hi is not null and r.lo <= r.hi
@@ -311,3 +316,26 @@ where r.hi is not null and r.lo <= r.hi
 
 # DuckDB statement of what pending_ranges returns (backfill, 12 confirmations, batches of 5,000 blocks).
 PENDING_RANGES_SQL = _pending_ranges_sql()
+
+
+def _range_stats_sql() -> str:
+    from chainsift.sources.landed import SCAN_SQL
+
+    return f"""{_backfill_ranges_cte()}, x as ({SCAN_SQL['read_block_transactions']}), rec as ({SCAN_SQL['read_receipts']}),
+m as (
+  select r.address, count(*) as matched, count(rec.tx_hash) as returned
+  from r join x on x.block_number between r.lo and r.hi and (x.from_addr = r.address or x.to_addr = r.address)
+  left join rec on rec.tx_hash = x.tx_hash
+  group by r.address
+)
+select r.address, r.lo as range_from, r.hi as range_to, r.hi - r.lo + 1 as block_span,
+       (select count(*) from x where x.block_number between r.lo and r.hi) as examined,
+       coalesce(m.matched, 0) as matched, coalesce(m.returned, 0) as returned,
+       coalesce(m.matched, 0) - coalesce(m.returned, 0) as skipped
+from r left join m on m.address = r.address
+where r.hi is not null and r.lo <= r.hi
+"""
+
+
+# DuckDB statement of what ingest_range_stats returns (backfill ranges, 12 confirmations).
+INGEST_RANGE_STATS_SQL = _range_stats_sql()
