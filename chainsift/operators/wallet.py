@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chainsift.functions.addresses import ZERO_ADDRESS
 from chainsift.functions.bigsum import at_least, exact_sums, is_decimal_text, signed_sort_key
+from chainsift.operators.joins import checked_broadcast
 
 UNLIMITED_FLOOR = 2**255
 
@@ -242,6 +243,50 @@ def address_counters(txs: DataFrame, transfers: DataFrame, approvals: DataFrame,
     )
 
 
+COUNTER_COLUMNS = ["address", "bucket", "tx_count", "transfer_count", "approval_count"]
+
+
+def touched_buckets(replayed: DataFrame, previous: DataFrame, keys: list[str], width: int = 10_000) -> DataFrame:
+    """Buckets a replay touches: those of the replayed rows, and those the previous
+    versions of the same keys lay in (a key moved by a reorg leaves its old bucket)."""
+    new = replayed.select(F.floor(F.col("block_number") / width).cast("bigint").alias("bucket"))
+    old = previous.join(replayed.select(*keys).distinct(), keys, "left_semi").select(
+        F.floor(F.col("block_number") / width).cast("bigint").alias("bucket")
+    )
+    return new.unionByName(old).distinct()
+
+
+def refresh_address_counters(
+    stored: DataFrame, txs: DataFrame, transfers: DataFrame, approvals: DataFrame, touched: DataFrame, run_time, width: int = 10_000,
+) -> DataFrame:
+    """Counter rows to append after a replay, recomputing only the touched buckets.
+
+    ``stored`` is the counters table (with ``updated_at`` versions); the inputs
+    are current rows.  Returns the recomputed rows of every touched bucket and
+    zero rows for pairs the table held in a touched bucket that no longer have
+    activity, all versioned ``run_time``.  Appending them and reading through
+    ``current_address_counters`` replaces exactly the touched buckets; the
+    touched set is a small lookup, broadcast after a size check.
+    """
+    tb = checked_broadcast(touched.select("bucket").distinct())
+    fresh = address_counters(txs.join(tb, F.floor(F.col("block_number") / width).cast("bigint") == tb["bucket"], "left_semi"),
+                             transfers.join(tb, F.floor(F.col("block_number") / width).cast("bigint") == tb["bucket"], "left_semi"),
+                             approvals.join(tb, F.floor(F.col("block_number") / width).cast("bigint") == tb["bucket"], "left_semi"),
+                             width)
+    held = current_address_counters(stored).join(tb, "bucket", "left_semi").select("address", "bucket")
+    gone = held.join(fresh.select("address", "bucket"), ["address", "bucket"], "left_anti").select(
+        "address", "bucket", *[F.lit(0).cast("bigint").alias(c) for c in COUNTER_COLUMNS[2:]]
+    )
+    return fresh.unionByName(gone).withColumn("updated_at", F.lit(run_time).cast("timestamp"))
+
+
+def current_address_counters(stored: DataFrame) -> DataFrame:
+    """The newest counter row per (address, bucket), without pairs whose counts are all zero."""
+    cur = stored.groupBy("address", "bucket").agg(F.max_by(F.struct(*COUNTER_COLUMNS[2:]), "updated_at").alias("c"))
+    out = cur.select("address", "bucket", *[F.col(f"c.{c}").alias(c) for c in COUNTER_COLUMNS[2:]])
+    return out.where((F.col("tx_count") + F.col("transfer_count") + F.col("approval_count")) > 0)
+
+
 # DuckDB statements of what some wallet views return, over the landed rpc_logs table.
 def _wallet_sql() -> dict[str, str]:
     from chainsift.checksql import CURRENT_LOGS, classified

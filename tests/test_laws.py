@@ -157,3 +157,22 @@ def test_random_text_embeddings_are_unit_or_zero(spark):
     for r in out:
         n = float(np.linalg.norm(np.array(r["embedding"], dtype=np.float64)))
         assert abs(n - 1.0) < 1e-5 or n == 0.0
+
+
+def test_counter_refresh_replaces_only_touched_buckets(spark):
+    tx_ddl = "tx_hash string, block_number bigint, from_addr string, to_addr string, is_internal int, trace_id string"
+    a, b, c = "0x" + "a" * 40, "0x" + "b" * 40, "0x" + "c" * 40
+    v1 = spark.createDataFrame([("0x1", 5, a, b, 0, ""), ("0x2", 25_000, a, c, 0, ""), ("0x3", 7, b, c, 0, "")], tx_ddl)
+    # A replay moves 0x1 from bucket 0 to bucket 1; 0x2 in bucket 2 is untouched.
+    replay = spark.createDataFrame([("0x1", 15_000, a, b, 0, "")], tx_ddl)
+    v2 = v1.where("tx_hash <> '0x1'").unionByName(replay)
+    none_t = spark.createDataFrame([], "block_number bigint, from_addr string, to_addr string")
+    none_a = spark.createDataFrame([], "block_number bigint, owner string, spender string")
+    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    stored = W.address_counters(v1, none_t, none_a).withColumn("updated_at", F.lit(t0).cast("timestamp"))
+    touched = W.touched_buckets(replay, v1, ["tx_hash"])
+    assert sorted(r["bucket"] for r in touched.collect()) == [0, 1]
+    delta = W.refresh_address_counters(stored, v2, none_t, none_a, touched, t1)
+    assert {r["bucket"] for r in delta.collect()} <= {0, 1}
+    after = W.current_address_counters(stored.unionByName(delta))
+    assert rows(after) == rows(W.address_counters(v2, none_t, none_a))
