@@ -37,6 +37,14 @@ def merge_labels(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     return merged, rejects
 
 
+def label_rows(merged: DataFrame) -> DataFrame:
+    """Merged labels as rows of the versioned labels table (key address and label,
+    version updated_at); ``source`` names the merge and ``sources`` keeps the count."""
+    return merged.select(
+        "address", "label", F.lit("merged").alias("source"), "confidence", "updated_at", "sources",
+    )
+
+
 def best_labels(merged: DataFrame) -> DataFrame:
     """One label per address: highest confidence, ties by label ascending."""
     ranked = merged.groupBy("address").agg(

@@ -212,6 +212,11 @@ def run_sync(
         write_canonical(store, output_tables(chain, logs, txs, traces), run_time, run_id)
         missing = in_ranges(chain.dropped_txs, ranges, [F.lower("from_addr"), F.lower("to_addr")])
         store.append("rejects", missing.select("tx_hash", "block_number", F.lit("missing receipt").alias("reason"), F.lit(run_id).alias("run_id")))
+        # Error envelopes carry no address or block to select by, so each run reports all it saw.
+        store.append("rejects", chain.log_rejects.select(
+            "tx_hash", F.lit(None).cast("bigint").alias("block_number"), F.coalesce("error_message", F.lit("error")).alias("reason"),
+            F.lit(run_id).alias("run_id"),
+        ))
         for d in (logs, txs, traces):
             d.unpersist()
     cursors = advance_checkpoints(ranges, mode, run_time)

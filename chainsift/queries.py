@@ -375,7 +375,10 @@ def detect_proxies(spark, data_dir):
 
 
 def merge_labels(spark, data_dir):
-    return _chain(spark, data_dir).merged_labels
+    """Merged labels, appended to a versioned labels table and read back through its current rows."""
+    store = TableStore(spark, fresh_dir(spark, "labels"))
+    store.append("labels", L.label_rows(_chain(spark, data_dir).merged_labels))
+    return store.current("labels").select("address", "label", "confidence", "sources", "updated_at")
 
 
 def checksum_audit(spark, data_dir):
