@@ -186,6 +186,24 @@ def write_canonical(store: TableStore, tables: dict[str, tuple[DataFrame, str |
         store.append("quarantine", quarantine.withColumn("run_id", F.lit(run_id)))
 
 
+def fetch_gaps(chain: Chain) -> DataFrame:
+    """Transactions whose landed data is incomplete (no valid receipt, no trace) and
+    blocks whose time is unreadable, so a sync can report them instead of passing over them."""
+    tx = chain.block_txs.groupBy("tx_hash").agg(F.min("block_number").alias("block_number"))
+    rec = chain.receipts.select(F.col("tx_hash").alias("_r"))
+    tr = chain.traces.select(F.lower("tx_hash").alias("_t")).distinct()
+    j = tx.join(rec, tx["tx_hash"] == rec["_r"], "left").join(tr, tx["tx_hash"] == tr["_t"], "left")
+    gaps = j.select(
+        "tx_hash", "block_number", F.col("_r").isNull().alias("missing_receipt"), F.col("_t").isNull().alias("missing_trace"),
+        F.lit(False).alias("bad_block_time"),
+    ).where(F.col("missing_receipt") | F.col("missing_trace"))
+    bad = chain.blocks.where(~F.col("valid")).select(
+        F.lit(None).cast("string").alias("tx_hash"), "block_number", F.lit(False).alias("missing_receipt"),
+        F.lit(False).alias("missing_trace"), F.lit(True).alias("bad_block_time"),
+    )
+    return gaps.unionByName(bad)
+
+
 def run_sync(
     chain: Chain, store: TableStore, watchlist: DataFrame, mode: str = "backfill", confirmations: int = 12,
     batch: int = 5000, run_time=None, run_id: str | None = None,
@@ -212,6 +230,10 @@ def run_sync(
         write_canonical(store, output_tables(chain, logs, txs, traces), run_time, run_id)
         missing = in_ranges(chain.dropped_txs, ranges, [F.lower("from_addr"), F.lower("to_addr")])
         store.append("rejects", missing.select("tx_hash", "block_number", F.lit("missing receipt").alias("reason"), F.lit(run_id).alias("run_id")))
+        # Gaps inside the run's block span, so the cursor does not pass over them silently.
+        span = ranges.where("has_range").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+        gaps = fetch_gaps(chain).where(F.col("block_number").between(span["lo"], span["hi"]))
+        store.append("gaps", gaps.withColumn("run_id", F.lit(run_id)))
         # Error envelopes carry no address or block to select by, so each run reports all it saw.
         store.append("rejects", chain.log_rejects.select(
             "tx_hash", F.lit(None).cast("bigint").alias("block_number"), F.coalesce("error_message", F.lit("error")).alias("reason"),

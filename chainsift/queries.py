@@ -245,8 +245,12 @@ def recent_duplicate_audit(spark, data_dir):
 
 
 def backfill_batch_ordinal(spark, data_dir):
-    old = _chain(spark, data_dir).transfers.withColumn("batch_ordinal", F.lit(0))
-    return MT.backfill_batch_ordinal(old).select("event_uid", "tx_hash", "log_index", "token_id", "batch_ordinal")
+    """Stand-in old transfer rows (ordinal 0) are written, upgraded into a new location and read back."""
+    root = fresh_dir(spark, "ordinal")
+    old = _chain(spark, data_dir).transfers.select(*TRANSFER_COLUMNS).withColumn("batch_ordinal", F.lit(0))
+    old.write.parquet(f"{root}/token_transfers")
+    upgraded = MT.rewrite_batch_ordinal(spark, f"{root}/token_transfers", f"{root}/token_transfers_upgraded")
+    return spark.read.parquet(upgraded).select("event_uid", "tx_hash", "log_index", "token_id", "batch_ordinal")
 
 
 def jsonl_roundtrip(spark, data_dir):
@@ -258,20 +262,7 @@ def reorg_changes(spark, data_dir):
 
 
 def fetch_gaps(spark, data_dir):
-    c = _chain(spark, data_dir)
-    tx = c.block_txs.groupBy("tx_hash").agg(F.min("block_number").alias("block_number"))
-    rec = c.receipts.select(F.col("tx_hash").alias("_r"))
-    tr = c.traces.select(F.lower("tx_hash").alias("_t")).distinct()
-    j = tx.join(rec, tx["tx_hash"] == rec["_r"], "left").join(tr, tx["tx_hash"] == tr["_t"], "left")
-    gaps = j.select(
-        "tx_hash", "block_number", F.col("_r").isNull().alias("missing_receipt"), F.col("_t").isNull().alias("missing_trace"),
-        F.lit(False).alias("bad_block_time"),
-    ).where(F.col("missing_receipt") | F.col("missing_trace"))
-    bad = c.blocks.where(~F.col("valid")).select(
-        F.lit(None).cast("string").alias("tx_hash"), "block_number", F.lit(False).alias("missing_receipt"),
-        F.lit(False).alias("missing_trace"), F.lit(True).alias("bad_block_time"),
-    )
-    return gaps.unionByName(bad)
+    return SY.fetch_gaps(_chain(spark, data_dir))
 
 
 # Sync ------------------------------------------------------------------------
