@@ -95,7 +95,7 @@ def exact_sums(
     maxima: dict[str, Column] | None = None,
     differences: dict[str, tuple[str, str]] | None = None,
 ) -> DataFrame:
-    """Exact sums of several non-negative decimal amounts per group, in one aggregation.
+    """Exact sums of several non-negative decimal amounts per group.
 
     ``amounts`` maps an output name to a column of decimal text; NULL
     contributes nothing.  Returns ``keys``, one decimal-text column per amount
@@ -104,62 +104,76 @@ def exact_sums(
     of that expression) and one signed decimal-text column per entry of
     ``differences`` (``name: (minuend, subtrahend)``).
 
-    Plan: values of up to 90 digits (every 256-bit word) become five limb
-    columns summed in the same partially evaluated aggregation as the counts,
-    so the common case shuffles once, on ``keys``, after map-side reduction.
-    Wider values, which only malformed or oversized payloads produce, are
-    exploded into limb rows, pre-aggregated per (keys, amount, limb), and join
-    the same final aggregation through a union; no row is dropped or capped.
+    Plan: one pass over the input.  Each row becomes one row holding the five
+    limb columns of every amount of up to 90 digits (every 256-bit word), plus
+    one row per limb of any wider amount (only malformed or oversized payloads
+    produce those).  A partially evaluated aggregation on (keys, limb) reduces
+    them map-side; a second aggregation on keys sees one row per key for the
+    common case and one more per distinct wide limb.  No row is dropped or
+    capped, and no group ever holds raw input rows.
     """
     names = list(amounts)
     maxima = maxima or {}
     differences = differences or {}
     width = NARROW_LIMBS * LIMB
+    n_amounts = len(names)
     cols = df.select(
         *[F.col(k) for k in keys],
         *[v.alias(f"_m_{nm}") for nm, v in maxima.items()],
         *[amounts[nm].alias(f"_a{i}") for i, nm in enumerate(names)],
     )
+    limb_fields = [f"l{i}_{j}" for i in range(n_amounts) for j in range(NARROW_LIMBS)]
+    row_type = (
+        "struct<idx:int,which:int,"
+        + ",".join(f"{f}:{LIMB_TYPE}" for f in limb_fields)
+        + "," + ",".join(f"c{i}:bigint" for i in range(n_amounts))
+        + f",w:{LIMB_TYPE}>"
+    )
 
     def narrow_limb(i: int, j: int) -> Column:
         a = F.col(f"_a{i}")
-        padded = F.lpad(a, width, "0")
-        return F.when(F.length(a) <= width, F.substring(padded, width - (j + 1) * LIMB + 1, LIMB).cast(LIMB_TYPE))
+        return F.when(F.length(a) <= width, F.substring(F.lpad(a, width, "0"), width - (j + 1) * LIMB + 1, LIMB).cast(LIMB_TYPE))
 
-    narrow = cols.select(
-        *keys,
-        *[f"_m_{nm}" for nm in maxima],
-        *[narrow_limb(i, j).alias(f"_l{i}_{j}") for i in range(len(names)) for j in range(NARROW_LIMBS)],
-        *[F.col(f"_a{i}").isNotNull().cast("bigint").alias(f"_c{i}") for i in range(len(names))],
-        *[F.lit(None).cast(f"struct<limb_idx:int,limb_sum:{LIMB_TYPE}>").alias(f"_w{i}") for i in range(len(names))],
+    narrow = F.struct(
+        F.lit(-1).alias("idx"), F.lit(-1).alias("which"),
+        *[narrow_limb(i, j).alias(f"l{i}_{j}") for i in range(n_amounts) for j in range(NARROW_LIMBS)],
+        *[F.col(f"_a{i}").isNotNull().cast("bigint").alias(f"c{i}") for i in range(n_amounts)],
+        F.lit(None).cast(LIMB_TYPE).alias("w"),
+    ).cast(row_type)
+
+    def wide_rows(i: int) -> Column:
+        a = F.col(f"_a{i}")
+        rows = F.transform(
+            limbs(a),
+            lambda x, j: F.struct(
+                j.alias("idx"), F.lit(i).alias("which"), *[F.lit(None).cast(LIMB_TYPE).alias(f) for f in limb_fields],
+                *[F.lit(0).cast("bigint").alias(f"c{k}") for k in range(n_amounts)], x.alias("w"),
+            ).cast(row_type),
+        )
+        return F.when(F.length(a) > width, rows).otherwise(F.array().cast(f"array<{row_type}>"))
+
+    exploded = cols.select(
+        *keys, *[f"_m_{nm}" for nm in maxima],
+        F.explode(F.concat(F.array(narrow), *[wide_rows(i) for i in range(n_amounts)])).alias("r"),
     )
-    wide_legs = cols.select(
-        *keys,
-        F.explode(F.array(*[F.struct(F.lit(i).alias("which"), F.col(f"_a{i}").alias("mag")) for i in range(len(names))])).alias("leg"),
-    ).where(F.length("leg.mag") > width)
-    wide_limbs = wide_legs.select(
-        *keys, F.col("leg.which").alias("which"), F.posexplode(limbs(F.col("leg.mag"))).alias("limb_idx", "limb")
-    ).groupBy(*keys, "which", "limb_idx").agg(F.sum("limb").cast(LIMB_TYPE).alias("limb_sum"))
-    wide = wide_limbs.select(
-        *keys,
-        *[F.lit(None).cast(narrow.schema[f"_m_{nm}"].dataType).alias(f"_m_{nm}") for nm in maxima],
-        *[F.lit(None).cast(LIMB_TYPE).alias(f"_l{i}_{j}") for i in range(len(names)) for j in range(NARROW_LIMBS)],
-        *[F.lit(0).cast("bigint").alias(f"_c{i}") for i in range(len(names))],
+    per_limb = exploded.groupBy(*keys, F.col("r.idx").alias("idx"), F.col("r.which").alias("which")).agg(
+        *[F.sum(f"r.{f}").cast(LIMB_TYPE).alias(f) for f in limb_fields],
+        *[F.sum(f"r.c{i}").alias(f"c{i}") for i in range(n_amounts)],
+        F.sum("r.w").cast(LIMB_TYPE).alias("w"),
+        *[F.max(f"_m_{nm}").alias(f"_m_{nm}") for nm in maxima],
+    )
+    per_group = per_limb.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("idx") == -1, F.col(f))).alias(f) for f in limb_fields],
+        *[F.sum(f"c{i}").alias(f"_n{i}") for i in range(n_amounts)],
         *[
-            F.when(F.col("which") == i, F.struct(F.col("limb_idx"), F.col("limb_sum"))).alias(f"_w{i}")
-            for i in range(len(names))
+            F.collect_list(F.when(F.col("which") == i, F.struct(F.col("idx").alias("limb_idx"), F.col("w").alias("limb_sum")))).alias(f"_p{i}")
+            for i in range(n_amounts)
         ],
-    )
-    both = narrow.unionByName(wide, allowMissingColumns=False)
-    per_group = both.groupBy(*keys).agg(
-        *[F.sum(f"_l{i}_{j}").cast(LIMB_TYPE).alias(f"_s{i}_{j}") for i in range(len(names)) for j in range(NARROW_LIMBS)],
-        *[F.sum(f"_c{i}").alias(f"_n{i}") for i in range(len(names))],
-        *[F.collect_list(f"_w{i}").alias(f"_p{i}") for i in range(len(names))],
         *[F.max(f"_m_{nm}").alias(nm) for nm in maxima],
     )
 
     def narrow_arr(i: int) -> Column:
-        return F.array(*[F.col(f"_s{i}_{j}") for j in range(NARROW_LIMBS)])
+        return F.array(*[F.col(f"l{i}_{j}") for j in range(NARROW_LIMBS)])
 
     idx = {nm: i for i, nm in enumerate(names)}
     return per_group.select(
