@@ -33,6 +33,16 @@ def pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(31))) * _ODD
 
 
+def to_planes(x: np.ndarray) -> bytes:
+    """An integer array byte by byte: all lowest bytes, then all next ones.  Zeros and sorted high bytes then compress well."""
+    return x.view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind)[:, 0]
+
+
 class Block:
     """The token stream of one block of documents and the distinct n-grams in it."""
 
@@ -128,24 +138,24 @@ def score_documents(
             {
                 "bucket": pa.array([i for i, _, _ in parts], pa.int64()),
                 "block": pa.array([table["block"][0].as_py()] * len(parts), pa.int64()),
-                "keys": pa.array([block.keys[a:b].tobytes() for _, a, b in parts], pa.binary()),
-                "counts": pa.array([counts[a:b].tobytes() for _, a, b in parts], pa.binary()),
+                "keys": pa.array([to_planes(block.keys[a:b]) for _, a, b in parts], pa.binary()),
+                "counts": pa.array([to_planes(counts[a:b]) for _, a, b in parts], pa.binary()),
             }
         )
 
     def add_up(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k.as_py(), dtype="<u8") for k in table["keys"]]
-        counts = np.concatenate([np.frombuffer(c.as_py(), dtype="<u4") for c in table["counts"]])
+        keys = [from_planes(k.as_py(), "<u8") for k in table["keys"]]
+        counts = np.concatenate([from_planes(c.as_py(), "<u4") for c in table["counts"]])
         _, index = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(index, weights=counts).astype("<i8")[index]
         ends = np.cumsum([len(k) for k in keys])
-        answers = [t.tobytes() for t in np.split(totals, ends[:-1])]
+        answers = [to_planes(t) for t in np.split(totals, ends[:-1])]
         return pa.table({"block": table["block"], "bucket": table["bucket"], "totals": pa.array(answers, pa.binary())})
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(table["text"], table["held_out"])
         answers = answers.sort_by("bucket")
-        totals = np.concatenate([np.frombuffer(t.as_py(), dtype="<i8") for t in answers["totals"]])
+        totals = np.concatenate([from_planes(t.as_py(), "<i8") for t in answers["totals"]])
         word_counts, pair_counts = totals[block.word], totals[block.pair]
         state_counts = np.empty_like(word_counts)
         state_counts[1:] = word_counts[:-1]
