@@ -57,16 +57,15 @@ def with_shape(documents: DataFrame, text: Column) -> DataFrame:
     return df.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("starts")
 
 
-def ngram_buckets(text: Column) -> Column:
-    """Hash buckets of a text's tokens and of its pairs of neighbouring tokens."""
+def token_hashes(text: Column) -> Column:
+    """Hashes of a text's tokens, letters in lower case."""
     tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), F.lit(0))
+    return F.transform(tokens, lambda t: F.xxhash64(t))
 
-    def bucket(*parts: Column) -> Column:
-        return F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
 
-    hashes = F.transform(tokens, lambda t: F.xxhash64(t))
-    pairs = F.transform(F.arrays_zip(hashes.alias("a"), F.slice(hashes, 2, 2**31 - 1).alias("b")), lambda p: bucket(p["a"], p["b"]))
-    return F.concat(F.transform(hashes, lambda h: bucket(h)), pairs)
+def bucket(*hashes: Column) -> Column:
+    """The bucket of an n-gram of tokens."""
+    return F.pmod(F.xxhash64(*hashes), F.lit(BUCKETS)).cast("int")
 
 
 def likelihood_ratios(documents: DataFrame, labels: DataFrame, trusted_rows: int = 50_000) -> list[float]:
@@ -78,28 +77,25 @@ def likelihood_ratios(documents: DataFrame, labels: DataFrame, trusted_rows: int
     """
     trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     trusted = trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows).withColumn("trusted", F.lit(1))
-    grams = documents.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left").select(
-        "trusted", F.explode(ngram_buckets(F.col("text"))).alias("bucket")
-    )
+    tokens = documents.select("doc_id", token_hashes(F.col("text")).alias("tokens")).join(F.broadcast(trusted), "doc_id", "left")
+    pairs = F.transform("tokens", lambda t, i: bucket(t, F.get("tokens", i + 1)))
+    grams = tokens.select("trusted", F.explode(F.concat(F.transform("tokens", lambda t: bucket(t)), pairs)).alias("bucket"))
     counts = {r["bucket"]: (r["good"], r["all"]) for r in grams.groupBy("bucket").agg(F.count("trusted").alias("good"), F.count("*").alias("all")).collect()}
     good, whole = (sum(c[k] for c in counts.values()) + BUCKETS for k in (0, 1))
     if good == BUCKETS:
         return [0.0] * BUCKETS
-    pairs = (counts.get(b, (0, 0)) for b in range(BUCKETS))
-    return [math.log((g + 1) / good) - math.log((a + 1) / whole) for g, a in pairs]
+    both = (counts.get(b, (0, 0)) for b in range(BUCKETS))
+    return [math.log((g + 1) / good) - math.log((a + 1) / whole) for g, a in both]
 
 
-def ratio_score(text: Column, ratios: list[float]) -> Column:
-    """The mean log-ratio of a text's n-grams; zero for a text without any."""
+def with_score(documents: DataFrame, text: Column, ratios: list[float]) -> DataFrame:
+    """Adds ``score``, the mean log-ratio of a text's tokens and token pairs; zero for a text without any."""
     table = F.split(F.lit(",".join(f"{r:.5f}" for r in ratios)), ",").cast("array<double>")
-    found = F.transform(ngram_buckets(text), lambda b: F.get(table, b))
-    mean = F.aggregate(
-        found,
-        F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("n")),
-        lambda s, x: F.struct((s["sum"] + x).alias("sum"), (s["n"] + 1).alias("n")),
-        lambda s: s["sum"] / F.greatest(s["n"], F.lit(1)),
+    parts = F.transform("tokens", lambda t, i: F.get(table, bucket(t)) + F.get(table, bucket(t, F.get("tokens", i + 1))))
+    total = F.aggregate(parts, F.lit(0.0), lambda sum_, x: sum_ + x)
+    return (
+        documents.withColumn("tokens", token_hashes(text)).withColumn("score", total / F.greatest(2 * F.size("tokens"), F.lit(1))).drop("tokens")
     )
-    return mean
 
 
 def judge_quality(documents: DataFrame, labels: DataFrame, least_score: float = -0.3, least_words: int = 20, most_repeated: int = 30) -> DataFrame:
@@ -107,15 +103,14 @@ def judge_quality(documents: DataFrame, labels: DataFrame, least_score: float =
 
     ``row`` holds the document with all its columns.  A text fails the base rules with fewer than
     ``least_words`` words or more than ``most_repeated`` percent repeated ones.  It is kept if it
-    passes them and its n-grams are on average at least as likely in trusted text as
-    ``least_score`` allows.
+    passes them and the mean log-ratio of its n-grams
+    is at least ``least_score``.
     """
     ratios = likelihood_ratios(documents, labels)
     rows = documents.select(F.struct("*").alias("row"))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     return (
-        with_shape(rows, F.col("row.text"))
-        .withColumn("score", ratio_score(F.col("row.text"), ratios))
+        with_score(with_shape(rows, F.col("row.text")), F.col("row.text"), ratios)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (F.col("score") >= least_score))
     )
