@@ -144,7 +144,7 @@ def detect_proxies(calls: DataFrame) -> DataFrame:
     )
     body = F.regexp_replace(F.col("value"), "^0x", "")
     nonzero = s.where(~body.rlike("^0*\\z")).dropDuplicates(["address", "slot_kind", "block_number", "landed_at", "value"])
-    nonzero = nonzero.withColumn("implementation", F.concat(F.lit("0x"), F.substring(F.lpad(body, 40, "0"), -40, 40)))
+    nonzero = nonzero.withColumn("implementation", F.concat(F.lit("0x"), F.right(F.concat(F.lit("0" * 40), body), F.lit(40))))
     w = Window.partitionBy("address", "slot_kind").orderBy("block_number", "landed_at", "implementation")
     prev = nonzero.withColumn("_prev", F.lag("implementation").over(w))
     return prev.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("implementation"))).select(
@@ -247,7 +247,7 @@ with s as (
   from rpc_state_calls
   where method = 'eth_getStorageAt' and success and lower(argument) in ('{SLOT_EIP1967}', '{SLOT_EIP1822}')
 ), nz as (
-  select address, slot_kind, block_number, landed_at, '0x' || right(lpad(body, 40, '0'), 40) as implementation
+  select address, slot_kind, block_number, landed_at, '0x' || right(repeat('0', 40) || body, 40) as implementation
   from s where not regexp_full_match(body, '0*')
 ), p as (
   select *, lag(implementation) over (partition by address, slot_kind order by block_number, landed_at, implementation) as prev from nz

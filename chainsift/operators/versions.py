@@ -60,7 +60,7 @@ def reorg_changes(logs: DataFrame) -> DataFrame:
     """Log keys landed with more than one distinct content (block, data, topics, removed).
 
     ``first_block``/``last_block`` come from the earliest and latest landings
-    (ties: greater block), ``removed_last`` from the latest.
+    (of landings at one time the greater block is the later), ``removed_last`` from the latest.
     """
     k = logs.select(
         F.lower("tx_hash").alias("tx_hash"), "log_index", "block_number", "data_hex", "topics", "removed", "landed_at",
@@ -68,7 +68,7 @@ def reorg_changes(logs: DataFrame) -> DataFrame:
     )
     agg = k.groupBy("tx_hash", "log_index").agg(
         F.count_distinct("_content").alias("versions"),
-        F.min_by("block_number", F.struct(F.col("landed_at"), -F.col("block_number"))).alias("first_block"),
+        F.min_by("block_number", F.struct("landed_at", "block_number")).alias("first_block"),
         F.max_by(F.struct("block_number", "removed"), F.struct("landed_at", "block_number")).alias("_last"),
     )
     return agg.where(F.col("versions") > 1).select(
@@ -85,7 +85,7 @@ def _version_sql() -> dict[str, str]:
     reorg = f"""
 with l as (select lower(tx_hash) as h, * from ({READ_LOGS}))
 select h as tx_hash, log_index, count(distinct (block_number, data_hex, topics, removed)) as versions,
-       arg_min(block_number, (landed_at, -block_number)) as first_block,
+       arg_min(block_number, (landed_at, block_number)) as first_block,
        arg_max(block_number, (landed_at, block_number)) as last_block,
        arg_max(removed, (landed_at, block_number)) as removed_last
 from l group by h, log_index having count(distinct (block_number, data_hex, topics, removed)) > 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ def _written_counts(store: TableStore, tables: list[str], run_id: str | None) ->
 def preview_ingest(chain: Chain, store: TableStore, confirmations: int = 12, run_id: str | None = None) -> DataFrame:
     """Write the five preview tables (``dev_*``): epoch-millisecond times, '' for
     NULL, every repeat kept, no version, no checks, no contracts table."""
-    run_id = run_id or "preview"
+    run_id = run_id or f"preview-{uuid.uuid4().hex[:12]}"
     logs, txs, traces = _confirmed_inputs(chain, confirmations)
     tables = output_tables(chain, logs, txs, traces)
     for name in PREVIEW_TABLES:

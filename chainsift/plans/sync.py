@@ -83,6 +83,7 @@ def check_options(mode: str, confirmations: int, batch: int) -> int:
 
 def sync_ranges(valid: DataFrame, checkpoints: DataFrame, safe: int | None, mode: str, confirmations: int) -> DataFrame:
     """Per valid address: cursor fields, ``lo``, ``hi`` and ``has_range``."""
+    check_options(mode, confirmations, 0)
     j = valid.join(checkpoints, "address")
     c = F.col("last_synced_block")
     if safe is None:
@@ -106,7 +107,7 @@ def sync_ranges(valid: DataFrame, checkpoints: DataFrame, safe: int | None, mode
 
 def pending_ranges(ranges: DataFrame, mode: str, batch: int) -> DataFrame:
     """Consecutive inclusive batches covering [lo, hi] per address."""
-    b = F.lit(batch).cast("bigint")
+    b = F.lit(check_options(mode, 0, batch)).cast("bigint")
     r = ranges.where("has_range").select("address", "lo", "hi", F.explode(F.sequence("lo", "hi", b)).alias("batch_from"))
     return r.select("address", F.lit(mode).alias("mode"), "batch_from", F.least(F.col("batch_from") + b - 1, F.col("hi")).alias("batch_to"))
 
@@ -206,10 +207,13 @@ def fetch_gaps(chain: Chain) -> DataFrame:
 
 def run_sync(
     chain: Chain, store: TableStore, watchlist: DataFrame, mode: str = "backfill", confirmations: int = 12,
-    batch: int = 5000, run_time=None, run_id: str | None = None,
+    batch: int = 5000, run_time=None, run_id: str | None = None, starts: DataFrame | None = None,
 ) -> DataFrame:
     """One backfill or delta run for a watchlist; returns the cursor rows it appended.
 
+    With ``starts``, every range begins where a backfill from those cursors would, however far
+    the stored ones have come, so rows that landed late for an older block are written as well.
+
     Reads the cursors from ``store`` (table ``addresses``).  Batches only
     describe the work (``pending_ranges``); Spark processes all ranges of all
     addresses in one pass.
@@ -220,8 +224,8 @@ def run_sync(
     valid, rejects = validate_addresses(watchlist)
     store.append("watchlist_rejects", rejects.withColumn("run_id", F.lit(run_id)))
     safe = chain.safe_head(confirmations)
-    cps = latest_checkpoints(valid, store.read("addresses"))
-    ranges = sync_ranges(valid, cps, safe, mode, confirmations).persist(StorageLevel.MEMORY_AND_DISK)
+    cps = latest_checkpoints(valid, store.read("addresses") if starts is None else starts)
+    ranges = sync_ranges(valid, cps, safe, mode if starts is None else "backfill", confirmations).persist(StorageLevel.MEMORY_AND_DISK)
     if ranges.where("has_range").limit(1).count() > 0:
         logs = in_ranges(chain.logs, ranges, [F.lower("address"), topic_party(F.col("topics"), 1), topic_party(F.col("topics"), 2), topic_party(F.col("topics"), 3)])
         txs = in_ranges(chain.joined_txs, ranges, [F.lower("from_addr"), F.lower("to_addr")])

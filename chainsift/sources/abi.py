@@ -31,7 +31,9 @@ FALLBACKS = [
 
 
 def _parsed(docs: DataFrame) -> DataFrame:
-    return docs.select("abi_label", "abi_json", "loaded_at", F.from_json("abi_json", ABI_ENTRIES).alias("entries"))
+    # Read as an array, a single JSON object would pass for a list of one.
+    is_list = F.col("abi_json").rlike(r"^\s*\[")
+    return docs.select("abi_label", "abi_json", "loaded_at", F.when(is_list, F.from_json("abi_json", ABI_ENTRIES)).alias("entries"))
 
 
 def abi_catalog(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

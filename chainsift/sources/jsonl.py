@@ -15,13 +15,14 @@ def write_jsonl(df: DataFrame, path: str) -> None:
         df.write.mode("errorifexists")
         .option("ignoreNullFields", "false")
         .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("timeZone", "UTC")
         .json(path)
     )
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read newline-delimited JSON with an explicit schema (no inference)."""
-    return spark.read.schema(schema).option("timestampFormat", TIMESTAMP_FORMAT).option("mode", "FAILFAST").json(path)
+    return spark.read.schema(schema).option("timestampFormat", TIMESTAMP_FORMAT).option("timeZone", "UTC").option("mode", "FAILFAST").json(path)
 
 
 def jsonl_roundtrip(df: DataFrame, path: str) -> DataFrame:

@@ -7,8 +7,10 @@ checkpoint location drives the work.  Each micro-batch:
 1. stages what arrived: one new folder per table, batch id and attempt, so
    nothing is ever overwritten; a retried batch stages the same rows again,
    which the current-row reads of every table absorb;
-2. runs one delta cycle over everything staged so far, with the head seen so
-   far: rows above the safe head are staged but wait for a later cycle.
+2. runs one cycle over everything staged so far, with the head seen so far:
+   rows above the safe head are staged but wait for a later cycle.  Ranges begin
+   at the cursors the stream started from, so the order in which rows land does
+   not matter: a log, receipt or block time that arrives late is still written.
 
 The run time and run id of a cycle come from the batch id, so a retry writes
 the same versions again and current rows do not change.  Cursors are written
@@ -73,13 +75,16 @@ def stream_sync(
     staging = f"{root}/staging"
     store = TableStore(spark, f"{root}/tables")
     if not store.exists("addresses"):
-        store.append("addresses", seed_cursors.select(F.lower("address").alias("address"), *CURSOR_COLUMNS[1:]))
+        seeds = seed_cursors.select(F.lower("address").alias("address"), *CURSOR_COLUMNS[1:])
+        store.append("start_cursors", seeds)
+        store.append("addresses", seeds)
+    starts = store.read("start_cursors")
     base = _base_time(seed_cursors)
 
     def cycle(arrived: DataFrame, batch_id: int) -> None:
         _stage(arrived, staging, batch_id)
         run_time = base + dt.timedelta(seconds=batch_id)
-        run_sync(Chain(spark, staging), store, watchlist, "delta", confirmations, batch, run_time, f"stream-{batch_id:08d}")
+        run_sync(Chain(spark, staging), store, watchlist, "delta", confirmations, batch, run_time, f"stream-{batch_id:08d}", starts)
 
     query = (
         _envelopes(spark, data_dir, max_files_per_trigger)
