@@ -42,7 +42,7 @@ def source_targets(sizes: list[int], weights: list[float], total: int, most_repe
 
     What a source cannot take is shared again by weight among those still below their limit.
     """
-    limits = [s * most_repeats for s in sizes]
+    limits = [float(s * most_repeats) for s in sizes]
     targets = [0.0] * len(sizes)
     free = {i for i, x in enumerate(limits) if x > 0 and weights[i] > 0}
     left = float(total)
