@@ -152,7 +152,7 @@ def mix_documents(documents: DataFrame, **options) -> DataFrame:
         return df.withColumn("copy", F.row_number().over(Window.partitionBy(key[:3]).orderBy(key[:3])))
 
     whole = F.transform(
-        F.when(F.col("passes") > 0, F.sequence(F.lit(1), F.col("passes"))).otherwise(F.array().cast("array<long>")),
+        F.when((F.col("passes") > 0) & (F.col("size") > 0), F.sequence(F.lit(1), F.col("passes"))).otherwise(F.array().cast("array<long>")),
         lambda _: F.struct(F.lit(0).cast("long").alias("first"), F.col("size").alias("end")),
     )
     takes = keyed(plan_mix(documents, **options), "size", "passes", "spans").select(*key, "size", F.explode(F.concat(whole, "spans")).alias("span"))
