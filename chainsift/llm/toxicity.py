@@ -69,19 +69,25 @@ class ToxicityModel:
         return (self.embeddings @ (self.softmax[:, 1] - self.softmax[:, 0])).astype(np.float32)
 
 
+def pieces_of(words: list[bytes]) -> list[list[bytes]]:
+    """The words in pieces of whole windows, which bounds the memory that a very long text takes."""
+    return [words[i : i + _PIECE_WORDS] for i in range(0, len(words), _PIECE_WORDS)]
+
+
 def window_logits(words: list[bytes], table: np.ndarray) -> np.ndarray:
-    grams, windows = subwords(words)
-    n = np.bincount(windows)
-    return np.bincount(windows, weights=table[grams]) / np.maximum(n, LEAST_SUBWORDS)
+    """The part that each window's subwords have in the log-odds of toxic."""
+    parts = [np.zeros(0)]
+    for piece in pieces_of(words):
+        grams, windows = subwords(piece)
+        n = np.bincount(windows)
+        parts.append(np.bincount(windows, weights=table[grams]) / np.maximum(n, LEAST_SUBWORDS))
+    return np.concatenate(parts)
 
 
 def score_text(text: str | None, table: np.ndarray, bias: float) -> float:
     """The probability of toxic; a text without words has that of the bias alone."""
-    words = words_of(text)
-    best = 0.0 if not words else max(
-        float(window_logits(words[i : i + _PIECE_WORDS], table).max()) for i in range(0, len(words), _PIECE_WORDS)
-    )
-    return float(1 / (1 + np.exp(-(best + bias))))
+    best = float(window_logits(words_of(text), table).max(initial=-np.inf))
+    return float(1 / (1 + np.exp(-((best if best > -np.inf else 0.0) + bias))))
 
 
 def train_model(texts: list[str], toxic: np.ndarray, dimensions: int = 16, rounds: int = 5, steps: int = 50, least_texts: int = 3, seed: int = 5) -> ToxicityModel:
@@ -97,37 +103,48 @@ def train_model(texts: list[str], toxic: np.ndarray, dimensions: int = 16, round
     documents = [(w, y) for w, y in documents if w]
     seen = np.zeros(BUCKETS, dtype=np.int32)
     for words, _ in documents:
-        seen[np.unique(subwords(words)[0])] += 1
-    common = (seen >= least_texts)[:, None]
-    model = ToxicityModel(rng.normal(0, 0.1, (BUCKETS, dimensions)) * common, rng.normal(0, 0.1, (dimensions, 2)), BIAS)
+        here = np.zeros(BUCKETS, dtype=bool)
+        for piece in pieces_of(words):
+            here[subwords(piece)[0]] = True
+        seen += here
+    common = np.flatnonzero(seen >= least_texts)
+    model = ToxicityModel(np.zeros((BUCKETS, dimensions), dtype=np.float32), rng.normal(0, 0.1, (dimensions, 2)), BIAS)
     if len({y for _, y in documents}) < 2:  # nothing to tell apart
-        return ToxicityModel(model.embeddings * 0, model.softmax, BIAS)
-    names = ("embeddings", "softmax")
-    mean, square = ({n: 0.0 * getattr(model, n) for n in names} for _ in range(2))
+        return model
+    # Only the rows of common subwords are learned; the others stay out of every step.
+    row_of = np.full(BUCKETS, -1)
+    row_of[common] = np.arange(len(common))
+    layers = [rng.normal(0, 0.1, (len(common), dimensions)).astype(np.float32), model.softmax.astype(np.float32)]
+    mean, square = ([np.zeros_like(x) for x in layers] for _ in range(2))
     for turn in range(rounds):
-        bags, labels = _windows(documents, model.logits() if turn else None, rng)
-        lengths = np.array([len(b) for b in bags])
+        rows, bag, lengths, y = _windows(documents, row_of, model.logits() if turn else None, rng)
         sizes = np.maximum(lengths, LEAST_SUBWORDS)
-        grams, bag, y = np.concatenate(bags), np.repeat(np.arange(len(bags)), lengths), np.array(labels)
         importance = np.where(y == 1, TOXIC_WEIGHT / (y == 1).sum(), (1 - TOXIC_WEIGHT) / (y == 0).sum())
         for step in range(turn * steps + 1, (turn + 1) * steps + 1):
-            direction = model.softmax[:, 1] - model.softmax[:, 0]
-            logit = np.bincount(bag, weights=(model.embeddings @ direction)[grams]) / sizes + model.bias
+            embeddings, softmax = layers
+            direction = softmax[:, 1] - softmax[:, 0]
+            # einsum stays on one core, where a threaded product would cost more than it gives.
+            logit = np.bincount(bag, weights=np.einsum("ij,j->i", embeddings, direction)[rows], minlength=len(y)) / sizes + model.bias
             error = (1 / (1 + np.exp(-np.clip(logit, -60, 60))) - y) * importance
-            pull = np.bincount(grams, weights=(error / sizes)[bag], minlength=BUCKETS)
-            slope = model.embeddings.T @ pull
-            gradients = (np.outer(pull, direction) * common, np.stack([-slope, slope], axis=1))
-            for name, g in zip(names, gradients):
-                mean[name] = 0.9 * mean[name] + 0.1 * g
-                square[name] = 0.99 * square[name] + 0.01 * g * g
-                move = mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-9)
-                setattr(model, name, getattr(model, name) - 0.05 * move)
+            pull = np.bincount(rows, weights=(error / sizes)[bag], minlength=len(common)).astype(np.float32)
+            slope = np.einsum("ij,i->j", embeddings, pull)
+            for layer, m, s, g in zip(layers, mean, square, (np.outer(pull, direction), np.stack([-slope, slope], axis=1))):
+                m += 0.1 * (g - m)
+                s += 0.01 * (g * g - s)
+                layer -= 0.05 / (1 - 0.9**step) * m / (np.sqrt(s / (1 - 0.99**step)) + 1e-9)
+        model.embeddings[common], model.softmax = layers
     return model
 
 
-def _windows(documents: list[tuple[list[bytes], float]], table: np.ndarray | None, rng: np.random.Generator) -> tuple[list[np.ndarray], list[float]]:
-    """Subwords and labels of the windows that stand for the documents in one round."""
-    bags, labels = [], []
+def _windows(
+    documents: list[tuple[list[bytes], float]], row_of: np.ndarray, table: np.ndarray | None, rng: np.random.Generator
+) -> tuple[np.ndarray, ...]:
+    """The windows that stand for the documents in one round.
+
+    Gives the rows of their common subwords, the window that each lies in, and per window the
+    number of all its subwords and its label.
+    """
+    rows, bags, lengths, labels = [], [], [], []
     first = min(max(FIRST_WINDOWS // len(documents), 8), 128)
     for words, label in documents:
         count = -(-len(words) // WINDOW_WORDS)
@@ -135,12 +152,14 @@ def _windows(documents: list[tuple[list[bytes], float]], table: np.ndarray | Non
             picks = set(rng.integers(count, size=first).tolist())
         else:
             picks = {int(window_logits(words, table).argmax())} | ({int(rng.integers(count))} if not label else set())
-        for p in sorted(picks):
-            grams, _ = subwords(words[p * WINDOW_WORDS : (p + 1) * WINDOW_WORDS])
-            if len(grams):
-                bags.append(grams)
-                labels.append(label)
-    return bags, labels
+        # Only a text's last window can be short, so the picked ones stay apart when joined.
+        grams, windows = subwords([w for p in sorted(picks) for w in words[p * WINDOW_WORDS : (p + 1) * WINDOW_WORDS]])
+        found = row_of[grams]
+        rows.append(found[found >= 0])
+        bags.append(windows[found >= 0] + len(labels))
+        lengths.append(np.bincount(windows, minlength=len(picks)))
+        labels += [label] * len(picks)
+    return np.concatenate(rows), np.concatenate(bags), np.concatenate(lengths), np.array(labels)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, learn: Column, rows_per_class: int = 3000, seed: int = 5) -> ToxicityModel:
