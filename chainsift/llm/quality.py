@@ -26,11 +26,15 @@ def with_shape(documents: DataFrame, text: Column) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
     df = documents.select(
         "*",
-        F.transform(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""), lambda w: F.xxhash64(w)).alias("words"),
-        F.length(F.translate(text, SPACES, "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.split(text, r"[\x20\x09-\x0D]+").alias("parts"),
+        F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
         lines.alias("lines"),
     )
+    df = df.select(
+        *[c for c in df.columns if c != "parts"],
+        F.transform(F.filter("parts", lambda w: w != ""), lambda w: F.xxhash64(w)).alias("words"),
+        F.length(F.array_join("parts", "")).cast("long").alias("word_chars"),
+    )
     df = df.withColumns(
         {
             "n_words": F.size("words").cast("long"),
