@@ -231,6 +231,38 @@ def method_gas_stats(external_txs: DataFrame) -> DataFrame:
     )
 
 
+def daily_chain_activity(external_txs: DataFrame, transfers: DataFrame, creations: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per UTC day: transactions, failures, gas, active and new addresses, token transfers, new contracts.
+
+    Rows of blocks without a valid time fall on 1970-01-01.  An address is new on the day of its
+    least block.  Everything is reduced to blocks or to addresses before it meets the block times.
+    """
+    one = F.count(F.lit(1))
+    parties = _party_legs(external_txs, "from_addr", "to_addr", ["block_number"]).select("block_number", "address")
+    per_block = [
+        external_txs.groupBy("block_number").agg(
+            one.alias("transactions"), F.count_if(F.col("status") == 0).alias("failed"), F.sum("gas_used").cast("bigint").alias("gas_used")
+        ),
+        transfers.groupBy("block_number").agg(one.alias("token_transfers")),
+        creations.groupBy(F.col("first_seen_block").alias("block_number")).agg(one.alias("new_contracts")),
+        parties.groupBy("address").agg(F.min("block_number").alias("block_number")).groupBy("block_number").agg(one.alias("new_addresses")),
+    ]
+    midnight = F.floor(F.col("ts_millis") / 86_400_000).try_cast("int")
+    days = blocks.where("valid").select("block_number", F.date_add(F.lit("1970-01-01").cast("date"), midnight).alias("day"))
+
+    def dated(df: DataFrame) -> DataFrame:
+        return df.join(days, "block_number", "left").withColumn("day", F.coalesce("day", F.lit("1970-01-01").cast("date"))).drop("block_number")
+
+    counts = per_block[0]
+    for more in per_block[1:]:
+        counts = counts.unionByName(more, allowMissingColumns=True)
+    active = dated(parties.distinct()).distinct().groupBy("day").agg(one.alias("active_addresses"))
+    figures = ["transactions", "failed", "gas_used", "active_addresses", "new_addresses", "token_transfers", "new_contracts"]
+    return dated(counts).unionByName(active, allowMissingColumns=True).groupBy("day").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in figures]
+    )
+
+
 def address_counters(txs: DataFrame, transfers: DataFrame, approvals: DataFrame, width: int = 10_000) -> DataFrame:
     """Additive counts per address and block bucket (block_number div width)."""
     t = _party_legs(txs, "from_addr", "to_addr", ["block_number", F.lit(1).alias("tx"), F.lit(0).alias("tr"), F.lit(0).alias("ap")])

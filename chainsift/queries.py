@@ -434,6 +434,11 @@ def method_gas_stats(spark, data_dir):
     return W.method_gas_stats(_chain(spark, data_dir).current_external)
 
 
+def daily_chain_activity(spark, data_dir):
+    c = _chain(spark, data_dir)
+    return W.daily_chain_activity(c.current_external, c.current_transfers, c.creations, c.blocks)
+
+
 # Search ---------------------------------------------------------------------
 def current_embeddings(spark, data_dir):
     return S.current_embeddings(load(spark, data_dir, "entity_vectors"))[0]
@@ -465,7 +470,8 @@ def hybrid_search(spark, data_dir):
     texts = S.entity_texts(c.merged_labels, c.metadata)
     vectors = S.embed_entities(texts)
     word = c.merged_labels.groupBy("label").count().orderBy(F.desc("count"), "label").first()
-    return S.hybrid_search(texts, vectors, c.current_external, word["label"] if word else "token", 10)
+    stored = S.current_embeddings(load(spark, data_dir, "entity_vectors"))[0]
+    return S.hybrid_search(texts, vectors, c.current_external, word["label"] if word else "token", 10, stored=stored)
 
 
 # Monitoring -----------------------------------------------------------------
