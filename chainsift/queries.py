@@ -17,6 +17,7 @@ from chainsift.operators import decode as D
 from chainsift.operators import filters as FL
 from chainsift.operators import labels as L
 from chainsift.operators import monitor as M
+from chainsift.operators import neighbours as NB
 from chainsift.operators import normalize as N
 from chainsift.operators import search as S
 from chainsift.operators import versions as V
@@ -456,7 +457,12 @@ def similar_entities(spark, data_dir):
 
 def similar_entities_approx(spark, data_dir):
     emb = S.current_embeddings(load(spark, data_dir, "entity_vectors"))[0]
-    return S.similar_entities_approx(emb, 10)
+    return NB.similar_entities_approx(emb, 10)
+
+
+def similar_entities_approx_at_scale(spark, data_dir):
+    """The same search over the large vector collection."""
+    return NB.similar_entities_approx(S.current_embeddings(load(spark, data_dir, "entity_vectors_bulk"))[0], 10)
 
 
 def embed_entities(spark, data_dir):

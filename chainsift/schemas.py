@@ -26,6 +26,7 @@ LANDED = {
     "ingest_run_logs": "log_id bigint, ts timestamp, level string, provider string, message string, receipt_calls bigint, run_id string",
     "provider_quotas": "provider string, calls_per_second double, effective_from timestamp",
     "entity_vectors": "entity_kind string, entity_id string, model string, dim int, embedding array<float>, updated_at timestamp",
+    "entity_vectors_bulk": "entity_kind string, entity_id string, model string, dim int, embedding array<float>, updated_at timestamp",
 }
 
 # Stored (canonical) tables: columns, logical key and version column.

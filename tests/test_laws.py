@@ -14,6 +14,7 @@ from chainsift.operators import decode as D
 from chainsift.operators import filters as FL
 from chainsift.operators import search as S
 from chainsift.operators import wallet as W
+from chainsift.operators.neighbours import similar_entities_approx
 from chainsift.operators.versions import latest_rows
 from chainsift.plans import maintenance as MT
 from chainsift.plans.chain import Chain
@@ -91,21 +92,22 @@ def test_pages_cover_the_list_once(spark, small_dir):
     assert [r["position"] for r in by_offset] == list(range(1, len(uids) + 1))
 
 
-@pytest.mark.parametrize("bucket_target", [4096, 40])
-def test_approximate_neighbours_recall(spark, bucket_target):
-    # Made-up vectors: clustered points in two models of different sizes, and one zero vector.
+@pytest.mark.parametrize("spread", [0.6, 100.0])
+@pytest.mark.parametrize("options", [{}, {"cell_size": 20, "tile": 8}])
+def test_approximate_neighbours_recall(spark, options, spread):
+    # Made-up vectors: points in clusters or in none, in two models of different sizes; many equal ones and a zero vector.
     rnd = np.random.default_rng(3)
     data = []
     for model, dim, n in (("m64", 64, 500), ("m32", 32, 300)):
         centres = rnd.normal(size=(12, dim))
         for i in range(n):
-            v = centres[i % 12] + 0.6 * rnd.normal(size=dim)
+            v = centres[i % 12] + (spread * rnd.normal(size=dim) if i % 10 else 0)
             data.append(("address", f"{model}-{i:04d}", model, dim, [float(x) for x in v], dt.datetime(2024, 1, 1)))
     data.append(("address", "zero", "m32", 32, [0.0] * 32, dt.datetime(2024, 1, 1)))
     emb = spark.createDataFrame(data, "entity_kind string, entity_id string, model string, dim int, embedding array<float>, updated_at timestamp")
     k = 10
-    # A small bucket target forces more sign bits and the split of hot buckets.
-    approx = S.similar_entities_approx(emb, k, bucket_target=bucket_target).collect()
+    # Small cells and tiles force a choice of cells and the cutting of crowded ones.
+    approx = similar_entities_approx(emb, k, **options).collect()
     got: dict[str, list] = {}
     for r in approx:
         got.setdefault(r["query_id"], []).append(r)
