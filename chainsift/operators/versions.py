@@ -1,14 +1,13 @@
 """Versioned tables: the current row per logical key, duplicate audits, change reports.
 
 Tables are append-only; the newest version of a key wins on read.  The latest
-row is chosen with ``max_by`` over a struct, an aggregate with partial
-(map-side) evaluation, so a key repeated many times never gathers its rows in
-one task before reduction.
+row is the first of a window that keeps one row, which Spark also applies before
+the shuffle, so a key repeated many times never gathers its rows in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -26,14 +25,10 @@ def latest_rows(df: DataFrame, keys: list[str | Column], version: str | list[str
     then by the other columns in table order (greatest wins), so the choice is
     deterministic.  Applying it twice changes nothing.
     """
-    versions = [version] if isinstance(version, str) else list(version)
-    order = versions + (tiebreak or [])
-    key_cols = [c.alias(f"_k{i}") for i, c in enumerate(_exprs(keys))]
-    cols = df.columns
-    rest = [c for c in cols if c not in order and not isinstance(df.schema[c].dataType, MapType)]
-    ordering = F.struct(*[F.col(c) for c in order + rest])
-    best = df.groupBy(*key_cols).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("_r"))
-    return best.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
+    order = ([version] if isinstance(version, str) else list(version)) + (tiebreak or [])
+    rest = [c for c in df.columns if c not in order and not isinstance(df.schema[c].dataType, MapType)]
+    newest = Window.partitionBy(*_exprs(keys)).orderBy(*[F.desc(c) for c in order + rest])
+    return df.withColumn("_place", F.row_number().over(newest)).where("_place = 1").drop("_place")
 
 
 def latest_stored(df: DataFrame, table: str) -> DataFrame:
