@@ -26,6 +26,7 @@ from chainsift.plans import ingest as I
 from chainsift.plans import maintenance as MT
 from chainsift.plans import sync as SY
 from chainsift.plans.chain import Chain
+from chainsift.plans.rejects import keep_rejects, reject_rules
 from chainsift.plans.store import TableStore
 from chainsift.schemas import load
 from chainsift.session import fresh_dir
@@ -450,6 +451,11 @@ def _sample_queries(emb: DataFrame, n: int = 5) -> list[tuple[str, str]]:
     return [(r["entity_kind"], r["entity_id"]) for r in rows]
 
 
+def rejected_inputs(spark, data_dir):
+    """Landed rows that no job can use, kept with their reason and counted by it."""
+    return keep_rejects(spark, {name: load(spark, data_dir, name) for name in reject_rules()}, fresh_dir(spark, "rejected"))
+
+
 def similar_entities(spark, data_dir):
     emb = S.current_embeddings(load(spark, data_dir, "entity_vectors"))[0]
     return S.similar_entities(emb, _sample_queries(emb), 10)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.functions.hexnum import strip_ws
@@ -30,10 +30,19 @@ FALLBACKS = [
 ]
 
 
-def _parsed(docs: DataFrame) -> DataFrame:
+def _entries(text: Column) -> Column:
+    """The entries of an ABI document, null if it is not a JSON list."""
     # Read as an array, a single JSON object would pass for a list of one.
-    is_list = F.col("abi_json").rlike(r"^\s*\[")
-    return docs.select("abi_label", "abi_json", "loaded_at", F.when(is_list, F.from_json("abi_json", ABI_ENTRIES)).alias("entries"))
+    return F.when(text.rlike(r"^\s*\["), F.from_json(text, ABI_ENTRIES))
+
+
+def is_entry_list(text: Column) -> Column:
+    """Whether an ABI document is a JSON list."""
+    return _entries(text).isNotNull()
+
+
+def _parsed(docs: DataFrame) -> DataFrame:
+    return docs.select("abi_label", "abi_json", "loaded_at", _entries(F.col("abi_json")).alias("entries"))
 
 
 def abi_catalog(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ chain head, a scalar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.functions.addresses import normalize_address
@@ -63,11 +63,16 @@ def read_traces(raw: DataFrame) -> DataFrame:
     )
 
 
+def block_millis() -> Column:
+    """A landed block's time in milliseconds, null if unreadable."""
+    return F.try_multiply(quantity(F.col("timestamp")), F.lit(1000).cast("bigint"))
+
+
 def _block_rows(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("error").isNull() & F.col("number").isNotNull()).select(
         "*",
         quantity(F.col("number")).alias("_bn"),
-        F.try_multiply(quantity(F.col("timestamp")), F.lit(1000).cast("bigint")).alias("_ms"),
+        block_millis().alias("_ms"),
     )
 
 
@@ -145,12 +150,16 @@ def read_block_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
+def receipt_is_valid() -> Column:
+    """Whether a landed receipt has readable gas, and a status that is readable or absent."""
+    return quantity(F.col("gasUsed")).isNotNull() & (F.col("status").isNull() | quantity(F.col("status")).isNotNull())
+
+
 def read_receipts(raw: DataFrame) -> DataFrame:
     """One valid receipt per lower-cased hash: block-level first, then latest landed, then more gas."""
     gas = quantity(F.col("gasUsed"))
     status = quantity(F.col("status"))
-    valid = gas.isNotNull() & (F.col("status").isNull() | status.isNotNull())
-    cand = raw.where(valid).select(
+    cand = raw.where(receipt_is_valid()).select(
         F.lower(F.col("transactionHash")).alias("tx_hash"),
         F.struct(
             (F.col("fetch_kind") == "block").alias("is_block"),
