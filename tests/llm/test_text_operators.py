@@ -262,6 +262,47 @@ def test_license_notices_are_found_with_their_place(spark, empty):
     assert scan_licenses(empty).count() == 0
 
 
+MIT_TEXT = """The MIT License. Copyright (c) 2001 Nobody. Permission is hereby granted, free of charge, to any person obtaining a copy of
+this software and associated documentation files (the “Software”), to deal in the Software without restriction, including without
+limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission
+notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED “AS IS”, WITHOUT WARRANTY OF
+ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN
+ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+GNU_HEADER = """/* This {} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {} as
+ * published by the Free Software Foundation; either version {} of
+ * the License, or (at your option) any later version. */"""
+
+
+def test_licenses_are_told_apart_in_whole_texts_headers_and_lines(spark):
+    # Made-up documents around the wording of real licenses.
+    cases = [
+        (MIT_TEXT, {"MIT"}),
+        (GNU_HEADER.format("program", "General Public License", "2"), {"GPL-2.0"}),
+        (GNU_HEADER.format("library", "Lesser General Public License", "2.1"), {"LGPL-2.1"}),
+        (GNU_HEADER.format("program", "Affero General Public License", "3"), {"AGPL-3.0"}),
+        ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided "
+         "that the above copyright notice and this permission notice appear in all copies. The software is provided \"as is\" and the "
+         "author disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness. "
+         "In no event shall the author be liable for any special, direct, indirect, or consequential damages or any damages whatsoever "
+         "resulting from loss of use, data or profits, whether in an action of contract, negligence or other tortious action, arising "
+         "out of or in connection with the use or performance of this software.", {"ISC"}),
+        ("Released under the 3-clause BSD license.", {"BSD-3-Clause"}),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", {"CC-BY-4.0"}),
+        ("Licensed under the Apache License, Version 2.0 or the MIT license at your option.", {"Apache-2.0", "MIT"}),
+        ("// SPDX-License-Identifier: MPL-2.0", {"MPL-2.0"}),
+        ("Released under the Unheard-of License.", set()),
+    ]
+    texts = [(i, f"some words before\n{text}\nand after it") for i, (text, _) in enumerate(cases)]
+    found = scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert [{r["license"] for r in found if r["doc_id"] == i} for i in range(len(cases))] == [wanted for _, wanted in cases]
+    whole = next(r for r in found if r["doc_id"] == 0)
+    assert (whole["start"], whole["end"]) == (4, 3 + len(MIT_TEXT.split())) and whole["coverage"] > 0.98
+
+
 def test_unseen_misspellings_count_as_toxic():
     """The insults are made up for the test."""
     rng = random.Random(6)
