@@ -93,7 +93,7 @@ def test_pages_cover_the_list_once(spark, small_dir):
 
 
 @pytest.mark.parametrize("spread", [0.6, 100.0])
-@pytest.mark.parametrize("options", [{}, {"cell_size": 20, "tile": 8}])
+@pytest.mark.parametrize("options", [{}, {"cell_size": 20, "tile": 8}, {"cell_size": 4}])
 def test_approximate_neighbours_recall(spark, options, spread):
     # Made-up vectors: points in clusters or in none, in two models of different sizes; many equal ones and a zero vector.
     rnd = np.random.default_rng(3)
@@ -106,7 +106,7 @@ def test_approximate_neighbours_recall(spark, options, spread):
     data.append(("address", "zero", "m32", 32, [0.0] * 32, dt.datetime(2024, 1, 1)))
     emb = spark.createDataFrame(data, "entity_kind string, entity_id string, model string, dim int, embedding array<float>, updated_at timestamp")
     k = 10
-    # Small cells and tiles force a choice of cells and the cutting of crowded ones.
+    # Small cells and tiles force a choice of cells and the cutting of crowded ones; very small cells scatter the neighbours over many.
     approx = similar_entities_approx(emb, k, **options).collect()
     got: dict[str, list] = {}
     for r in approx:
