@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from chainsift.session import ship_package
 
 SHINGLE_BYTES = 16
-FRACTION = 1 / 32
+FRACTION = 1 / 8
+FEW_HASHES = 16
 MOST_BUCKETS = 4096
 
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD], dtype="<u8")
@@ -30,8 +31,9 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 def sketch(text: str, fraction: float = FRACTION) -> np.ndarray:
     """The sorted distinct 32-bit hashes, below ``fraction`` of their range, of a text's 16-byte shingles.
 
-    The smallest hash is always kept, so only an empty text has an empty sketch.  A text shorter
-    than a shingle is one shingle.  The sketch of several texts is the union of theirs.
+    Nothing else is kept, so the sketch of several texts is the union of theirs, and a text's sketch
+    holds that of every part of at least a shingle.  A text of few shingles can have an empty sketch.
+    A text shorter than a shingle is one shingle.
     """
     data = text.encode()
     if not data:
@@ -39,8 +41,7 @@ def sketch(text: str, fraction: float = FRACTION) -> np.ndarray:
     padded = np.frombuffer(data.ljust(SHINGLE_BYTES, b"\0"), dtype=np.uint8)
     words = np.ndarray((len(padded) - 7,), dtype="<u8", buffer=padded, strides=(1,))
     hashes = (_mixed(_mixed(words[:-8]) ^ words[8:]) >> np.uint64(32)).astype(np.uint32)
-    kept = hashes[hashes < int(fraction * 2**32)]
-    return np.unique(kept) if len(kept) else hashes.min(keepdims=True)
+    return np.unique(hashes[hashes < int(fraction * 2**32)])
 
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
@@ -50,6 +51,13 @@ def containment(a: np.ndarray, b: np.ndarray) -> float:
     return len(np.intersect1d(a, b, assume_unique=True)) / min(len(a), len(b))
 
 
+def text_containment(a: str, a_sketch: np.ndarray, b: str, b_sketch: np.ndarray) -> float:
+    """The containment of two texts by their sketches, or by all their shingles where a sketch is too small to tell."""
+    if min(len(a_sketch), len(b_sketch)) < FEW_HASHES:
+        return containment(sketch(a, 1), sketch(b, 1))
+    return containment(a_sketch, b_sketch)
+
+
 def as_text(hashes: np.ndarray) -> str:
     """A sketch as hexadecimal digits, eight for each hash in rising order."""
     return hashes.astype(">u4").tobytes().hex()
@@ -122,7 +130,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 changed_sketch = sketch(changed)
                 rows.append(
                     (before_id, len(before), hashlib.sha256(changed.encode()).hexdigest(), as_text(before_sketch), as_text(changed_sketch))
-                    + (containment(before_sketch, changed_sketch), containment(before_sketch, own))
+                    + (text_containment(before, before_sketch, changed, changed_sketch), text_containment(before, before_sketch, text, own))
                 )
             last = None if edge else (doc_id, text, own)
         if rows:

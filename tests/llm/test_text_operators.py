@@ -195,6 +195,17 @@ def test_edited_texts_are_compared_in_order(documents, rows, empty):
     assert compare_neighbours(empty).count() == 0
 
 
+def test_short_parts_are_found_in_longer_texts(spark):
+    rng = random.Random(5)
+    wholes = ["".join(rng.choices("abcdefghij ", k=600)) for _ in range(200)]
+    parts = [whole[200 : 220 + i % 60] for i, whole in enumerate(wholes)]
+    for part, whole in zip(parts, wholes):
+        assert set(sketch(part)) <= set(sketch(whole))
+    texts = [text for pair in zip(wholes, parts) for text in pair]  # by falling id, each part is followed by its whole
+    found = compare_neighbours(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r["near_next"] for r in found if r["doc_id"] % 2] == [1.0] * len(parts)
+
+
 def test_model_scores_equal_a_plain_count(documents, rows, empty):
     held = F.coalesce(F.col("doc_id") % 5 == 1, F.lit(False))
     streams = [([w.lower() for w in WORD.findall(r[1] or "")] + ["</s>"], r[0] is not None and r[0] % 5 == 1, r[0]) for r in rows]
