@@ -16,8 +16,18 @@ SLOT_MAP = "virtual_slot long, part long, bytes long, records long, shard int, f
 
 
 def slot_columns(key: Column, record: Column, slots: int = SLOTS) -> list[Column]:
-    """The virtual slot of a record's key, and the part of that slot that the record itself falls in."""
-    return [F.pmod(F.xxhash64(key), F.lit(slots)).alias("virtual_slot"), F.pmod(F.xxhash64(record), F.lit(PARTS)).alias("part")]
+    """The virtual slot of a record's key, and the record's own hash, which deals it to a part of that slot."""
+    return [F.pmod(F.xxhash64(key), F.lit(slots)).alias("virtual_slot"), F.xxhash64(record).alias("record_hash")]
+
+
+def _with_parts(records: DataFrame, shards: int) -> DataFrame:
+    """Records with their ``part``: a slot has 16, or 16 for each shard that its bytes would fill."""
+    slots = [(r["virtual_slot"], r["bytes"]) for r in records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes")).collect()]
+    total = sum(size for _, size in slots)
+    heavy = [(slot, -(-PARTS * shards * size // total)) for slot, size in slots if size * shards > total]
+    parts = F.broadcast(records.sparkSession.createDataFrame(heavy, "virtual_slot long, parts long"))
+    part = F.pmod("record_hash", F.coalesce("parts", F.lit(PARTS)))
+    return records.join(parts, "virtual_slot", "left").withColumn("part", part).drop("record_hash", "parts")
 
 
 def _numbered(rows: list[dict]) -> list[dict]:
@@ -80,15 +90,16 @@ def store_slot_map(spark: SparkSession, rows: list[dict], root: str, version: in
 
 
 def assign_shards(records: DataFrame, shards: int, map_root: str) -> DataFrame:
-    """``records(doc_id, size, virtual_slot, part, ...)`` with ``shard``, ``slot`` and ``next_shard``.
+    """``records(doc_id, size, virtual_slot, record_hash, ...)`` with ``shard``, ``slot`` and ``next_shard``.
 
     Bytes are summed per virtual slot, and the slot map that spreads them evenly is stored under
     ``map_root`` as version 1; version 2 is that map edited for one more shard, which gives
     ``next_shard``.  Records with one key stay together unless their slot alone outweighs half
     a shard; then its parts are placed one by one.  ``slot`` numbers the records of a shard
-    from 0 without gaps.  The map has at most 65,536 rows at any size of the input.
+    from 0 without gaps.  The map has at most 65,536 rows and 17 more a shard at any size of the input.
     """
     spark = records.sparkSession
+    records = _with_parts(records, shards)
     cells = records.groupBy("virtual_slot", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("records"))
     first = new_slot_map([r.asDict() for r in cells.collect()], shards)
     current = store_slot_map(spark, first, map_root, 1)

@@ -257,6 +257,13 @@ def test_shards_are_even_and_numbered_without_gaps(spark, documents, tmp_path, e
     assert sharding.shard_documents(empty, 4, str(tmp_path / "none")).count() == 0
 
 
+def test_one_common_text_spreads_over_many_shards(spark, tmp_path):
+    texts = [(i, "the same text" if i % 3 == 0 else f"text {i:08d}") for i in range(30_000)]
+    found = sharding.shard_documents(spark.createDataFrame(texts, "doc_id long, text string"), 100, str(tmp_path / "map"))
+    held = [r["bytes"] for r in found.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()]
+    assert len(held) == 100 and max(held) < 1.1 * sum(held) / 100
+
+
 def test_documents_run_across_blocks_of_token_files(spark, tmp_path):
     files = {"a": [5, 6, 0, 0, 7, 8, 9, 10, 11, 12, 0], "b": [3, 0, 4], "c": [], "d": [1] * 9}
     for name, ids in files.items():
