@@ -10,10 +10,13 @@ from chainsift.llm.licenses import scan_licenses
 from chainsift.llm.mixing import plan_mix
 from chainsift.llm.packing import pack_documents
 from chainsift.llm.quality import judge_quality
+from chainsift.llm.ranking import search_documents
+from chainsift.llm.resampling import resample
 from chainsift.llm.sharding import shard_documents
 from chainsift.llm.simhash import near_duplicate_groups
 from chainsift.llm.sketches import compare_neighbours
 from chainsift.llm.toxicity import fit_toxicity, toxicity_column
+from chainsift.llm.warc import read_archives, write_archives
 from chainsift.session import fresh_dir
 
 TOXIC_FROM = 0.3
@@ -85,3 +88,27 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
     )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that answer each benchmark item best."""
+    return search_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), 20)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages as the records of WARC archives, which are written first and then read back."""
+    folder = fresh_dir(spark, "archives")
+    write_archives(table(spark, data_dir, "pages"), folder)
+    records = read_archives(spark, folder, payloads=False).where("damage is null")
+
+    def page(urn: str) -> Column:
+        return F.regexp_extract(urn, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents of 20 words or more, drawn by how much they read like the benchmark."""
+    return resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), 25)
