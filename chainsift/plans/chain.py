@@ -71,6 +71,10 @@ class Chain:
     def catalog(self) -> DataFrame:
         return self._catalog_split[0]
 
+    @cached_property
+    def entries(self) -> DataFrame:
+        return abi.catalog_entries(self.raw("abi_documents"))
+
     @cached_property
     def registry(self) -> DataFrame:
         return abi.selector_registry(self.catalog)

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainsift.operators import arguments as A
 from chainsift.operators import contracts as C
 from chainsift.operators import decode as D
 from chainsift.operators import filters as FL
@@ -135,6 +136,16 @@ def decode_approvals(spark, data_dir):
     return _chain(spark, data_dir).approvals.select(*APPROVAL_COLUMNS)
 
 
+def decode_events(spark, data_dir):
+    c = _chain(spark, data_dir)
+    return A.decode_events(c.current_logs, c.entries)
+
+
+def decode_calls(spark, data_dir):
+    c = _chain(spark, data_dir)
+    return A.decode_calls(c.block_txs, c.entries)
+
+
 # Normalization and joins ---------------------------------------------------
 def normalize_logs(spark, data_dir):
     c = _chain(spark, data_dir)

@@ -52,11 +52,16 @@ def abi_catalog(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     Entries with a blank name or a blank input type, and other entry kinds, are
     skipped.  Types lose all spaces; tuples are not expanded.
     """
-    parsed = _parsed(docs)
-    bad = parsed.where(F.col("entries").isNull()).select("abi_label", "loaded_at", F.lit("not a JSON list").alias("reason"))
-    entries = parsed.where(F.col("entries").isNotNull()).select(
-        "abi_label", "loaded_at", F.posexplode("entries").alias("position", "e")
-    )
+    bad = _parsed(docs).where(F.col("entries").isNull()).select("abi_label", "loaded_at", F.lit("not a JSON list").alias("reason"))
+    return catalog_entries(docs).drop("entry"), bad
+
+
+def catalog_entries(docs: DataFrame) -> DataFrame:
+    """The catalog with each entry's own JSON text as ``entry``."""
+    texts = F.from_json("abi_json", "array<string>")
+    entries = _parsed(docs).where(F.col("entries").isNotNull()).select(
+        "abi_label", "loaded_at", F.posexplode(F.arrays_zip(F.col("entries").alias("e"), texts.alias("entry"))).alias("position", "_z")
+    ).select("abi_label", "loaded_at", "position", "_z.e", "_z.entry")
     types = F.transform(F.coalesce(F.col("e.inputs"), F.array().cast("array<struct<type:string>>")),
                         lambda a: F.regexp_replace(F.coalesce(a["type"], F.lit("")), r"\s", ""))
     name = strip_ws(F.col("e.name"))
@@ -68,17 +73,17 @@ def abi_catalog(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     cat = entries.where(keep).select(
         "abi_label", "loaded_at", F.col("position").cast("int").alias("position"), F.col("e.type").alias("kind"),
-        name.alias("name"), F.concat(name, F.lit("("), F.array_join(types, ","), F.lit(")")).alias("signature"),
+        name.alias("name"), F.concat(name, F.lit("("), F.array_join(types, ","), F.lit(")")).alias("signature"), "entry",
     )
     # Hash each distinct signature once, then join back on the small result.
     sigs = cat.select("signature").distinct().withColumn("digest", keccak_hex_col(F.col("signature")))
-    out = cat.join(sigs, "signature").select(
+    return cat.join(sigs, "signature").select(
         "abi_label", "loaded_at", "position", "kind", "name", "signature",
         F.when(F.col("kind") == "function", F.concat(F.lit("0x"), F.substring("digest", 1, 8)))
         .otherwise(F.concat(F.lit("0x"), F.col("digest")))
         .alias("selector"),
+        "entry",
     )
-    return out, bad
 
 
 def selector_registry(catalog: DataFrame) -> DataFrame:
