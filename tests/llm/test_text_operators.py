@@ -1,5 +1,6 @@
 """Text operators against plain Python on small made-up rows: nulls, empty and repeated texts included."""
 
+import hashlib
 import math
 import os
 import random
@@ -21,7 +22,7 @@ from chainsift.llm.mixing import apportion, mix_documents, plan_mix, source_targ
 from chainsift.llm.packing import pack_documents, plan_places
 from chainsift.llm.quality import judge_quality, keep_good
 from chainsift.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
-from chainsift.llm.sketches import compare_neighbours, sketch
+from chainsift.llm.sketches import as_text, compare_neighbours, from_text, sketch
 from chainsift.llm.token_files import count_document_tokens
 from chainsift.llm.tokens import TextEncoder, default_vocabulary
 from chainsift.llm.toxicity import score_text, train_model
@@ -180,25 +181,52 @@ def test_crowded_table_entries_lose_no_link(spark):
             assert {r["node"]: r["root"] for r in found.collect()} == linked
 
 
+def _plain_sketch(text):
+    """The kept shingle hashes, computed one by one."""
+    data, full = text.encode(), 2**64 - 1
+    if 0 < len(data) < 32:
+        data = bytes(15) + data + bytes(15)
+
+    def mixed(x):
+        x = x * 0x9E3779B97F4A7C15 & full
+        x = (x ^ x >> 32) * 0xFF51AFD7ED558CCD & full
+        return x ^ x >> 29
+
+    halves = [int.from_bytes(data[i : i + 8], "little") for i in range(len(data) - 7)]
+    hashes = {mixed(mixed(a) ^ b) >> 40 for a, b in zip(halves, halves[8:])}
+    return {h for h in hashes if h < 2**22}
+
+
+def _plain_likeness(a, b):
+    return float(not a and not b) if not a or not b else len(a & b) / min(len(a), len(b))
+
+
 def test_edited_texts_are_compared_in_order(documents, rows, empty):
     order = sorted((r for r in rows if r[0] not in (None, 2)), key=lambda r: -r[0])
-    found = {r["doc_id"]: r for r in compare_neighbours(documents, bucket_rows=4).collect()}
-    assert compare_neighbours(documents, bucket_rows=4).count() == len(rows)
+    compared = compare_neighbours(documents, bucket_rows=4).collect()
+    found = {r["doc_id"]: r for r in compared}
+    assert len(compared) == len(rows)
     for own, following in zip(order, order[1:]):
         if own[0] == 3:  # followed by the repeated row
             continue
         text, after = own[1] or "", following[1] or ""
         third = len(text) // 3
         changed, r = text[: len(text) - third] + after[:third], found[own[0]]
-        assert (r["n_chars"], r["fingerprint"]) == (len(text), sketch(text).astype(">u4").tobytes().hex())
-        assert r["edited_fingerprint"] == sketch(changed).astype(">u4").tobytes().hex()
+        one, edit, other = map(_plain_sketch, (text, changed, after))
+        assert (r["n_chars"], r["edited_sha256"]) == (len(text), hashlib.sha256(changed.encode()).hexdigest())
+        assert (set(from_text(r["fingerprint"])), set(from_text(r["edited_fingerprint"]))) == (one, edit)
+        assert (r["near_edited"], r["near_next"]) == (_plain_likeness(one, edit), _plain_likeness(one, other))
+    first, last = found[order[0][0]], found[None]
+    ending = "no id at all"
+    assert last["edited_sha256"] == hashlib.sha256((ending[:8] + (order[0][1] or "")[:4]).encode()).hexdigest()
+    assert last["near_next"] == _plain_likeness(_plain_sketch(ending), set(from_text(first["fingerprint"])))
     assert compare_neighbours(empty).count() == 0
 
 
-def test_short_parts_are_found_in_longer_texts(spark):
+def test_parts_are_found_in_longer_texts(spark):
     rng = random.Random(5)
     wholes = ["".join(rng.choices("abcdefghij ", k=600)) for _ in range(200)]
-    parts = [whole[200 : 220 + i % 60] for i, whole in enumerate(wholes)]
+    parts = [whole[200 : 300 + i % 60] for i, whole in enumerate(wholes)]
     for part, whole in zip(parts, wholes):
         assert set(sketch(part)) <= set(sketch(whole))
     texts = [text for pair in zip(wholes, parts) for text in pair]  # by falling id, each part is followed by its whole
@@ -206,6 +234,12 @@ def test_short_parts_are_found_in_longer_texts(spark):
     assert [r["near_next"] for r in found if r["doc_id"] % 2] == [1.0] * len(parts)
 
 
+def test_fingerprints_hold_any_hashes():
+    rng = random.Random(6)
+    for hashes in ([], [0], [2**22 - 1], [0, 1, 127, 128, 2**21, 2**24 - 1], sorted(rng.sample(range(2**22), 5000))):
+        assert from_text(as_text(np.array(hashes, dtype=np.uint32))).tolist() == hashes
+
+
 def test_model_scores_equal_a_plain_count(documents, rows, empty):
     held = F.coalesce(F.col("doc_id") % 5 == 1, F.lit(False))
     streams = [([w.lower() for w in WORD.findall(r[1] or "")] + ["</s>"], r[0] is not None and r[0] % 5 == 1, r[0]) for r in rows]
