@@ -28,7 +28,7 @@ def _party_legs(df: DataFrame, a: str, b: str, keep: list[Column | str]) -> Data
     ).drop("_leg").where(F.col("address") != "")
 
 
-def _directed_legs(df: DataFrame, src: str, dst: str, keep: list[Column | str]) -> DataFrame:
+def directed_legs(df: DataFrame, src: str, dst: str, keep: list[Column | str]) -> DataFrame:
     """An out leg for the sender and an in leg for the receiver (a self-transfer gives both)."""
     legs = F.array(
         F.struct(F.lower(F.col(src)).alias("address"), F.lit("out").alias("dir"), F.lower(F.col(dst)).alias("other")),
@@ -41,7 +41,7 @@ def _directed_legs(df: DataFrame, src: str, dst: str, keep: list[Column | str])
 
 def wallet_summary(txs: DataFrame, transfers: DataFrame, approvals: DataFrame) -> DataFrame:
     """Overview counters per address of its transactions (current rows)."""
-    legs = _directed_legs(
+    legs = directed_legs(
         txs, "from_addr", "to_addr",
         ["block_number", "value_raw", "gas_used", "status", "is_internal", F.lower("from_addr").alias("_f"), F.lower("to_addr").alias("_t")],
     ).where(F.col("address") != "")
@@ -78,7 +78,7 @@ def wallet_summary(txs: DataFrame, transfers: DataFrame, approvals: DataFrame) -
 
 
 def _activity(transfers: DataFrame, keys: list[str], with_last_block: bool) -> DataFrame:
-    legs = _directed_legs(transfers, "from_addr", "to_addr", ["amount_raw", "block_number", F.lower("token").alias("token"), "token_id", "standard"])
+    legs = directed_legs(transfers, "from_addr", "to_addr", ["amount_raw", "block_number", F.lower("token").alias("token"), "token_id", "standard"])
     amount = F.when(is_decimal_text(F.col("amount_raw")), F.col("amount_raw")).otherwise(F.lit("0"))
     sums = exact_sums(
         legs, keys,

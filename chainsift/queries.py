@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift.operators import arguments as A
+from chainsift.operators import balances as B
 from chainsift.operators import contracts as C
 from chainsift.operators import decode as D
 from chainsift.operators import filters as FL
+from chainsift.operators import flows as FW
 from chainsift.operators import labels as L
 from chainsift.operators import monitor as M
 from chainsift.operators import neighbours as NB
@@ -27,6 +29,7 @@ from chainsift.plans import ingest as I
 from chainsift.plans import maintenance as MT
 from chainsift.plans import sync as SY
 from chainsift.plans.chain import Chain
+from chainsift.plans.profiles import wallet_profiles as profiles_of
 from chainsift.plans.rejects import keep_rejects, reject_rules
 from chainsift.plans.store import TableStore
 from chainsift.schemas import load
@@ -443,6 +446,22 @@ def labeled_counterparties(spark, data_dir):
     return W.labeled_counterparties(items, c.accounts, c.roles, c.best_labels)
 
 
+def token_balance_history(spark, data_dir):
+    c = _chain(spark, data_dir)
+    return B.token_balance_history(c.current_transfers, c.blocks)
+
+
+def fund_exposure(spark, data_dir):
+    """Where funds from phishing and sanctioned addresses can have gone."""
+    c = _chain(spark, data_dir)
+    sources = c.merged_labels.where(F.col("label").isin("phishing", "sanctioned")).select("label", "address")
+    return FW.fund_exposure(FW.payments(c.current_txs, c.current_transfers), sources)
+
+
+def wallet_profiles(spark, data_dir):
+    return profiles_of(_chain(spark, data_dir), SY.validate_addresses(load(spark, data_dir, "watchlist"))[0].select("address"))
+
+
 def method_gas_stats(spark, data_dir):
     return W.method_gas_stats(_chain(spark, data_dir).current_external)
 
