@@ -27,8 +27,8 @@ def tokens(text: str | None) -> np.ndarray:
     return np.append(np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words)), END)
 
 
-def pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each pair of neighbouring tokens."""
+def joined(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each n-gram and the token that follows it."""
     x = (before * _ODD + after) * _ODD
     return (x ^ (x >> np.uint64(31))) * _ODD
 
@@ -43,52 +43,83 @@ def from_planes(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind)[:, 0]
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Rising keys as the steps between them."""
+    return to_planes(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(from_planes(data, "<u8"), dtype=np.uint64)
+
+
 class Block:
-    """The token stream of one block of documents and the distinct n-grams in it."""
+    """The token stream of one block of documents and the distinct n-grams in it, of up to three tokens.
 
-    def __init__(self, texts: pa.ChunkedArray, held_out: pa.ChunkedArray):
+    A key's top bit tells n-grams from single tokens.  Tokens keep 63 bits of their hash, as their
+    counts have to be exact; n-grams keep ``gram_bits``.
+    """
+
+    def __init__(self, texts: pa.ChunkedArray, held_out: pa.ChunkedArray, gram_bits: int):
         streams = [tokens(t.as_py()) for t in texts]
         self.lengths = np.array([len(s) for s in streams], dtype=np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         words = np.concatenate(streams)
-        before = np.empty_like(words)
-        before[1:] = words[:-1]
-        before[self.starts] = START
+        pairs = joined(self.shifted(words, START), words)
+        triples = joined(self.shifted(pairs, START), words)
+        # What precedes a text's first word is one token, so it ends no triple.
+        triples[self.starts] = pairs[self.starts]
         self.learned = np.repeat(~np.asarray(held_out.to_numpy(zero_copy_only=False), dtype=bool), self.lengths)
-        self.keys, index = np.unique(np.concatenate([words, pair_keys(before, words)]), return_inverse=True)
-        self.word, self.pair = index[: len(words)], index[len(words) :]
+        kept = np.uint64(2**63 - 2 ** (63 - min(63, gram_bits)))
+        grams = [(g >> np.uint64(1)) & kept | np.uint64(2**63) for g in (pairs, triples)]
+        self.keys, index = np.unique(np.concatenate([words >> np.uint64(1), *grams]), return_inverse=True)
+        self.word, self.pair, self.triple = np.split(index.astype(np.int32), 3)
+
+    def shifted(self, x: np.ndarray, first) -> np.ndarray:
+        """Each token's predecessor in ``x``, and ``first`` where a text begins."""
+        out = np.empty_like(x)
+        out[1:] = x[:-1]
+        out[self.starts] = first
+        return out
 
     def counts(self) -> np.ndarray:
         """How often the block's learned documents have each key."""
-        return (np.bincount(self.word[self.learned], minlength=len(self.keys)) + np.bincount(self.pair[self.learned], minlength=len(self.keys))).astype("<u4")
+        inner = self.learned.copy()
+        inner[self.starts] = False
+        seen = ((self.word, self.learned), (self.pair, self.learned), (self.triple, inner))
+        return sum(np.bincount(index[chosen], minlength=len(self.keys)) for index, chosen in seen).astype("<u4")
 
 
 class BackoffAutomaton:
-    """A smoothed bigram model as states with failure arcs.
-
-    Each word is a state.  Its arcs lead along the pairs seen in learning; any other word takes
-    the failure arc to the root, which has an arc for every word.  With c for counts and K for
-    ``weight``, an arc weighs log10((c(h, w) + K p(w)) / (c(h) + K)), a failure arc
-    log10(K / (c(h) + K)) and the root's arcs log10 p(w), so each state's probabilities add
-    up to one.
+    """A smoothed trigram model as states with failure arcs.
+
+    A state is the longest part of what was just read, of up to two tokens, that learning has seen;
+    the root is the empty part.  A state has an arc for every token seen to follow it.  Any other
+    token takes the state's failure arc to the state that is one token shorter, and so on to the
+    root, which has an arc for every token.  With c for counts, K for the state's ``weights`` entry
+    and p for the probability in the shorter state, an arc weighs log10((c(h, w) + K p) / (c(h) + K))
+    and a failure arc log10(K / (c(h) + K)), so each state's probabilities add up to one.
     """
 
-    def __init__(self, learned_tokens: int, vocabulary: int, weight: float):
+    def __init__(self, learned_tokens: int, vocabulary: int, weights: tuple[float, float]):
         self.scale = learned_tokens + 0.5 * (vocabulary + 1)
-        self.weight = weight
+        self.weights = weights
 
     def root_arcs(self, word_counts: np.ndarray) -> np.ndarray:
         return np.log10((word_counts + 0.5) / self.scale)
 
-    def walk(self, word_counts: np.ndarray, pair_counts: np.ndarray, state_counts: np.ndarray) -> np.ndarray:
+    def walk(self, root: np.ndarray, followed: list[np.ndarray], states: list[np.ndarray]) -> np.ndarray:
         """Log-probabilities of a token stream, read left to right.
 
-        ``state_counts`` are the counts of the state in which each token finds the automaton.
+        ``root`` has the weights of the root's arcs.  For states of one token and of two, ``states``
+        has the counts of those that each token finds (0: never seen, so the automaton stands in a
+        shorter one), and ``followed`` those of the token after them.
         """
-        root = self.root_arcs(word_counts)
-        failed = np.log10(self.weight / (state_counts + self.weight)) + root
-        followed = np.log10((pair_counts + self.weight * 10**root) / (state_counts + self.weight))
-        return np.where(pair_counts > 0, followed, failed)
+        out = root
+        for weight, seen, state in zip(self.weights, followed, states):
+            fail = np.log10(weight / (state + weight)) + out
+            arc = np.log10((seen + weight * 10**out) / (state + weight))
+            out = np.where(state == 0, out, np.where(seen > 0, arc, fail))
+        return out
 
 
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,8 +133,8 @@ def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def score_documents(
     documents: DataFrame,
     held_out: Column,
-    weight: float = 50.0,
-    block_bytes: int = 16 << 20,
+    weights: tuple[float, float] = (200.0, 5.0),
+    block_bytes: int = 8 << 20,
     bucket_keys: int = 1 << 21,
 ) -> DataFrame:
     """Every document's log10 probability under unigram and backoff models of those not ``held_out``.
@@ -111,8 +142,10 @@ def score_documents(
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.  Null text
     counts as empty and has the end token alone; repeated rows stay repeated.
 
+    ``weights`` say how much the states of one token and of two lean on shorter ones.
+
     Documents are dealt by hash into blocks of about ``block_bytes`` of text.  A block sends each
-    distinct word and word pair once, packed by hash range; a range adds up the counts of all
+    distinct word, pair and triple once, packed by hash range; a range adds up the counts of all
     blocks and answers each block with the totals of what it asked for, and the block then walks
     its texts through that part of the automaton.  A frequent word costs one entry per block, so
     no task gathers its occurrences, and no part of the model goes through the driver.
@@ -124,27 +157,29 @@ def score_documents(
     known = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = size // block_bytes + 1
-    # A word and a pair per six bytes at most, of which a block repeats about half.
-    buckets = 1 << max(0, (size // 6 // bucket_keys)).bit_length()
+    # A pair and a triple per six bytes, and far fewer words, which have half of the ranges.
+    buckets = 2 << max(0, (size // 3 // bucket_keys)).bit_length()
+    # Of n-grams that were never seen, fewer than one in 65,536 is taken for another.
+    gram_bits = 16 + size.bit_length()
     shift = np.uint64(64 - buckets.bit_length() + 1)
     learned_tokens, vocabulary = known["tokens"], known["distinct"]
 
     def ask(table: pa.Table) -> pa.Table:
-        block = Block(table["text"], table["held_out"])
+        block = Block(table["text"], table["held_out"], gram_bits)
         counts = block.counts()
-        cuts = np.searchsorted(block.keys >> shift, np.arange(buckets + 1, dtype=np.uint64)) if buckets > 1 else [0, len(counts)]
+        cuts = np.searchsorted(block.keys >> shift, np.arange(buckets + 1, dtype=np.uint64))
         parts = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
         return pa.table(
             {
                 "bucket": pa.array([i for i, _, _ in parts], pa.int64()),
                 "block": pa.array([table["block"][0].as_py()] * len(parts), pa.int64()),
-                "keys": pa.array([to_planes(block.keys[a:b]) for _, a, b in parts], pa.binary()),
+                "keys": pa.array([pack_keys(block.keys[a:b]) for _, a, b in parts], pa.binary()),
                 "counts": pa.array([to_planes(counts[a:b]) for _, a, b in parts], pa.binary()),
             }
         )
 
     def add_up(table: pa.Table) -> pa.Table:
-        keys = [from_planes(k.as_py(), "<u8") for k in table["keys"]]
+        keys = [unpack_keys(k.as_py()) for k in table["keys"]]
         counts = np.concatenate([from_planes(c.as_py(), "<u4") for c in table["counts"]])
         _, index = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(index, weights=counts).astype("<i8")[index]
@@ -153,15 +188,15 @@ def score_documents(
         return pa.table({"block": table["block"], "bucket": table["bucket"], "totals": pa.array(answers, pa.binary())})
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(table["text"], table["held_out"])
+        block = Block(table["text"], table["held_out"], gram_bits)
         answers = answers.sort_by("bucket")
         totals = np.concatenate([from_planes(t.as_py(), "<i8") for t in answers["totals"]])
-        word_counts, pair_counts = totals[block.word], totals[block.pair]
-        state_counts = np.empty_like(word_counts)
-        state_counts[1:] = word_counts[:-1]
+        words, pairs, triples = totals[block.word], totals[block.pair], totals[block.triple]
+        triples[block.starts] = 0
         # As many texts begin as end.
-        state_counts[block.starts] = word_counts[block.starts + block.lengths - 1]
-        automaton = BackoffAutomaton(learned_tokens, vocabulary, weight)
+        begun = words[block.starts + block.lengths - 1]
+        automaton = BackoffAutomaton(learned_tokens, vocabulary, weights)
+        root = automaton.root_arcs(words)
 
         def by_text(x: np.ndarray) -> np.ndarray:
             return np.add.reduceat(x, block.starts)
@@ -171,10 +206,10 @@ def score_documents(
                 "doc_id": table["doc_id"],
                 "held_out": table["held_out"],
                 "n_tokens": block.lengths,
-                "n_known": by_text((word_counts > 0).astype(np.int64)),
+                "n_known": by_text((words > 0).astype(np.int64)),
                 "train_tokens": np.full(len(block.lengths), learned_tokens, dtype=np.int64),
-                "base_score": by_text(automaton.root_arcs(word_counts)),
-                "score": by_text(automaton.walk(word_counts, pair_counts, state_counts)),
+                "base_score": by_text(root),
+                "score": by_text(automaton.walk(root, [pairs, triples], [block.shifted(words, begun), block.shifted(pairs, 0)])),
             }
         )
 

@@ -243,15 +243,26 @@ def test_fingerprints_hold_any_hashes():
 def test_model_scores_equal_a_plain_count(documents, rows, empty):
     held = F.coalesce(F.col("doc_id") % 5 == 1, F.lit(False))
     streams = [([w.lower() for w in WORD.findall(r[1] or "")] + ["</s>"], r[0] is not None and r[0] % 5 == 1, r[0]) for r in rows]
-    words = Counter(w for s, out, _ in streams if not out for w in s)
-    pairs = Counter(p for s, out, _ in streams if not out for p in zip(["<s>", *s], s))
-    total, begun = sum(words.values()), words["</s>"]
+    seen = Counter()
+    for s, out, _ in streams:
+        for n in range(1, 4) if not out else ():
+            seen.update(g for g in zip(*(["<s>", *s][i:] for i in range(n))) if g != ("<s>",))
+    seen["<s>",] = sum(not out for _, out, _ in streams)
+    words = {g: n for g, n in seen.items() if len(g) == 1 and g != ("<s>",)}
+
+    def probability(context, word):
+        """Walks failure arcs from the longest context that was seen."""
+        if not context:
+            return (words.get((word,), 0) + 0.5) / (sum(words.values()) + 0.5 * (len(words) + 1))
+        shorter, weight = probability(context[1:], word), {1: 200, 2: 5}[len(context)]
+        return (seen[*context, word] + weight * shorter) / (seen[context] + weight) if seen[context] else shorter
+
     expected = []
     for stream, _, doc_id in streams:
-        base = [(words[w] + 0.5) / (total + 0.5 * (len(words) + 1)) for w in stream]
-        states = [begun, *(words[w] for w in stream[:-1])]
-        score = sum(math.log10((pairs[p] + 50 * b) / (c + 50)) for p, b, c in zip(zip(["<s>", *stream], stream), base, states))
-        expected.append((str(doc_id), len(stream), round(sum(map(math.log10, base)), 4), round(score, 4)))
+        base = sum(math.log10(probability((), w)) for w in stream)
+        text = ["<s>", *stream]
+        score = sum(math.log10(probability(tuple(text[max(0, i - 2) : i]), w)) for i, w in enumerate(text) if i)
+        expected.append((str(doc_id), len(stream), round(base, 4), round(score, 4)))
     found = score_documents(documents, held, block_bytes=5000, bucket_keys=500).collect()
     assert sorted((str(r["doc_id"]), r["n_tokens"], round(r["base_score"], 4), round(r["score"], 4)) for r in found) == sorted(expected)
     assert score_documents(empty, held).count() == 0
