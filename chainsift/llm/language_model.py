@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +35,12 @@ def joined(before: np.ndarray, after: np.ndarray) -> np.ndarray:
 
 
 def to_planes(x: np.ndarray) -> bytes:
-    """An integer array byte by byte: all lowest bytes, then all next ones.  Zeros and sorted high bytes then compress well."""
-    return x.view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
+    """An integer array byte by byte: all lowest bytes, then all next ones.  Compressed, small numbers take few bits so."""
+    return zstandard.compress(x.view(np.uint8).reshape(len(x), x.itemsize).T.tobytes(), 1)
 
 
 def from_planes(data: bytes, kind: str) -> np.ndarray:
-    planes = np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    planes = np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(kind)[:, 0]
 
 
