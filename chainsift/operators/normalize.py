@@ -106,9 +106,15 @@ def normalize_transactions(joined_txs: DataFrame, registry: DataFrame) -> DataFr
     )
 
 
-def internal_transactions(traces: DataFrame) -> DataFrame:
-    """Every non-root call frame as a transaction row: status 1, gas 0, no method."""
+def internal_transactions(traces: DataFrame, target: list[str] | None = None) -> DataFrame:
+    """Every non-root call frame as a transaction row: status 1, gas 0, no method.
+
+    With ``target``, only frames from or to one of these addresses, in any case.
+    """
     extra = [c for c in ("landed_at",) if c in traces.columns]
+    if target is not None:
+        asked = [a.lower() for a in target]
+        traces = traces.where(F.lower("from_addr").isin(asked) | F.lower("to_addr").isin(asked))
     return traces.where(F.lower("trace_id") != "root").select(
         F.lower("tx_hash").alias("tx_hash"), "block_number", "ts_millis",
         F.lower("from_addr").alias("from_addr"), F.lower("to_addr").alias("to_addr"),

@@ -72,6 +72,55 @@ def reorg_changes(logs: DataFrame) -> DataFrame:
     )
 
 
+def reorg_retractions(block_hashes: DataFrame, logs: DataFrame, traces: DataFrame) -> DataFrame:
+    """Keys of rows that a reorganisation has undone: ``table_name, tx_hash, position, reason``.
+
+    ``block_hashes`` (``block_number, landed_at, tx_hash``) has a row per transaction of each landing
+    of a block.  The latest landings of each block stand.  A transaction that none of them holds, in
+    any block, is orphaned with its logs and traces.  A log is also undone if its latest landed row
+    says that it was removed.
+    """
+    latest = block_hashes.groupBy("block_number").agg(F.max("landed_at").alias("latest"))
+    stands = F.bool_or(F.col("landed_at") == F.col("latest"))
+    orphaned = block_hashes.where("tx_hash is not null").join(latest, "block_number").groupBy("tx_hash").agg(stands.alias("stands")).where("not stands").select("tx_hash")
+    removed = F.max_by("removed", F.struct("landed_at", "removed"))
+    keyed = logs.groupBy(F.lower("tx_hash").alias("tx_hash"), "log_index").agg(removed.alias("removed"))
+    lost = orphaned.withColumn("lost", F.lit(True))
+    undone_logs = keyed.join(lost, "tx_hash", "left").where("lost or removed").select(
+        F.lit("logs").alias("table_name"), "tx_hash", F.col("log_index").cast("string").alias("position"),
+        F.when(F.col("lost"), "orphaned").otherwise("removed").alias("reason"),
+    )
+    frames = traces.select(F.lower("tx_hash").alias("tx_hash"), F.col("trace_id").alias("position")).distinct().join(orphaned, "tx_hash", "left_semi")
+    whole = orphaned.withColumn("position", F.lit(""))
+    return (
+        whole.withColumn("table_name", F.lit("transactions"))
+        .unionByName(frames.withColumn("table_name", F.lit("traces")))
+        .withColumn("reason", F.lit("orphaned"))
+        .unionByName(undone_logs)
+        .select("table_name", "tx_hash", "position", "reason")
+    )
+
+
+def without_undone(rows: DataFrame, table: str, undone: DataFrame) -> DataFrame:
+    """The rows of a stored table that no reorganisation has undone.  Nothing is deleted.
+
+    Decoded rows go with their log, internal transactions with their call frame, and contracts with
+    the transaction that created them.
+    """
+    tx_hash = F.lower("created_at_tx" if table == "contracts" else "tx_hash")
+    if table == "transactions":
+        internal = F.col("is_internal") == 1
+        kind, position = F.when(internal, "traces").otherwise("transactions"), F.when(internal, F.col("trace_id")).otherwise("")
+    else:
+        kind, position = {
+            "traces": (F.lit("traces"), F.col("trace_id")),
+            "contracts": (F.lit("transactions"), F.lit("")),
+        }.get(table) or (F.lit("logs"), F.col("log_index").cast("string"))
+    key = F.struct(kind.alias("table_name"), tx_hash.alias("tx_hash"), position.alias("position"))
+    gone = undone.select(F.struct("table_name", "tx_hash", "position").alias("_gone")).distinct()
+    return rows.join(gone, key == F.col("_gone"), "left_anti")
+
+
 # DuckDB statements of what the version queries return, shown for logs of the landed rpc_logs table.
 def _version_sql() -> dict[str, str]:
     from chainsift.checksql import CURRENT_LOGS, READ_LOGS

@@ -29,6 +29,26 @@ def reject_rules() -> dict[str, list[tuple[str, Column]]]:
     }
 
 
+REJECTS = (
+    "table_name string, reason string, tx_hash string, block_number long, provider string, landed_at timestamp, "
+    "error_code long, error_message string"
+)
+
+
+def failed_responses(tables: dict[str, DataFrame]) -> DataFrame:
+    """The landed error envelopes of log and block requests, with their code and message, in the form of ``REJECTS``."""
+    nothing = F.lit(None)
+    parts = [
+        tables[name].where("error is not null").select(
+            F.lit(name).alias("table_name"), F.lit("error").alias("reason"), nothing.cast("string").alias("tx_hash"),
+            nothing.cast("long").alias("block_number"), "provider", "landed_at", F.col("error.code").alias("error_code"),
+            F.col("error.message").alias("error_message"),
+        )
+        for name in ("rpc_logs", "rpc_blocks")
+    ]
+    return parts[0].unionByName(parts[1])
+
+
 def keep_rejects(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write the rejected rows of each table under ``root``, with all their columns and a ``reason``.
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from chainsift.operators.versions import latest_stored
 from chainsift.schemas import BLOCK_BUCKET_WIDTH, BUCKETED, STORED
 
+LOCATIONS = "locations"
+
 
 class TableStore:
     """Versioned tables as Parquet folders: ``<root>/<table>``.
@@ -25,20 +27,32 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """Where the table is now: its own folder, or the last one that readers were switched to."""
+        if not self._is_folder(f"{self.root}/{LOCATIONS}"):
+            return f"{self.root}/{table}"
+        moves = self.spark.read.parquet(f"{self.root}/{LOCATIONS}").where(F.col("table_name") == table)
+        return moves.agg(F.max_by("path", "move")).first()[0] or f"{self.root}/{table}"
+
+    def switch(self, table: str, path: str) -> None:
+        """From now on, reads and appends of ``table`` go to ``path``, which holds a finished copy.  The old folder stays."""
+        folder = f"{self.root}/{LOCATIONS}"
+        moves = self.spark.read.parquet(folder).count() if self._is_folder(folder) else 0
+        self.spark.createDataFrame([(table, path, moves)], "table_name string, path string, move long").coalesce(1).write.mode("append").parquet(folder)
+
+    def _is_folder(self, path: str) -> bool:
+        p = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(p)
 
     def exists(self, table: str) -> bool:
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(p)
+        return self._is_folder(self.path(table))
 
     def append(self, table: str, df: DataFrame) -> None:
         w = df
-        if table in BUCKETED or table.removeprefix("dev_") in BUCKETED:
+        block = BUCKETED.get(table.removeprefix("dev_"))
+        if block:
             if "block_bucket" not in df.columns:
-                w = w.withColumn("block_bucket", F.floor(F.col("block_number") / BLOCK_BUCKET_WIDTH).cast("bigint"))
-            w = w.repartitionByRange("block_bucket", "block_number").sortWithinPartitions("block_bucket", "block_number")
+                w = w.withColumn("block_bucket", F.floor(F.col(block) / BLOCK_BUCKET_WIDTH).cast("bigint"))
+            w = w.repartitionByRange("block_bucket", block).sortWithinPartitions("block_bucket", block)
             w.write.mode("append").partitionBy("block_bucket").parquet(self.path(table))
         else:
             w.write.mode("append").parquet(self.path(table))

@@ -25,7 +25,9 @@ from chainsift.operators import normalize as N
 from chainsift.operators.filters import check_constraints
 from chainsift.operators.joins import checked_broadcast
 from chainsift.operators.versions import latest_rows
+from chainsift.operators.wallet import refresh_address_counters, touched_buckets
 from chainsift.plans.chain import Chain
+from chainsift.plans.rejects import failed_responses
 from chainsift.plans.store import TableStore
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -171,22 +173,42 @@ def output_tables(chain: Chain, logs: DataFrame, joined_txs: DataFrame, traces:
 
 def write_canonical(store: TableStore, tables: dict[str, tuple[DataFrame, str | None]], run_time, run_id: str, fail_on_violation: bool = False) -> None:
     """Append each table as stored rows: UTC times, version time and run id, after the
-    constraint check; failing rows go to ``quarantine`` (or fail the run)."""
+    constraint check; failing rows go to ``quarantine``.  With ``fail_on_violation``, a
+    failing row of any table stops the run before anything is written."""
     rt = F.lit(run_time).cast("timestamp")
+    checked = {}
     for name, (df, extra) in tables.items():
         if name == "contracts":
             rows = df.select("*", F.lit(None).cast("timestamp").alias("probed_at"), rt.alias("updated_at"))
         else:
             rows = N.canonical_rows(df, run_time, name)
         valid, quarantine = check_constraints(rows, name)
-        if fail_on_violation and quarantine.limit(1).count() > 0:
-            raise ValueError(f"constraint violations in {name}")
-        if extra:
-            valid = valid.drop(extra)
+        checked[name] = valid.drop(extra) if extra else valid, quarantine
+    if fail_on_violation:
+        bad = [name for name, (_, quarantine) in checked.items() if not quarantine.isEmpty()]
+        if bad:
+            raise ValueError(f"constraint violations in {', '.join(bad)}")
+    for name, (valid, quarantine) in checked.items():
         store.append(name, valid.withColumn("run_id", F.lit(run_id)))
         store.append("quarantine", quarantine.withColumn("run_id", F.lit(run_id)))
 
 
+def write_rejects(chain: Chain, store: TableStore, missing: DataFrame, run_id: str) -> None:
+    """Append transactions without a valid receipt, and the failed responses that no earlier run has written."""
+    lost = missing.select("tx_hash", "block_number", F.lit("rpc_blocks").alias("table_name"), F.lit("missing receipt").alias("reason"))
+    failed = failed_responses({name: chain.raw(name) for name in ("rpc_logs", "rpc_blocks")})
+    if store.exists("rejects"):
+        same = ["table_name", "provider", "landed_at", "error_code", "error_message"]
+        known = store.read("rejects").where("reason = 'error'").select(*[F.col(c).alias(f"_{c}") for c in same]).distinct()
+        failed = failed.join(known, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same], "left_anti")
+    store.append("rejects", failed.unionByName(lost, allowMissingColumns=True).withColumn("run_id", F.lit(run_id)))
+
+
+def reject_counts(store: TableStore, run_id: str) -> DataFrame:
+    """How many rows a run rejected, by table and reason; among them the transactions dropped for want of a receipt."""
+    return store.read("rejects").where(F.col("run_id") == run_id).groupBy("table_name", "reason").agg(F.count("*").alias("row_count"))
+
+
 def fetch_gaps(chain: Chain) -> DataFrame:
     """Transactions whose landed data is incomplete (no valid receipt, no trace) and
     blocks whose time is unreadable, so a sync can report them instead of passing over them."""
@@ -208,9 +230,13 @@ def fetch_gaps(chain: Chain) -> DataFrame:
 def run_sync(
     chain: Chain, store: TableStore, watchlist: DataFrame, mode: str = "backfill", confirmations: int = 12,
     batch: int = 5000, run_time=None, run_id: str | None = None, starts: DataFrame | None = None,
+    fail_on_violation: bool = False, counters: bool = False,
 ) -> DataFrame:
     """One backfill or delta run for a watchlist; returns the cursor rows it appended.
 
+    ``fail_on_violation`` stops the run before it writes any table if a row fails its checks.  With
+    ``counters``, the run also renews the stored address counters of the block buckets it touched.
+
     With ``starts``, every range begins where a backfill from those cursors would, however far
     the stored ones have come, so rows that landed late for an older block are written as well.
 
@@ -231,18 +257,15 @@ def run_sync(
         txs = in_ranges(chain.joined_txs, ranges, [F.lower("from_addr"), F.lower("to_addr")])
         traces = in_ranges(chain.traces, ranges, [F.lower("from_addr"), F.lower("to_addr")])
         logs, txs, traces = (d.persist(StorageLevel.MEMORY_AND_DISK) for d in (logs, txs, traces))
-        write_canonical(store, output_tables(chain, logs, txs, traces), run_time, run_id)
+        write_canonical(store, output_tables(chain, logs, txs, traces), run_time, run_id, fail_on_violation)
         missing = in_ranges(chain.dropped_txs, ranges, [F.lower("from_addr"), F.lower("to_addr")])
-        store.append("rejects", missing.select("tx_hash", "block_number", F.lit("missing receipt").alias("reason"), F.lit(run_id).alias("run_id")))
+        write_rejects(chain, store, missing, run_id)
         # Gaps inside the run's block span, so the cursor does not pass over them silently.
         span = ranges.where("has_range").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
         gaps = fetch_gaps(chain).where(F.col("block_number").between(span["lo"], span["hi"]))
         store.append("gaps", gaps.withColumn("run_id", F.lit(run_id)))
-        # Error envelopes carry no address or block to select by, so each run reports all it saw.
-        store.append("rejects", chain.log_rejects.select(
-            "tx_hash", F.lit(None).cast("bigint").alias("block_number"), F.coalesce("error_message", F.lit("error")).alias("reason"),
-            F.lit(run_id).alias("run_id"),
-        ))
+        if counters:
+            refresh_counters(store, run_time, run_id)
         for d in (logs, txs, traces):
             d.unpersist()
     cursors = advance_checkpoints(ranges, mode, run_time)
@@ -251,6 +274,17 @@ def run_sync(
     return store.read("addresses").where(F.col("updated_at") == F.lit(run_time).cast("timestamp")).select(*CURSOR_COLUMNS)
 
 
+def refresh_counters(store: TableStore, run_time, run_id: str) -> None:
+    """Append new counts for the block buckets that a run wrote to, or whose rows it moved elsewhere."""
+    current = {t: store.current(t) for t in ("transactions", "token_transfers", "approvals")}
+    touched = None
+    for table, keys in (("transactions", ["tx_hash", "is_internal"]), ("token_transfers", ["tx_hash", "log_index"]), ("approvals", ["tx_hash", "log_index"])):
+        rows = store.read(table)
+        own = touched_buckets(rows.where(F.col("run_id") == run_id), rows, keys)
+        touched = own if touched is None else touched.unionByName(own)
+    store.append("address_counters", refresh_address_counters(store.read("address_counters"), *current.values(), touched, run_time))
+
+
 def ingest_range_stats(ranges: DataFrame, block_txs: DataFrame, receipts: DataFrame) -> DataFrame:
     """Per address with a range: span, and transactions examined, matched, returned and skipped.
 

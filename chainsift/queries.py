@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainsift.functions.hexnum import strip_ws
 from chainsift.operators import arguments as A
 from chainsift.operators import balances as B
 from chainsift.operators import contracts as C
@@ -277,6 +278,11 @@ def reorg_changes(spark, data_dir):
     return V.reorg_changes(_chain(spark, data_dir).logs)
 
 
+def reorg_retractions(spark, data_dir):
+    c = _chain(spark, data_dir)
+    return V.reorg_retractions(landed.block_hashes(c.raw("rpc_blocks")), c.logs, c.traces)
+
+
 def fetch_gaps(spark, data_dir):
     return SY.fetch_gaps(_chain(spark, data_dir))
 
@@ -345,15 +351,20 @@ def preview_ingest(spark, data_dir):
     return I.preview_ingest(_chain(spark, data_dir), store, CONFIRMATIONS)
 
 
+def preview_sync(spark, data_dir):
+    store = _seeded_store(spark, data_dir, "preview-sync")
+    return I.preview_sync(_chain(spark, data_dir), store, load(spark, data_dir, "watchlist"), "backfill", CONFIRMATIONS, 5000,
+                          run_time_of(spark, data_dir))
+
+
 def maintenance_run(spark, data_dir):
     store = TableStore(spark, fresh_dir(spark, "maint"))
     c = _chain(spark, data_dir)
     I.whole_chain_ingest(c, store, CONFIRMATIONS, run_time_of(spark, data_dir))
     tables = {t: store.read(t) for t in ("logs", "traces", "transactions", "token_transfers", "approvals", "contracts")}
     tables["addresses"] = load(spark, data_dir, "sync_cursors").withColumn("address", F.lower("address"))
-    merged, _ = c._labels_split
     tables["labels"] = load(spark, data_dir, "address_labels").select(
-        F.lower("address").alias("address"), F.lower(F.trim("label")).alias("label"), "source", "confidence", "updated_at"
+        F.lower("address").alias("address"), F.lower(strip_ws(F.col("label"))).alias("label"), "source", "confidence", "updated_at"
     )
     tables["embeddings"] = load(spark, data_dir, "entity_vectors").withColumn("entity_id", F.lower("entity_id"))
     return MT.maintenance_run(spark, tables, f"{store.root}/compacted")
@@ -384,7 +395,9 @@ def detect_proxies(spark, data_dir):
 def merge_labels(spark, data_dir):
     """Merged labels, appended to a versioned labels table and read back through its current rows."""
     store = TableStore(spark, fresh_dir(spark, "labels"))
-    store.append("labels", L.label_rows(_chain(spark, data_dir).merged_labels))
+    c = _chain(spark, data_dir)
+    store.append("labels", L.label_rows(c.merged_labels))
+    store.append("label_rejects", c.label_rejects)
     return store.current("labels").select("address", "label", "confidence", "sources", "updated_at")
 
 

@@ -46,6 +46,7 @@ STORED = {
     "first_seen_block bigint, probed_at timestamp, updated_at timestamp",
     "labels": "address string, label string, source string, confidence decimal(5,4), updated_at timestamp",
     "embeddings": "entity_kind string, entity_id string, model string, dim int, embedding array<float>, updated_at timestamp",
+    "address_counters": "address string, bucket bigint, tx_count bigint, transfer_count bigint, approval_count bigint, updated_at timestamp",
 }
 
 # Logical key (as SQL expressions) and version column of each stored table.
@@ -61,8 +62,8 @@ KEYS = {
     "embeddings": (["entity_kind", "entity_id"], "updated_at"),
 }
 
-# Event tables are partitioned by block range on write.
-BUCKETED = {"logs", "traces", "transactions", "token_transfers", "approvals"}
+# These tables are partitioned by block range on write, by the column that holds the block.
+BUCKETED = {t: "block_number" for t in ("logs", "traces", "transactions", "token_transfers", "approvals")} | {"contracts": "first_seen_block"}
 BLOCK_BUCKET_WIDTH = 10_000
 
 

@@ -150,6 +150,14 @@ def read_block_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
+def block_hashes(raw: DataFrame) -> DataFrame:
+    """``block_number, landed_at, tx_hash`` for each transaction in each landing of a readable block; a block without any has one row with null."""
+    landings = raw.where(F.col("error").isNull() & F.col("transactions").isNotNull()).withColumn("block_number", quantity(F.col("number")))
+    return landings.where("block_number is not null").select(
+        "block_number", "landed_at", F.explode_outer("transactions.hash").alias("h")
+    ).select("block_number", "landed_at", F.lower("h").alias("tx_hash"))
+
+
 def receipt_is_valid() -> Column:
     """Whether a landed receipt has readable gas, and a status that is readable or absent."""
     return quantity(F.col("gasUsed")).isNotNull() & (F.col("status").isNull() | quantity(F.col("status")).isNotNull())
