@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chainsift.operators.versions import latest_stored
 from chainsift.schemas import BLOCK_BUCKET_WIDTH, BUCKETED, STORED
@@ -25,6 +26,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, StructType] = {}
 
     def path(self, table: str) -> str:
         """Where the table is now: its own folder, or the last one that readers were switched to."""
@@ -40,8 +42,10 @@ class TableStore:
         self.spark.createDataFrame([(table, path, moves)], "table_name string, path string, move long").coalesce(1).write.mode("append").parquet(folder)
 
     def _is_folder(self, path: str) -> bool:
+        """Whether ``path`` holds data; a partitioned write of no rows leaves a folder without any."""
         p = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(p)
+        files = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return files.exists(p) and any(f.getPath().getName()[0] not in "_." for f in files.listStatus(p))
 
     def exists(self, table: str) -> bool:
         return self._is_folder(self.path(table))
@@ -52,6 +56,7 @@ class TableStore:
         if block:
             if "block_bucket" not in df.columns:
                 w = w.withColumn("block_bucket", F.floor(F.col(block) / BLOCK_BUCKET_WIDTH).cast("bigint"))
+            self._written[table] = w.schema
             w = w.repartitionByRange("block_bucket", block).sortWithinPartitions("block_bucket", block)
             w.write.mode("append").partitionBy("block_bucket").parquet(self.path(table))
         else:
@@ -59,10 +64,11 @@ class TableStore:
 
     def read(self, table: str) -> DataFrame:
         if not self.exists(table):
-            ddl = STORED.get(table)
-            if ddl is None:
+            form = self._written.get(table) or STORED.get(table)
+            if form is None:
                 raise FileNotFoundError(self.path(table))
-            return self.spark.createDataFrame([], ddl)
+            empty = self.spark.createDataFrame([], form)
+            return empty if "run_id" in empty.columns or table not in BUCKETED else empty.withColumn("run_id", F.lit(""))
         return self.spark.read.parquet(self.path(table))
 
     def current(self, table: str) -> DataFrame:
