@@ -489,19 +489,15 @@ def current_embeddings(spark, data_dir):
     return S.current_embeddings(load(spark, data_dir, "entity_vectors"))[0]
 
 
-def _sample_queries(emb: DataFrame, n: int = 5) -> list[tuple[str, str]]:
-    rows = S.with_norms(emb).select("entity_kind", "entity_id").orderBy("entity_kind", "entity_id").limit(n).collect()
-    return [(r["entity_kind"], r["entity_id"]) for r in rows]
-
-
 def rejected_inputs(spark, data_dir):
     """Landed rows that no job can use, kept with their reason and counted by it."""
     return keep_rejects(spark, {name: load(spark, data_dir, name) for name in reject_rules()}, fresh_dir(spark, "rejected"))
 
 
 def similar_entities(spark, data_dir):
+    """The neighbours of one entity in twenty, chosen by a hash of its id."""
     emb = S.current_embeddings(load(spark, data_dir, "entity_vectors"))[0]
-    return S.similar_entities(emb, _sample_queries(emb), 10)
+    return S.similar_entities(emb, emb.where(F.crc32(F.col("entity_id").cast("binary")) % 20 == 0), 10)
 
 
 def similar_entities_approx(spark, data_dir):

@@ -135,7 +135,7 @@ def test_approximate_neighbours_recall(spark, options, spread):
 
 def test_exact_neighbours_match_brute_force(spark, small_dir):
     emb = S.current_embeddings(load(spark, small_dir, "entity_vectors"))[0]
-    got = Q.similar_entities(spark, small_dir).collect()
+    got = S.similar_entities(emb, emb, 10, block_rows=7).collect()
     vecs = {(r["entity_kind"], r["entity_id"]): (r["model"], r["dim"], np.array(r["embedding"], dtype=np.float64)) for r in emb.collect()}
     for q in {(r["query_kind"], r["query_id"]) for r in got}:
         model, dim, qv = vecs[q]
@@ -146,6 +146,8 @@ def test_exact_neighbours_match_brute_force(spark, small_dir):
         mine = sorted((r for r in got if (r["query_kind"], r["query_id"]) == q), key=lambda r: r["rank"])
         assert [(r["entity_id"], r["entity_kind"]) for r in mine] == [(c[1], c[2]) for c in cands]
         assert all(abs(r["score"] + c[0]) < 1e-9 for r, c in zip(mine, cands))
+    few = {(r["query_kind"], r["query_id"]) for r in Q.similar_entities(spark, small_dir).collect()}
+    assert few <= {(r["query_kind"], r["query_id"]) for r in got}
 
 
 def test_random_text_embeddings_are_unit_or_zero(spark):
