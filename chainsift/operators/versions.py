@@ -123,7 +123,10 @@ def without_undone(rows: DataFrame, table: str, undone: DataFrame) -> DataFrame:
 
 # DuckDB statements of what the version queries return, shown for logs of the landed rpc_logs table.
 def _version_sql() -> dict[str, str]:
-    from chainsift.checksql import CURRENT_LOGS, READ_LOGS
+    from chainsift.checksql import CURRENT_LOGS, READ_LOGS, quantity
+    from chainsift.sources.landed import SCAN_SQL
+
+    read_traces = SCAN_SQL["read_traces"]
 
     latest = f"select tx_hash, log_index, address, topics, data_hex, block_number, landed_at from ({CURRENT_LOGS})"
     reorg = f"""
@@ -138,7 +141,25 @@ from l group by h, log_index having count(distinct (block_number, data_hex, topi
 select lower(tx_hash) as tx_hash, log_index, count(*) as rows from ({READ_LOGS})
 group by lower(tx_hash), log_index having count(*) > 1 order by rows desc, tx_hash, log_index limit 50
 """
-    return {"latest_rows": latest, "reorg_changes": reorg, "duplicate_key_audit": audit}
+    retractions = f"""
+with landings as (
+  select {quantity('number')} as bn, landed_at, transactions from rpc_blocks
+  where error is null and transactions is not null and {quantity('number')} is not null
+), standing as (
+  select *, landed_at = max(landed_at) over (partition by bn) as stands from landings
+), held as (select lower(t.hash) as h, stands from (select stands, unnest(transactions) as t from standing) where t.hash is not null),
+lost as (select h from held group by h having not bool_or(stands)),
+l as (select lower(tx_hash) as h, log_index, landed_at, removed from ({READ_LOGS})),
+newest as (select h, log_index, bool_or(removed) as removed
+           from (select *, landed_at = max(landed_at) over (partition by h, log_index) as latest from l) where latest group by h, log_index)
+select 'transactions' as table_name, h as tx_hash, '' as position, 'orphaned' as reason from lost
+union all
+select distinct 'traces', lower(tx_hash), trace_id, 'orphaned' from ({read_traces}) where lower(tx_hash) in (select h from lost)
+union all
+select 'logs', h, log_index::VARCHAR, case when h in (select h from lost) then 'orphaned' else 'removed' end
+from newest where removed or h in (select h from lost)
+"""
+    return {"latest_rows": latest, "reorg_changes": reorg, "duplicate_key_audit": audit, "reorg_retractions": retractions}
 
 
 VERSION_SQL = _version_sql()
