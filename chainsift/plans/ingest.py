@@ -12,6 +12,7 @@ from chainsift.functions.addresses import topic_party
 from chainsift.operators.decode import decode_approvals, decode_token_transfers
 from chainsift.operators.filters import confirmed_rows
 from chainsift.operators.joins import checked_broadcast
+from chainsift.operators.normalize import join_receipts
 from chainsift.plans.chain import Chain
 from chainsift.plans.store import TableStore
 from chainsift.plans.sync import (
@@ -96,8 +97,10 @@ def preview_sync(
     ranges = written(sync_ranges(valid, latest_checkpoints(valid, store.read("addresses")), chain.safe_head(confirmations), mode, confirmations), "preview-ranges")
     both = [F.lower("from_addr"), F.lower("to_addr")]
     parties = {"logs": [F.lower("address"), *[topic_party(F.col("topics"), i) for i in (1, 2, 3)]], "txs": both, "traces": both}
-    inputs = {"logs": chain.logs, "txs": chain.joined_txs, "traces": chain.traces}
-    chosen = {name: written(in_ranges(rows, ranges, parties[name]), f"preview-{name}") for name, rows in inputs.items()}
+    inputs = {"logs": chain.logs, "txs": chain.block_txs, "traces": chain.traces}
+    chosen = {name: in_ranges(rows, ranges, parties[name]) for name, rows in inputs.items()}
+    chosen["txs"] = join_receipts(chosen["txs"], chain.receipts)[0]
+    chosen = {name: written(rows, f"preview-{name}") for name, rows in chosen.items()}
     _write_preview(store, output_tables(chain, *chosen.values()), run_id)
 
     wanted = checked_broadcast(ranges.where("has_range").select(F.col("address").alias("watched"), "lo", "hi"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -254,11 +254,12 @@ def run_sync(
     ranges = sync_ranges(valid, cps, safe, mode if starts is None else "backfill", confirmations).persist(StorageLevel.MEMORY_AND_DISK)
     if ranges.where("has_range").limit(1).count() > 0:
         logs = in_ranges(chain.logs, ranges, [F.lower("address"), topic_party(F.col("topics"), 1), topic_party(F.col("topics"), 2), topic_party(F.col("topics"), 3)])
-        txs = in_ranges(chain.joined_txs, ranges, [F.lower("from_addr"), F.lower("to_addr")])
+        # Cut to the ranges first, so that receipts are looked up for these transactions only.
+        own = in_ranges(chain.block_txs, ranges, [F.lower("from_addr"), F.lower("to_addr")])
+        txs, missing = N.join_receipts(own, chain.receipts)
         traces = in_ranges(chain.traces, ranges, [F.lower("from_addr"), F.lower("to_addr")])
         logs, txs, traces = (d.persist(StorageLevel.MEMORY_AND_DISK) for d in (logs, txs, traces))
         write_canonical(store, output_tables(chain, logs, txs, traces), run_time, run_id, fail_on_violation)
-        missing = in_ranges(chain.dropped_txs, ranges, [F.lower("from_addr"), F.lower("to_addr")])
         write_rejects(chain, store, missing, run_id)
         # Gaps inside the run's block span, so the cursor does not pass over them silently.
         span = ranges.where("has_range").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
@@ -318,26 +319,25 @@ RANGE_BUCKET = 1_000
 def count_in_ranges(rows: DataFrame, ranges: DataFrame, width: int = RANGE_BUCKET) -> DataFrame:
     """Rows with ``lo <= block_number <= hi`` per range (``address, lo, hi``), as ``examined``.
 
-    A range join as equi-joins: rows are pre-counted per block and per
-    bucket of ``width`` blocks; whole buckets inside a range add their bucket
-    total, and only the two edge buckets look at single blocks.  Work grows
-    with ranges times buckets, not ranges times rows.
+    A range's count is the running total up to its end less that before its start.  Each distinct
+    end is looked up once: the total of all earlier buckets of ``width`` blocks, and the blocks of
+    its own bucket up to it.  So work doesn't depend on how long the ranges are or how many share an end.
     """
-    per_block = rows.groupBy("block_number").agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "bucket", F.floor(F.col("block_number") / width).cast("bigint")
+    bucket = F.floor(F.col("block_number") / width).cast("bigint").alias("bucket")
+    per_block = rows.groupBy("block_number").agg(F.count(F.lit(1)).alias("n")).select("block_number", "n", bucket)
+    ends = ranges.select(F.explode(F.array(F.col("lo") - 1, F.col("hi"))).alias("block_number")).distinct().select(F.col("block_number").alias("end"), bucket)
+    sums = per_block.select("bucket", "n").unionByName(ends.select("bucket", F.lit(0).cast("long").alias("n"))).groupBy("bucket").agg(F.sum("n").alias("n"))
+    # One row per bucket of the chain.
+    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select("bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    own = F.when(F.col("block_number") <= F.col("end"), F.col("n"))
+    totals = (
+        ends.join(per_block, "bucket", "left").groupBy("bucket", "end").agg(F.coalesce(F.sum(own), F.lit(0)).alias("own"))
+        .join(before, "bucket").select("end", (F.col("before") + F.col("own")).alias("total"))
     )
-    per_bucket = per_block.groupBy("bucket").agg(F.sum("n").alias("n"))
-    rb = ranges.select(
-        "address", "lo", "hi",
-        F.floor(F.col("lo") / width).cast("bigint").alias("b_lo"), F.floor(F.col("hi") / width).cast("bigint").alias("b_hi"),
-    )
-    inner = rb.where(F.col("b_hi") - F.col("b_lo") >= 2).select(
-        "address", F.explode(F.sequence(F.col("b_lo") + 1, F.col("b_hi") - 1)).alias("bucket")
-    )
-    whole = inner.join(per_bucket, "bucket").select("address", "n")
-    edges = rb.select("address", "lo", "hi", F.explode(F.array_distinct(F.array("b_lo", "b_hi"))).alias("bucket"))
-    part = edges.join(per_block, "bucket").where(F.col("block_number").between(F.col("lo"), F.col("hi"))).select("address", "n")
-    return whole.unionByName(part).groupBy("address").agg(F.sum("n").cast("bigint").alias("examined"))
+    upto = totals.select(F.col("end").alias("hi"), F.col("total").alias("upto"))
+    until = totals.select((F.col("end") + 1).alias("lo"), F.col("total").alias("until"))
+    return ranges.join(upto, "hi").join(until, "lo").select("address", (F.col("upto") - F.col("until")).alias("examined"))
 
 
 # DuckDB statement of what validate_addresses returns (shared with other statements).

@@ -1,6 +1,7 @@
 """Single rules on small hand-made rows, with expected values written out."""
 
 import datetime as dt
+import random
 import tempfile
 
 import pytest
@@ -11,7 +12,7 @@ from chainsift.operators.versions import reorg_changes
 from chainsift.plans.chain import Chain
 from chainsift.plans.ingest import preview_ingest
 from chainsift.plans.store import TableStore
-from chainsift.plans.sync import pending_ranges, run_sync
+from chainsift.plans.sync import count_in_ranges, pending_ranges, run_sync
 from chainsift.schemas import LANDED, load
 from chainsift.sources.abi import abi_catalog
 from chainsift.streaming.sync import STREAMED, stream_sync
@@ -81,3 +82,13 @@ def test_rows_that_land_late_reach_the_streamed_tables(spark, small_dir):
             df = store.current(table)
             rows.append(sorted(str(tuple(r)) for r in df.drop("ingested_at", "updated_at", "run_id", "block_bucket").collect()))
         assert rows[0] == rows[1], table
+
+
+def test_rows_are_counted_in_ranges_of_any_length(spark):
+    rng = random.Random(9)
+    blocks = [rng.choice([5, 99, 100, 101, rng.randint(0, 2000)]) for _ in range(400)]
+    ranges = [(f"a{i}", lo, lo + rng.choice([0, 1, 50, 1500, 10**9])) for i, lo in enumerate(rng.choices([0, 1, 100, 101, 700, 1999, 5000], k=40))]
+    found = count_in_ranges(
+        spark.createDataFrame([(b,) for b in blocks], "block_number long"), spark.createDataFrame(ranges, "address string, lo long, hi long"), 100
+    )
+    assert {r["address"]: r["examined"] for r in found.collect()} == {a: sum(lo <= b <= hi for b in blocks) for a, lo, hi in ranges}
