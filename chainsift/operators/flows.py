@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.functions.addresses import ZERO_ADDRESS
+from chainsift.functions.bigsum import exact_sums, is_decimal_text
 from chainsift.operators.joins import checked_broadcast
+from chainsift.operators.wallet import directed_legs
 from chainsift.session import written
 
 
@@ -68,3 +70,54 @@ def fund_exposure(paid: DataFrame, sources: DataFrame) -> DataFrame:
         changed = F.col("before").isNull() | (F.col("first_block") < F.col("before"))
         state = written(merged.select("label", "address", "hops", "first_block", changed.alias("changed")), "exposure")
     return state.where("hops > 0").select("label", "address", "hops", "first_block")
+
+
+def wallet_origins(paid: DataFrame) -> DataFrame:
+    """``address, funder, first_block, origin, hops``: who first paid each address, and who stands at the start of that chain.
+
+    ``paid`` has ``from_addr, to_addr, block_number``.  An address has a funder unless it paid
+    someone itself in the block of its first receipt or before; of several first payers the first
+    in text order counts.  So a funder was paid in an earlier block than those it funded, and chains
+    end.  Each round doubles the steps that every address has gone back, so a chain of a thousand
+    takes ten rounds.
+    """
+    others = paid.where("from_addr <> to_addr")
+    first = others.groupBy(F.col("to_addr").alias("address")).agg(F.min(F.struct("block_number", "from_addr")).alias("first"))
+    spent = others.groupBy(F.col("from_addr").alias("address")).agg(F.min("block_number").alias("spent"))
+    funded = first.join(spent, "address", "left").where("spent is null or spent > first.block_number")
+    links = funded.select("address", F.col("first.from_addr").alias("funder"), F.col("first.block_number").alias("first_block"))
+    state = written(links.select("*", F.col("funder").alias("origin"), F.lit(1).alias("hops"), F.lit(True).alias("moved")), "origins")
+    while not state.where("moved").isEmpty():
+        back = state.select(F.col("address").alias("origin"), F.col("origin").alias("_origin"), F.col("hops").alias("_hops"))
+        state = written(
+            state.join(back, "origin", "left").select(
+                "address", "funder", "first_block", F.coalesce("_origin", "origin").alias("origin"),
+                (F.col("hops") + F.coalesce("_hops", F.lit(0))).alias("hops"), F.col("_origin").isNotNull().alias("moved"),
+            ),
+            "origins",
+        )
+    return state.select("address", "funder", "first_block", "origin", "hops")
+
+
+def transaction_effects(txs: DataFrame, transfers: DataFrame) -> DataFrame:
+    """``tx_hash, address, is_sender, is_exchange, changes``: what each transaction changed for every address it touched.
+
+    ``changes`` lists the exact change of each asset that isn't zero: native coin, tokens, and NFTs by
+    id.  An exchange gives some assets and takes others.  Failed transactions change nothing, nor do
+    amounts that aren't decimal numbers.  Gas isn't counted.
+    """
+    external = txs.where("is_internal = 0").select(F.lower("tx_hash").alias("tx_hash"), F.lower("from_addr").alias("address"), "status")
+    failed = external.where("status = 0").select("tx_hash").distinct()
+    parties = [F.lower("tx_hash").alias("tx_hash"), "from_addr", "to_addr"]
+    native = txs.where("status = 1").select(*parties, F.col("value_raw").alias("amount"), F.lit("native").alias("asset"), F.lit("").alias("token_id"))
+    tokens = transfers.where("standard <> ''").select(*parties, F.col("amount_raw").alias("amount"), F.lower("token").alias("asset"), "token_id")
+    moved = native.unionByName(tokens).where(is_decimal_text(F.col("amount"))).join(failed, "tx_hash", "left_anti")
+    legs = directed_legs(moved, "from_addr", "to_addr", ["tx_hash", "asset", "token_id", "amount"]).where(~F.col("address").isin("", ZERO_ADDRESS))
+    amounts = {way: F.when(F.col("dir") == way, F.col("amount")) for way in ("in", "out")}
+    sums = exact_sums(legs, ["tx_hash", "address", "asset", "token_id"], amounts, differences={"change": ("in", "out")}).where("change <> '0'")
+    lists = sums.groupBy("tx_hash", "address").agg(F.sort_array(F.collect_list(F.struct("asset", "token_id", "change"))).alias("changes"))
+    senders = external.select("tx_hash", "address").distinct().withColumn("sender", F.lit(True))
+    gives, takes = F.exists("changes", lambda c: c["change"].startswith("-")), F.exists("changes", lambda c: ~c["change"].startswith("-"))
+    return lists.join(senders, ["tx_hash", "address"], "left").select(
+        "tx_hash", "address", F.coalesce("sender", F.lit(False)).alias("is_sender"), (gives & takes).alias("is_exchange"), "changes"
+    )

@@ -471,6 +471,15 @@ def fund_exposure(spark, data_dir):
     return FW.fund_exposure(FW.payments(c.current_txs, c.current_transfers), sources)
 
 
+def wallet_origins(spark, data_dir):
+    return FW.wallet_origins(FW.native_payments(_chain(spark, data_dir).current_txs))
+
+
+def transaction_effects(spark, data_dir):
+    c = _chain(spark, data_dir)
+    return FW.transaction_effects(c.current_txs, c.current_transfers)
+
+
 def wallet_profiles(spark, data_dir):
     return profiles_of(_chain(spark, data_dir), SY.validate_addresses(load(spark, data_dir, "watchlist"))[0].select("address"))
 

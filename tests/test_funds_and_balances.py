@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chainsift import queries as Q
 from chainsift.functions.addresses import ZERO_ADDRESS
 from chainsift.operators.balances import block_days, token_balance_history
-from chainsift.operators.flows import fund_exposure, payments
+from chainsift.operators.flows import fund_exposure, payments, transaction_effects, wallet_origins
 from chainsift.operators.wallet import token_activity
 from chainsift.plans.profiles import LISTS
 
@@ -56,6 +56,47 @@ def test_only_successful_amounts_between_parties_are_payments(spark):
     assert sorted(map(tuple, found.collect())) == [("0xa", "0xb", 1), ("0xd", "0xe", 2)]
 
 
+def test_origins_equal_walking_back_from_funder_to_funder(spark):
+    rng = random.Random(14)
+    edges = [(f"a{rng.randint(0, 80)}", f"a{rng.randint(0, 80)}", rng.randint(1, 60)) for _ in range(90)]
+    edges += [(f"c{i}", f"c{i + 1}", 10 + i) for i in range(37)] + [("hot", f"h{i}", 5) for i in range(50)] + [("b", "x", 1), ("a", "x", 1), ("0", "x", 2)]
+    others = [e for e in edges if e[0] != e[1]]
+    links = {}
+    for address in {b for _, b, _ in others}:
+        block, funder = min((n, a) for a, b, n in others if b == address)
+        if not any(a == address and n <= block for a, _, n in others):
+            links[address] = (funder, block)
+    expected = []
+    for address, (funder, block) in links.items():
+        origin, hops = funder, 1
+        while origin in links:
+            origin, hops = links[origin][0], hops + 1
+        expected.append((address, funder, block, origin, hops))
+    found = wallet_origins(spark.createDataFrame(edges * 2, "from_addr string, to_addr string, block_number long"))
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert ("c37", "c36", 46, "c0", 37) in expected and ("x", "a", 1, "a", 1) in expected
+
+
+def test_effects_sum_up_each_asset_of_a_transaction(spark):
+    big = str(2**256)
+    txs = [("0x1", "0xA", "0xb", "5", 1, 0), ("0x1", "0xb", "0xa", "2", 1, 1), ("0x2", "0xa", "0xb", "5", 0, 0), ("0x2", "0xb", "0xc", "5", 1, 1), ("0x3", "0xa", "", "1", 1, 0)]
+    moved = [
+        ("0X1", "0xb", "0xa", "T", big, "", "erc20"), ("0x1", "0xb", "0xa", "t", "1", "", "erc20"), ("0x1", "0xc", "0xc", "t", "9", "", "erc20"),
+        ("0x1", ZERO_ADDRESS, "0xc", "n", "1", "7", "erc721"), ("0x1", "0xa", "0xc", "n", "", "", ""), ("0x2", "0xa", "0xb", "t", "1", "", "erc20"),
+    ]
+    found = transaction_effects(
+        spark.createDataFrame(txs, "tx_hash string, from_addr string, to_addr string, value_raw string, status int, is_internal int"),
+        spark.createDataFrame(moved, "tx_hash string, from_addr string, to_addr string, token string, amount_raw string, token_id string, standard string"),
+    )
+    rows = sorted((r["tx_hash"], r["address"], r["is_sender"], r["is_exchange"], [tuple(c) for c in r["changes"]]) for r in found.collect())
+    assert rows == [
+        ("0x1", "0xa", True, True, [("native", "", "-3"), ("t", "", str(2**256 + 1))]),
+        ("0x1", "0xb", False, True, [("native", "", "3"), ("t", "", f"-{2**256 + 1}")]),
+        ("0x1", "0xc", False, False, [("n", "7", "1")]),
+        ("0x3", "0xa", True, False, [("native", "", "-1")]),
+    ]
+
+
 def test_balances_add_up_by_day_and_end_at_the_net(spark):
     rng = random.Random(13)
     day = 86_400_000
