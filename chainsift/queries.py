@@ -521,7 +521,7 @@ def similar_entities_approx_at_scale(spark, data_dir):
 
 def embed_entities(spark, data_dir):
     c = _chain(spark, data_dir)
-    return S.embed_entities(S.entity_texts(c.merged_labels, c.metadata))
+    return S.embed_entities(S.entity_texts(c.merged_labels, c.metadata), run_time=run_time_of(spark, data_dir))
 
 
 def hybrid_search(spark, data_dir):
