@@ -27,7 +27,7 @@ NAMES = {
     "EPL-1.0": ["Eclipse Public License v1.0", "Eclipse Public License 1.0"],
     "EPL-2.0": ["Eclipse Public License v2.0", "Eclipse Public License 2.0"],
     "ISC": ["ISC License"],
-    "MIT": ["MIT License"],
+    "MIT": ["MIT License", "MIT/X11 License", "Expat License"],
     "MPL-1.1": ["Mozilla Public License, version 1.1", "Mozilla Public License 1.1"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0"],
     "OFL-1.1": ["SIL Open Font License, Version 1.1", "SIL Open Font License 1.1"],
@@ -142,6 +142,8 @@ def _gnu() -> list[Wording]:
             license = f"{family}-{version}" if "." in version else f"{family}-{version}.0"
             for form in (f"GNU {name}, version {version}", f"GNU {name} v{version}", f"GNU {name} v{version}.0", f"GNU {family}v{version}", f"{family}v{version}"):
                 found += _one_line(license, form)
+            for form in (f"GNU {family} v{version}", f"GNU {family} version {version}", f"{family} v{version}", f"{family} version {version}"):
+                found += _one_line(license, form)
             for work in ("program", "library") if family == "LGPL" else ("program",):
                 for opening in GNU_HEADERS:
                     for rest in ("", *(GNU_WARRANTY + ending for ending in GNU_ENDINGS)):
@@ -149,6 +151,14 @@ def _gnu() -> list[Wording]:
     return found
 
 
+def short_names() -> dict[str, str]:
+    """Names such as ``gplv3`` that labels give besides those of SPDX."""
+    return {
+        f"{family.lower()}{mark}{version}": f"{family}-{version}" if "." in version else f"{family}-{version}.0"
+        for family, (_, versions) in GNU.items() for version in versions for mark in ("v", "-v", "-", "")
+    }
+
+
 def _commons(whole: str) -> list[Wording]:
     """Notices of the Creative Commons licenses, and their whole texts, which differ in the title and a few clauses."""
     found = []

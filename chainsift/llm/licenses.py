@@ -11,12 +11,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsift.llm.license_wordings import Wording, known_wordings
+from chainsift.llm.license_wordings import Wording, known_wordings, short_names
 from chainsift.session import ship_package
 
 GRAM_WORDS = 3
 WINDOW_GRAMS = 2
-TAG = b"spdx-license-identifier"
+SPDX_LABEL = b"spdx-license-identifier"
+LABELS = {b"license", b"license-expression"}
 FOUND = "doc_id long, license string, start long, end long, matched long, coverage double"
 
 
@@ -94,7 +95,8 @@ class NoticeIndex:
 
     def __init__(self, wordings: list[Wording]):
         self.notices = [Notice(w) for w in wordings]
-        self.names = {w.license.lower().encode(): w.license for w in wordings}
+        held = {w.license for w in wordings}
+        self.names = {name.lower().encode(): name for name in held} | {s.encode(): name for s, name in short_names().items() if name in held}
         entries = [(h, np.full(len(h), n), at) for n, notice in enumerate(self.notices) for h, at in [winnow(notice.words)]]
         hashes, owners, places = (np.concatenate(column) for column in zip(*entries))
         order = np.argsort(hashes, kind="stable")
@@ -147,18 +149,23 @@ class NoticeIndex:
                     longer.append((low + start, low + end, 2 * matched - size))
                     yield notice, low + start, low + end, matched
 
-    def _tags(self, words: list[bytes]) -> Iterator[tuple[str, int, int, int, float]]:
-        """Licenses that an SPDX tag names, each from the tag to its name."""
-        at = -1
-        while TAG in words[at + 1 :]:
-            at = i = words.index(TAG, at + 1)
-            while i + 1 < len(words):
-                name = words[i + 1].removesuffix(b"-only").removesuffix(b"-or-later").removesuffix(b"+")
+    def _tags(self, text: str, words: list[bytes]) -> Iterator[tuple[str, int, int, int, float]]:
+        """Licenses that follow a label such as ``SPDX-License-Identifier:``, each from the label to its name.
+
+        ``words`` are those of the text, with an empty one for each comment mark.
+        """
+        lower = text.encode().lower()
+        if b"license" not in lower:
+            return
+        # Of the word "license", only one with a colon is a label.
+        labels = [i for i, w in enumerate(lower.split()) if words[i] == SPDX_LABEL or words[i] in LABELS and w.endswith(b":")]
+        for at in labels:
+            for i in range(at + 1, len(words)):
+                name = words[i].removesuffix(b"-only").removesuffix(b"-or-later").removesuffix(b"+")
                 if name in self.names:
-                    yield self.names[name], at, i + 2, 2, 1.0
-                elif name not in (b"or", b"and"):
+                    yield self.names[name], at, i + 1, 2, 1.0
+                elif name not in (b"", b"or", b"and"):
                     break
-                i += 1
 
     def find(self, text: str | None, least_coverage: float) -> list[tuple[str, int, int, int, float]]:
         """Every notice in a text as ``(license, start, end, matched, coverage)``, in words of the text.
@@ -168,8 +175,8 @@ class NoticeIndex:
         every = notice_words(text)
         at = [i for i, w in enumerate(every) if w]
         words = [every[i] for i in at] if len(at) < len(every) else every
-        rows = list(self._tags(words))
-        taken: list[tuple[int, int]] = []
+        tags = list(self._tags(text or "", every))
+        rows, taken = [], []
         found = {(n.license, start, end, matched, len(n.words)): n for n, start, end, matched in self._aligned(words, least_coverage)}
         for row in sorted(found, key=lambda r: (r[4] - 2 * r[3], r)):
             license, start, end, matched, size = row
@@ -180,7 +187,7 @@ class NoticeIndex:
                 continue
             insort(taken, (own[0], own[-1] + 1) if any(s < end and start < e for s, e in taken[max(0, near - 1) : near + 1]) else (start, end))
             rows.append((license, start, end, matched, matched / size))
-        return sorted((name, at[start], at[end - 1] + 1, matched, coverage) for name, start, end, matched, coverage in rows)
+        return sorted(tags + [(name, at[start], at[end - 1] + 1, matched, coverage) for name, start, end, matched, coverage in rows])
 
 
 def scan_licenses(documents: DataFrame, wordings: list[Wording] | None = None, least_coverage: float = 0.8) -> DataFrame:

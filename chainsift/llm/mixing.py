@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import heapq
+import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsift.llm.storage import stored
 from chainsift.operators.joins import checked_broadcast
+from chainsift.session import ship_package
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
+SHARD_PLAN = "source string, shard long, source_size long, target double, passes long, run_start long, run_end long, run_length long"
 
 
 def apportion(weights: list[float], seats: int) -> list[int]:
@@ -65,7 +69,6 @@ def plan_mix(
     block_words: int = 32,
     seed: int = 7,
     shard_documents: int = 8192,
-    most_shards: int = 4096,
 ) -> DataFrame:
     """What a mix of the documents takes of each: ``doc_id, row_hash, source, size, source_size,
     target, taken, passes, spans``.
@@ -73,13 +76,17 @@ def plan_mix(
     Sources in code-point order, null last, get ``weights`` in turn; the mix is as large as the
     corpus.  Documents are dealt to shards by a seeded hash, and within a source and shard they
     stand in a seeded order that is cut into blocks of ``block_words`` words.  Highest quotients
-    give each source, and then each of its shards, a whole number of blocks.  A shard takes its
-    blocks in whole passes, and the rest as one run of blocks from a seeded start, wrapping
-    around.  So a document is taken ``passes`` times whole, and ``spans`` are the word ranges
-    taken once more.  ``taken`` counts all these words.
+    give each source, then each group of its shards, and then each shard a whole number of blocks.
+    A shard takes its blocks in whole passes, and the rest as one run of blocks from a seeded
+    start, wrapping around.  So a document is taken ``passes`` times whole, and ``spans`` are the
+    word ranges taken once more.  ``taken`` counts all these words.
 
-    Only word totals per source and shard reach the driver.  Null text has no words; a document
-    without words is taken zero times.  Rows with the same id and text are alike, so reruns agree.
+    A shard holds about ``shard_documents`` documents at any size of the corpus.  There are as many
+    groups as a group has shards, and only word totals per source and group reach the driver: a
+    thousand rows a source for eight billion documents.
+
+    Null text has no words; a document without words is taken zero times.  Rows with the same id
+    and text are alike, so reruns agree.
     """
     spark = documents.sparkSession
     text = F.coalesce("text", F.lit(""))
@@ -89,28 +96,41 @@ def plan_mix(
         ),
         "document-sizes",
     )
-    shards = min(most_shards, sized.count() // shard_documents + 1)
+    shards = sized.count() // shard_documents + 1
     order = F.xxhash64(F.lit(seed), "doc_id", "row_hash")
     sized = sized.withColumn("mark", order).withColumn("shard", F.pmod("mark", F.lit(shards)))
-    cells = sized.groupBy("source", "shard").agg(F.sum("size").alias("words")).collect()
+    words = sized.groupBy("source", "shard").agg(F.sum("size").alias("words"))
+    cells = stored(words.withColumn("group", F.col("shard") % math.isqrt(shards)), "shard-words")
+    blocks = F.sum(F.ceil(F.col("words") / block_words)).alias("blocks")
+    groups = cells.groupBy("source", "group").agg(F.sum("words").alias("words"), blocks).collect()
 
     by_source: dict[str | None, list] = {}
-    for c in sorted(cells, key=lambda c: (c["source"] is None, c["source"] or "", c["shard"])):
-        by_source.setdefault(c["source"], []).append(c)
-    sizes = [sum(c["words"] for c in own) for own in by_source.values()]
+    for g in sorted(groups, key=lambda g: (g["source"] is None, g["source"] or "", g["group"])):
+        by_source.setdefault(g["source"], []).append(g)
+    sizes = [sum(g["words"] for g in own) for own in by_source.values()]
     targets = source_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], sum(sizes), most_repeats)
     quotas = apportion(targets, round(sum(targets) / block_words))
     rows = []
-    for (source, own), size, target, quota in zip(by_source.items(), sizes, targets, quotas):
-        blocks = [-(-c["words"] // block_words) for c in own]
-        given = apportion([c["words"] for c in own], min(quota, most_repeats * sum(blocks)))
-        for c, n, q in zip(own, blocks, given):
+    for own, size, target, quota in zip(by_source.values(), sizes, targets, quotas):
+        given = apportion([g["words"] for g in own], min(quota, most_repeats * sum(g["blocks"] for g in own)))
+        rows += [(g["source"], g["group"], size, target, min(q, most_repeats * g["blocks"])) for g, q in zip(own, given)]
+    shares = spark.createDataFrame(rows, "_source string, _group long, source_size long, target double, quota long")
+
+    def share_out(own: pd.DataFrame) -> pd.DataFrame:
+        """The blocks that each shard of one group takes."""
+        own = own.sort_values("shard")
+        size, target, quota = int(own["source_size"].iloc[0]), float(own["target"].iloc[0]), int(own["quota"].iloc[0])
+        plan = []
+        for source, shard, words, q in zip(own["source"], own["shard"], own["words"], apportion(own["words"].tolist(), quota)):
+            n = -(-words // block_words)
             passes, extra = divmod(min(q, most_repeats * n), n) if n else (0, 0)
-            first = hash_start(seed, c["shard"], size, n)
-            rows.append((source, c["shard"], size, target, passes, first * block_words, (first + extra) * block_words, n * block_words))
-    plan = spark.createDataFrame(
-        rows, "source string, shard long, source_size long, target double, passes long, run_start long, run_end long, run_length long"
-    )
+            first = hash_start(seed, shard, size, n)
+            plan.append((source, shard, size, target, passes, first * block_words, (first + extra) * block_words, n * block_words))
+        return pd.DataFrame(plan)
+
+    ship_package(spark)
+    known = cells.join(checked_broadcast(shares), F.col("source").eqNullSafe(F.col("_source")) & (F.col("group") == F.col("_group")))
+    plan = stored(known.groupBy("source", "group").applyInPandas(share_out, SHARD_PLAN), "shard-plan")
 
     joined = sized.alias("d").join(
         checked_broadcast(plan).alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.shard") == F.col("p.shard"))

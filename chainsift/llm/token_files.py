@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainsift.llm.storage import stored
+from chainsift.operators.joins import checked_broadcast
 from chainsift.session import ship_package
 
-SCANNED = "file string, block long, tokens long, ends array<long>"
+SCANNED = "file string, block long, tokens long, count long, last long, ends array<long>"
 
 
 def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
@@ -32,9 +33,13 @@ def count_document_tokens(
     counts from 0 in each file, ``start`` is the token it begins at, and ``tokens`` leaves the end
     out.  Tokens after a file's last end are one more document; an empty file has none.
 
-    Files are scanned in blocks by independent tasks, each of which only finds the ends in its
-    own block.  A running sum of ends and the last end before each block then stitch documents
-    together that run across blocks, so a file of any size is read in parallel.
+    Files are scanned in blocks by independent tasks, each of which only finds the ends in its own
+    block.  A prefix scan over one short row per block, with the number of its ends and the last
+    of them, then tells each block how many documents began before it and where its first one
+    did.  So a file of any size is read in parallel, and no task gathers the ends of a whole file.
+
+    A folder without data files gives no rows.  The files must be in storage that pyarrow reads by
+    URI: local folders, HDFS, S3 or Google Cloud Storage.
     """
     ship_package(spark)
     files = spark.createDataFrame(list_files(spark, folder), "file string, bytes long").where(f"bytes >= {token_bytes}")
@@ -49,20 +54,21 @@ def count_document_tokens(
                     data = f.read_at(width, block * width)
                 ids = np.frombuffer(data, dtype=f"<u{token_bytes}", count=len(data) // token_bytes)
                 ends = np.flatnonzero(ids == end_id) + block * block_tokens
-                columns = [pa.array([file]), pa.array([block]), pa.array([len(ids)]), pa.array([ends], pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["file", "block", "tokens", "ends"])
+                last = pa.array([ends[-1] if len(ends) else None], pa.int64())
+                columns = [pa.array([file]), pa.array([block]), pa.array([len(ids)]), pa.array([len(ends)]), last]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([ends], pa.list_(pa.int64()))], ["file", "block", "tokens", "count", "last", "ends"])
 
     spread = blocks.repartition(spark.sparkContext.defaultParallelism * 4, "file", "block")
     scanned = stored(spread.mapInArrow(scan, SCANNED), "document-ends")
     by_file = Window.partitionBy("file").orderBy("block")
     before = by_file.rowsBetween(Window.unboundedPreceding, -1)
-    last_end = F.coalesce(F.max(F.array_max("ends")).over(before), F.lit(-1))
+    last_end = F.coalesce(F.max("last").over(before), F.lit(-1))
     # The file's last block also closes what no end id does.
     stop = F.lit(block_tokens) * F.col("block") + F.col("tokens")
     final = F.when(F.lead("block").over(by_file).isNull(), stop)
-    stitched = scanned.select(
-        "file", "ends", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("earlier"), last_end.alias("last_end"), final.alias("stop")
-    )
+    earlier = F.coalesce(F.sum("count").over(before), F.lit(0))
+    stitches = scanned.select("file", "block", earlier.alias("earlier"), last_end.alias("last_end"), final.alias("stop"))
+    stitched = scanned.select("file", "block", "ends").join(checked_broadcast(stitches), ["file", "block"])
     open_end = (F.col("stop") - 1) > F.coalesce(F.array_max("ends"), "last_end")
     closed = stitched.withColumn("ends", F.when(open_end, F.array_append("ends", F.col("stop"))).otherwise(F.col("ends")))
     begins = F.concat(F.array(F.col("last_end") + 1), F.transform("ends", lambda e: e + 1))

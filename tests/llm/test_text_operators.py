@@ -138,6 +138,22 @@ def test_mix_meets_its_targets_and_its_texts(documents, rows, empty):
     assert mix_documents(empty).count() == 0
 
 
+def test_a_mix_of_many_shards_meets_its_targets(spark):
+    rng = random.Random(5)
+    texts = [(i, "w " * rng.choice([0, 1, 30, 31, 400]), "large" if i % 3 else rng.choice(["small", None])) for i in range(600)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    plan = plan_mix(documents, block_words=8, shard_documents=20).collect()
+    assert len(plan) == 600 and all(r["taken"] <= 3 * r["size"] for r in plan)
+    taken, size = Counter(), Counter()
+    for r in plan:
+        taken[r["source"], r["target"]] += r["taken"]
+        size[r["source"]] += r["size"]
+    wanted = source_targets([size["large"], size["small"], size[None]], [5, 2, 1], sum(size.values()), 3)
+    assert {source: target for source, target in taken} == dict(zip(["large", "small", None], wanted))
+    # Each of the 31 shards may miss up to one block.
+    assert all(abs(words - target) <= 31 * 8 for (_, target), words in taken.items())
+
+
 def _simhash(text):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
@@ -316,6 +332,18 @@ def test_documents_run_across_blocks_of_token_files(spark, tmp_path):
     found = count_document_tokens(spark, str(tmp_path), end_id=0, block_tokens=3).collect()
     rows = sorted((os.path.basename(r["file"]), r["document"], r["start"], r["tokens"]) for r in found)
     assert rows == [("a", 0, 0, 2), ("a", 1, 3, 0), ("a", 2, 4, 6), ("b", 0, 0, 1), ("b", 1, 2, 1), ("d", 0, 0, 9)]
+    (tmp_path / "none").mkdir()
+    assert count_document_tokens(spark, str(tmp_path / "none")).count() == 0
+
+    # Random ids against a plain split, in blocks that hold many ends or none.
+    rng = np.random.default_rng(4)
+    ids = np.where(rng.random(5000) < np.repeat([0.5, 0.001], 2500), 0, 7)
+    (tmp_path / "none" / "e").write_bytes(ids.astype("<u2").tobytes())
+    found = count_document_tokens(spark, str(tmp_path / "none"), end_id=0, block_tokens=64).orderBy("document").collect()
+    plain = "".join("x" if i else "." for i in ids).split(".")
+    plain = plain if plain[-1] else plain[:-1]
+    assert [(r["document"], r["tokens"]) for r in found] == list(enumerate(map(len, plain)))
+    assert [r["start"] for r in found] == [sum(map(len, plain[:i])) + i for i in range(len(plain))]
 
 
 def test_license_notices_are_found_with_their_place(spark, empty):
@@ -357,6 +385,13 @@ def test_licenses_are_told_apart_in_whole_texts_headers_and_lines(spark):
         ("This work is licensed under a Creative Commons Attribution 4.0 International License.", {"CC-BY-4.0"}),
         ("Licensed under the Apache License, Version 2.0 or the MIT license at your option.", {"Apache-2.0", "MIT"}),
         ("// SPDX-License-Identifier: MPL-2.0", {"MPL-2.0"}),
+        ("# License: MIT", {"MIT"}),
+        ("License: GPLv3", {"GPL-3.0"}),
+        ("It is licensed under GPL version 3.", {"GPL-3.0"}),
+        ("Distributed under the MIT/X11 license.", {"MIT"}),
+        ("Released under the GNU GPL v2.", {"GPL-2.0"}),
+        ("SPDX-License-Identifier: MIT OR Apache-2.0", {"MIT", "Apache-2.0"}),
+        ("SPDX-License-Identifier: ISC\n" * 5000, {"ISC"}),
         ("Released under the Unheard-of License.", set()),
     ]
     texts = [(i, f"some words before\n{text}\nand after it") for i, (text, _) in enumerate(cases)]
