@@ -93,9 +93,12 @@ def label_methods(txs: DataFrame, registry: DataFrame) -> DataFrame:
     return joined.select(*txs.columns, method.alias("input_method"))
 
 
-def normalize_transactions(joined_txs: DataFrame, registry: DataFrame) -> DataFrame:
-    """External transaction rows from receipt-joined block transactions."""
-    labelled = label_methods(joined_txs, registry)
+def normalize_transactions(joined_txs: DataFrame, registry: DataFrame | None = None) -> DataFrame:
+    """External transaction rows from receipt-joined block transactions.
+
+    Without a ``registry``, ``input_method`` is null, for readers that don't ask for it.
+    """
+    labelled = joined_txs.withColumn("input_method", F.lit(None).cast("string")) if registry is None else label_methods(joined_txs, registry)
     extra = [c for c in ("landed_at",) if c in joined_txs.columns]
     return labelled.select(
         F.lower("tx_hash").alias("tx_hash"), "block_number", "ts_millis",

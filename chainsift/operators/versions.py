@@ -18,15 +18,20 @@ def _exprs(keys: list[str | Column]) -> list[Column]:
     return [F.expr(k) if isinstance(k, str) else k for k in keys]
 
 
-def latest_rows(df: DataFrame, keys: list[str | Column], version: str | list[str], tiebreak: list[str] | None = None) -> DataFrame:
+def latest_rows(
+    df: DataFrame, keys: list[str | Column], version: str | list[str], tiebreak: list[str] | None = None, all_columns: bool = True
+) -> DataFrame:
     """The row with the newest ``version`` per logical key (SQL expressions allowed).
 
     Rows tied on version are separated by ``tiebreak`` columns, when given, and
     then by the other columns in table order (greatest wins), so the choice is
     deterministic.  Applying it twice changes nothing.
+
+    Without ``all_columns`` only ``tiebreak`` separates them, so columns that nobody reads
+    afterwards need not be read or sorted here either.
     """
     order = ([version] if isinstance(version, str) else list(version)) + (tiebreak or [])
-    rest = [c for c in df.columns if c not in order and not isinstance(df.schema[c].dataType, MapType)]
+    rest = [c for c in df.columns if all_columns and c not in order and not isinstance(df.schema[c].dataType, MapType)]
     newest = Window.partitionBy(*_exprs(keys)).orderBy(*[F.desc(c) for c in order + rest])
     return df.withColumn("_place", F.row_number().over(newest)).where("_place = 1").drop("_place")
 

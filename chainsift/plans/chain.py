@@ -19,6 +19,9 @@ from chainsift.operators.versions import latest_rows
 from chainsift.schemas import load
 from chainsift.sources import abi, landed
 
+# What tells landings of one transaction or call frame apart that came at the same time.
+PLACE = ["block_number", "from_addr", "to_addr", "value_wei"]
+
 
 class Chain:
     """Typed, decoded and current tables over the landed tables of ``data_dir``."""
@@ -130,13 +133,22 @@ class Chain:
     def current_approvals(self) -> DataFrame:
         return D.decode_approvals(self.current_logs, ["ts_millis", "landed_at"], self.strict)
 
+    # Old versions go first, so that receipts, method names and values are worked out for current rows only.
+    @cached_property
+    def _current_joined(self) -> DataFrame:
+        newest = latest_rows(self.block_txs, ["lower(tx_hash)"], "landed_at", PLACE, all_columns=False)
+        return N.join_receipts(newest, self.receipts)[0]
+
     @cached_property
     def current_external(self) -> DataFrame:
-        return latest_rows(self.external, ["tx_hash", "is_internal", "trace_id"], "landed_at")
+        return N.normalize_transactions(self._current_joined, self.registry)
 
     @cached_property
     def current_txs(self) -> DataFrame:
-        return latest_rows(self.all_txs, ["tx_hash", "is_internal", "coalesce(trace_id, '')"], "landed_at")
+        """Current external and internal transactions, without method names."""
+        newest = latest_rows(self.traces, ["lower(tx_hash)", "trace_id"], "landed_at", PLACE, all_columns=False)
+        internal = N.internal_transactions(N.fill_block_timestamps(newest, self.blocks))
+        return N.all_transactions(N.normalize_transactions(self._current_joined), internal)
 
     # Enrichment ------------------------------------------------------------
     @cached_property
