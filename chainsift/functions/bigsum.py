@@ -104,22 +104,19 @@ def exact_sums(
     of that expression) and one signed decimal-text column per entry of
     ``differences`` (``name: (minuend, subtrahend)``).
 
-    Plan: values of up to 90 digits (every 256-bit word) become five limb
-    columns summed in the same partially evaluated aggregation as the counts,
-    so the common case shuffles once, on ``keys``, after map-side reduction.
-    Wider values, which only malformed or oversized payloads produce, are
-    exploded into limb rows, pre-aggregated per (keys, amount, limb), and join
-    the same final aggregation through a union; no row is dropped or capped.
-    The wide branch filters its own copy of the input; a single pass that
-    carries every row as a struct through one explode and two aggregations
-    measured slower on the given tables.
+    Plan: values of up to 90 digits (every 256-bit word) become five limb columns, summed in one
+    hash aggregation with the counts.  Wider values, which only malformed or oversized payloads
+    produce, are exploded into limb rows and added up per group, and join the other totals.  The
+    group is one struct column in both, so that null keys match and the join needs no further
+    shuffle of the many narrow totals.  No row is dropped or capped.
     """
     names = list(amounts)
     maxima = maxima or {}
     differences = differences or {}
     width = NARROW_LIMBS * LIMB
+    group = F.struct(*keys).alias("_group")
     cols = df.select(
-        *[F.col(k) for k in keys],
+        group,
         *[v.alias(f"_m_{nm}") for nm, v in maxima.items()],
         *[amounts[nm].alias(f"_a{i}") for i, nm in enumerate(names)],
     )
@@ -129,36 +126,23 @@ def exact_sums(
         padded = F.lpad(a, width, "0")
         return F.when(F.length(a) <= width, F.substring(padded, width - (j + 1) * LIMB + 1, LIMB).cast(LIMB_TYPE))
 
-    narrow = cols.select(
-        *keys,
-        *[f"_m_{nm}" for nm in maxima],
-        *[narrow_limb(i, j).alias(f"_l{i}_{j}") for i in range(len(names)) for j in range(NARROW_LIMBS)],
-        *[F.col(f"_a{i}").isNotNull().cast("bigint").alias(f"_c{i}") for i in range(len(names))],
-        *[F.lit(None).cast(f"struct<limb_idx:int,limb_sum:{LIMB_TYPE}>").alias(f"_w{i}") for i in range(len(names))],
+    narrow = cols.groupBy("_group").agg(
+        *[F.sum(narrow_limb(i, j)).cast(LIMB_TYPE).alias(f"_s{i}_{j}") for i in range(len(names)) for j in range(NARROW_LIMBS)],
+        *[F.count(f"_a{i}").alias(f"_n{i}") for i in range(len(names))],
+        *[F.max(f"_m_{nm}").alias(nm) for nm in maxima],
     )
     wide_legs = cols.select(
-        *keys,
+        "_group",
         F.explode(F.array(*[F.struct(F.lit(i).alias("which"), F.col(f"_a{i}").alias("mag")) for i in range(len(names))])).alias("leg"),
     ).where(F.length("leg.mag") > width)
     wide_limbs = wide_legs.select(
-        *keys, F.col("leg.which").alias("which"), F.posexplode(limbs(F.col("leg.mag"))).alias("limb_idx", "limb")
-    ).groupBy(*keys, "which", "limb_idx").agg(F.sum("limb").cast(LIMB_TYPE).alias("limb_sum"))
-    wide = wide_limbs.select(
-        *keys,
-        *[F.lit(None).cast(narrow.schema[f"_m_{nm}"].dataType).alias(f"_m_{nm}") for nm in maxima],
-        *[F.lit(None).cast(LIMB_TYPE).alias(f"_l{i}_{j}") for i in range(len(names)) for j in range(NARROW_LIMBS)],
-        *[F.lit(0).cast("bigint").alias(f"_c{i}") for i in range(len(names))],
-        *[
-            F.when(F.col("which") == i, F.struct(F.col("limb_idx"), F.col("limb_sum"))).alias(f"_w{i}")
-            for i in range(len(names))
-        ],
-    )
-    both = narrow.unionByName(wide, allowMissingColumns=False)
-    per_group = both.groupBy(*keys).agg(
-        *[F.sum(f"_l{i}_{j}").cast(LIMB_TYPE).alias(f"_s{i}_{j}") for i in range(len(names)) for j in range(NARROW_LIMBS)],
-        *[F.sum(f"_c{i}").alias(f"_n{i}") for i in range(len(names))],
-        *[F.collect_list(f"_w{i}").alias(f"_p{i}") for i in range(len(names))],
-        *[F.max(f"_m_{nm}").alias(nm) for nm in maxima],
+        "_group", F.col("leg.which").alias("which"), F.posexplode(limbs(F.col("leg.mag"))).alias("limb_idx", "limb")
+    ).groupBy("_group", "which", "limb_idx").agg(F.sum("limb").cast(LIMB_TYPE).alias("limb_sum"))
+    part = F.struct("limb_idx", "limb_sum")
+    wide = wide_limbs.groupBy("_group").agg(*[F.collect_list(F.when(F.col("which") == i, part)).alias(f"_w{i}") for i in range(len(names))])
+    none = F.array().cast(f"array<struct<limb_idx:int,limb_sum:{LIMB_TYPE}>>")
+    per_group = narrow.join(wide, "_group", "left").select(
+        "_group.*", *[c for c in narrow.columns if c != "_group"], *[F.coalesce(f"_w{i}", none).alias(f"_p{i}") for i in range(len(names))]
     )
 
     def narrow_arr(i: int) -> Column:
@@ -168,7 +152,7 @@ def exact_sums(
     return per_group.select(
         *keys,
         *[limb_total(narrow_arr(i), F.col(f"_p{i}")).alias(nm) for i, nm in enumerate(names)],
-        *[F.coalesce(F.col(f"_n{i}"), F.lit(0)).cast("bigint").alias(f"{nm}_count") for i, nm in enumerate(names)],
+        *[F.col(f"_n{i}").alias(f"{nm}_count") for i, nm in enumerate(names)],
         *list(maxima),
         *[
             limb_difference(narrow_arr(idx[a]), F.col(f"_p{idx[a]}"), narrow_arr(idx[b]), F.col(f"_p{idx[b]}")).alias(nm)

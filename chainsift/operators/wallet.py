@@ -215,10 +215,14 @@ def labeled_counterparties(items: DataFrame, accounts: DataFrame, roles: DataFra
     pairs = items.where((F.col("counterparty") != F.col("address")) & (F.col("counterparty") != "")).groupBy(
         "address", "counterparty"
     ).agg(F.count(F.lit(1)).alias("interactions"))
-    acc = accounts.select(F.col("address").alias("counterparty"), "account_type")
-    rol = roles.select(F.col("address").alias("counterparty"), "role")
-    lab = best.select(F.col("address").alias("counterparty"), "label", "confidence")
-    j = pairs.join(acc, "counterparty", "left").join(rol, "counterparty", "left").join(lab, "counterparty", "left")
+    # Each address has at most one type, one role and one best label, so they become one row to look up.
+    known = (
+        accounts.select("address", "account_type")
+        .unionByName(roles.select("address", "role"), allowMissingColumns=True)
+        .unionByName(best.select("address", "label", "confidence"), allowMissingColumns=True)
+    )
+    facts = known.groupBy(F.col("address").alias("counterparty")).agg(*[F.max(c).alias(c) for c in ("account_type", "role", "label", "confidence")])
+    j = pairs.join(facts, "counterparty", "left")
     return j.select("address", "counterparty", "interactions", "account_type", "role", "label", "confidence")
 
 
