@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainsift.functions.addresses import is_canonical_address
+from chainsift.functions.addresses import ZERO_ADDRESS, is_canonical_address
 from chainsift.functions.hexnum import quantity, strip_ws, word_to_long
 
 # 4-byte selectors of the probes read from landed eth_call results.
@@ -127,7 +127,12 @@ def contracts_enriched(creations: DataFrame, metadata: DataFrame) -> DataFrame:
 
 
 def detect_proxies(calls: DataFrame) -> DataFrame:
-    """Implementation readings of proxy slots: the first non-zero reading and each change.
+    """Proxy contracts with each implementation they have had: the first one read, and every upgrade."""
+    return implementation_changes(calls).select("address", "slot_kind", "block_number", "implementation", "is_upgrade")
+
+
+def implementation_changes(calls: DataFrame) -> DataFrame:
+    """Implementation readings of proxy slots: the first non-zero reading and each change, with its ``landed_at``.
 
     Readings are per address and slot, ordered by block then landing; zero
     values are not proxy readings.  A window per (address, slot) holds only that
@@ -148,7 +153,7 @@ def detect_proxies(calls: DataFrame) -> DataFrame:
     w = Window.partitionBy("address", "slot_kind").orderBy("block_number", "landed_at", "implementation")
     prev = nonzero.withColumn("_prev", F.lag("implementation").over(w))
     return prev.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("implementation"))).select(
-        "address", "slot_kind", "block_number", "implementation", F.col("_prev").isNotNull().alias("is_upgrade")
+        "address", "slot_kind", "block_number", "landed_at", "implementation", F.col("_prev").isNotNull().alias("is_upgrade")
     )
 
 
@@ -191,6 +196,40 @@ def classify_contracts(accounts: DataFrame, transfers: DataFrame, calls: DataFra
     return agg.select("address", role.alias("role"))
 
 
+def enrichment_backlog(txs: DataFrame, transfers: DataFrame, approvals: DataFrame, accounts: DataFrame, calls: DataFrame) -> DataFrame:
+    """``address, method, argument, interactions``: state calls still to be made, with how busy each address is.
+
+    An address whose code was never read needs that first.  A contract needs each call that names it,
+    tells its role or shows an implementation slot, unless that call has succeeded before, whatever it
+    returned.  A plain account needs nothing.  ``interactions`` counts the rows that name the address as
+    party or token, each row once.
+    """
+    none = "0" * 56
+    probes = [SELECTOR_NAME, SELECTOR_SYMBOL, SELECTOR_DECIMALS, SELECTOR_TOTAL_SUPPLY]
+    probes += [SELECTOR_SUPPORTS_INTERFACE + i + none for i in (INTERFACE_ERC1155, INTERFACE_ERC721)]
+    wanted = [("eth_call", p) for p in probes] + [("eth_getStorageAt", slot) for slot in (SLOT_EIP1967, SLOT_EIP1822)]
+
+    def call(method: Column, argument: Column) -> Column:
+        return F.struct(method.alias("method"), argument.alias("argument"))
+
+    of_contracts = F.array(*[call(F.lit(m), F.lit(a)) for m, a in wanted])
+    named = [(txs, ["from_addr", "to_addr"]), (transfers, ["token", "from_addr", "to_addr"]), (approvals, ["token", "owner", "spender"])]
+    mentions = None
+    for rows, columns in named:
+        found = rows.select(F.explode(F.array_distinct(F.array(*[F.lower(c) for c in columns]))).alias("address"))
+        mentions = found if mentions is None else mentions.unionByName(found)
+    known = is_canonical_address(F.col("address")) & (F.col("address") != ZERO_ADDRESS)
+    busy = mentions.where(known).groupBy("address").agg(F.count(F.lit(1)).alias("interactions"))
+    # At most one entry for each wanted call, however often it was made.
+    made = calls.where("success").select(F.lower("address").alias("address"), call(F.col("method"), F.lower("argument")).alias("call"))
+    done = made.where(F.array_contains(of_contracts, F.col("call"))).groupBy("address").agg(F.collect_set("call").alias("done"))
+    needed = F.when(F.col("account_type").isNull(), F.array(call(F.lit("eth_getCode"), F.lit("")))).when(
+        F.col("account_type") == "contract", F.when(F.col("done").isNull(), of_contracts).otherwise(F.array_except(of_contracts, "done"))
+    )
+    j = busy.join(accounts.select("address", "account_type"), "address", "left").join(done, "address", "left")
+    return j.select("address", "interactions", F.explode(needed).alias("call")).select("address", "call.method", "call.argument", "interactions")
+
+
 # DuckDB statements of what some contract queries return, over the landed tables.
 def _contract_sql() -> dict[str, str]:
     from chainsift.sources.landed import SCAN_SQL

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift.functions.hexnum import strip_ws
+from chainsift.operators import approvals as AP
 from chainsift.operators import arguments as A
 from chainsift.operators import balances as B
 from chainsift.operators import contracts as C
@@ -24,10 +25,12 @@ from chainsift.operators import monitor as M
 from chainsift.operators import neighbours as NB
 from chainsift.operators import normalize as N
 from chainsift.operators import search as S
+from chainsift.operators import usage as U
 from chainsift.operators import versions as V
 from chainsift.operators import wallet as W
 from chainsift.plans import ingest as I
 from chainsift.plans import maintenance as MT
+from chainsift.plans import resume as RS
 from chainsift.plans import sync as SY
 from chainsift.plans.chain import Chain
 from chainsift.plans.profiles import wallet_profiles as profiles_of
@@ -36,11 +39,13 @@ from chainsift.plans.store import TableStore
 from chainsift.schemas import load
 from chainsift.session import fresh_dir
 from chainsift.sources import abi, jsonl, landed
+from chainsift.streaming import alerts as SA
 from chainsift.streaming import monitor as SM
 from chainsift.streaming import sync as SS
 from chainsift.streaming.sources import landed_stream
 
 CONFIRMATIONS = 12
+RISK_LABELS = ("phishing", "sanctioned")
 TRANSFER_COLUMNS = D.TRANSFER_COLUMNS
 APPROVAL_COLUMNS = D.APPROVAL_COLUMNS
 
@@ -315,6 +320,13 @@ def ingest_range_stats(spark, data_dir):
     return SY.ingest_range_stats(r, c.block_txs, c.receipts)
 
 
+def resume_points(spark, data_dir):
+    """Complete blocks per watched address and data type; the cursors and what is missing are kept under the work folder."""
+    store = TableStore(spark, fresh_dir(spark, "resume"))
+    return RS.resume_points(_chain(spark, data_dir), store, load(spark, data_dir, "watchlist"), load(spark, data_dir, "sync_cursors"), CONFIRMATIONS,
+                            run_time_of(spark, data_dir))
+
+
 def _seeded_store(spark, data_dir, name) -> TableStore:
     store = TableStore(spark, fresh_dir(spark, name))
     store.append("addresses", load(spark, data_dir, "sync_cursors"))
@@ -392,6 +404,21 @@ def detect_proxies(spark, data_dir):
     return C.detect_proxies(load(spark, data_dir, "rpc_state_calls"))
 
 
+def enrichment_backlog(spark, data_dir):
+    c = _chain(spark, data_dir)
+    return C.enrichment_backlog(c.current_txs, c.current_transfers, c.current_approvals, c.accounts, c.raw("rpc_state_calls"))
+
+
+def contract_dependencies(spark, data_dir):
+    c = _chain(spark, data_dir)
+    return U.contract_dependencies(V.latest_rows(c.traces, ["lower(tx_hash)", "trace_id"], "landed_at"), c.accounts)
+
+
+def implementation_usage(spark, data_dir):
+    c = _chain(spark, data_dir)
+    return U.implementation_usage(c.raw("rpc_state_calls"), c.current_txs)
+
+
 def merge_labels(spark, data_dir):
     """Merged labels, appended to a versioned labels table and read back through its current rows."""
     store = TableStore(spark, fresh_dir(spark, "labels"))
@@ -435,6 +462,11 @@ def open_approvals(spark, data_dir):
     return W.open_approvals(_chain(spark, data_dir).current_approvals)
 
 
+def approval_exposure(spark, data_dir):
+    c = _chain(spark, data_dir)
+    return AP.approval_exposure(W.open_approvals(c.current_approvals), W.token_activity(c.current_transfers), W.nft_activity(c.current_transfers))
+
+
 def dapp_usage(spark, data_dir):
     c = _chain(spark, data_dir)
     return W.dapp_usage(c.current_external, c.best_labels)
@@ -467,7 +499,7 @@ def token_balance_history(spark, data_dir):
 def fund_exposure(spark, data_dir):
     """Where funds from phishing and sanctioned addresses can have gone."""
     c = _chain(spark, data_dir)
-    sources = c.merged_labels.where(F.col("label").isin("phishing", "sanctioned")).select("label", "address")
+    sources = c.merged_labels.where(F.col("label").isin(*RISK_LABELS)).select("label", "address")
     return FW.fund_exposure(FW.payments(c.current_txs, c.current_transfers), sources)
 
 
@@ -551,5 +583,12 @@ def receipt_rate_alerts_batch(spark, data_dir):
     return M.receipt_rate_alerts(rates, load(spark, data_dir, "provider_quotas"))
 
 
+def watchlist_alerts(spark, data_dir):
+    """Alerts from the landed logs read as a stream; the alerts table is kept under the work folder."""
+    watched = SY.validate_addresses(load(spark, data_dir, "watchlist"))[0]
+    risky = _chain(spark, data_dir).merged_labels.where(F.col("label").isin(*RISK_LABELS))
+    return SA.stream_watchlist_alerts(spark, landed_stream(spark, data_dir, "rpc_logs"), watched, risky, fresh_dir(spark, "watchlist-alerts"))
+
+
 def run_error_summary(spark, data_dir):
     return M.run_error_summary(load(spark, data_dir, "ingest_run_logs"))

@@ -46,6 +46,9 @@ STORED = {
     "first_seen_block bigint, probed_at timestamp, updated_at timestamp",
     "labels": "address string, label string, source string, confidence decimal(5,4), updated_at timestamp",
     "embeddings": "entity_kind string, entity_id string, model string, dim int, embedding array<float>, updated_at timestamp",
+    "missing_responses": "address string, data_type string, tx_hash string, block_number bigint, run_id string",
+    "watchlist_alerts": "kind string, tx_hash string, log_index bigint, token string, address string, counterparty string, label string, "
+    "landed_at timestamp",
     "address_counters": "address string, bucket bigint, tx_count bigint, transfer_count bigint, approval_count bigint, updated_at timestamp",
 }
 

@@ -158,6 +158,17 @@ def block_hashes(raw: DataFrame) -> DataFrame:
     ).select("block_number", "landed_at", F.lower("h").alias("tx_hash"))
 
 
+def listed_transactions(raw: DataFrame) -> DataFrame:
+    """``tx_hash, block_number, from_addr, to_addr``: each transaction that a landed block lists, from the latest such landing.
+
+    Blocks without a readable time count too, as their transactions are still to be stored.
+    """
+    blocks = raw.where(F.col("error").isNull()).select(quantity(F.col("number")).alias("block_number"), "landed_at", F.explode("transactions").alias("t"))
+    listed = blocks.where(F.col("block_number").isNotNull() & F.col("t.hash").isNotNull())
+    last = listed.groupBy(F.lower("t.hash").alias("tx_hash")).agg(F.max(F.struct("landed_at", "block_number", F.col("t.from").alias("f"), F.col("t.to").alias("t"))).alias("last"))
+    return last.select("tx_hash", "last.block_number", F.lower("last.f").alias("from_addr"), F.lower("last.t").alias("to_addr"))
+
+
 def receipt_is_valid() -> Column:
     """Whether a landed receipt has readable gas, and a status that is readable or absent."""
     return quantity(F.col("gasUsed")).isNotNull() & (F.col("status").isNull() | quantity(F.col("status")).isNotNull())
