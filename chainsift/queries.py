@@ -37,7 +37,7 @@ from chainsift.plans.profiles import wallet_profiles as profiles_of
 from chainsift.plans.rejects import keep_rejects, reject_rules
 from chainsift.plans.store import TableStore
 from chainsift.schemas import load
-from chainsift.session import fresh_dir
+from chainsift.session import fresh_dir, written
 from chainsift.sources import abi, jsonl, landed
 from chainsift.streaming import alerts as SA
 from chainsift.streaming import monitor as SM
@@ -463,8 +463,10 @@ def open_approvals(spark, data_dir):
 
 
 def approval_exposure(spark, data_dir):
+    """Transfers are decoded once and written, as the sums of tokens and of NFTs both read them twice."""
     c = _chain(spark, data_dir)
-    return AP.approval_exposure(W.open_approvals(c.current_approvals), W.token_activity(c.current_transfers), W.nft_activity(c.current_transfers))
+    moved = written(c.current_transfers.select("from_addr", "to_addr", "token", "token_id", "amount_raw", "standard", "block_number"), "transfers")
+    return AP.approval_exposure(W.open_approvals(c.current_approvals), W.token_activity(moved), W.nft_activity(moved))
 
 
 def dapp_usage(spark, data_dir):
