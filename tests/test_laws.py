@@ -14,7 +14,7 @@ from chainsift.operators import decode as D
 from chainsift.operators import filters as FL
 from chainsift.operators import search as S
 from chainsift.operators import wallet as W
-from chainsift.operators.neighbours import similar_entities_approx
+from chainsift.operators.neighbours import GROUP_BITS, PROBED, _near_vectors, similar_entities_approx
 from chainsift.operators.versions import latest_rows
 from chainsift.plans import maintenance as MT
 from chainsift.plans.chain import Chain
@@ -133,6 +133,19 @@ def test_approximate_neighbours_recall(spark, options, spread):
     assert hits / total >= 0.9, hits / total
 
 
+def test_a_vector_is_searched_once_in_each_group_of_cells(spark):
+    # Made-up vectors that look up twelve cells in two groups.
+    cells = [(group << GROUP_BITS) + i for group in (0, 1) for i in range(6)]
+    rows = [(n, True, [float(x) for x in np.random.default_rng(n).normal(size=8)], cells[n % 12 :] + cells[: n % 12]) for n in range(60)]
+    near = _near_vectors(spark.createDataFrame(rows, PROBED), 5, 1000).collect()
+    assert sorted(r["number"] for r in near) == sorted(2 * [*range(60)])
+    vectors = np.array([r[2] for r in rows])
+    cosines = vectors @ vectors.T / np.outer(*2 * [np.linalg.norm(vectors, axis=1)])
+    for n in range(60):
+        found = sorted((-s, o) for r in near if r["number"] == n for s, o in zip(r["scores"], r["others"]))[:5]
+        assert [o for _, o in found] == [o for o in np.argsort(-cosines[n]) if o != n][:5]
+
+
 def test_exact_neighbours_match_brute_force(spark, small_dir):
     emb = S.current_embeddings(load(spark, small_dir, "entity_vectors"))[0]
     got = S.similar_entities(emb, emb, 10, block_rows=7).collect()
