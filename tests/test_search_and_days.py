@@ -3,7 +3,7 @@
 import datetime as dt
 
 from chainsift import queries as Q
-from chainsift.operators.search import hybrid_search
+from chainsift.operators.search import hashed_token_vector, hybrid_search
 from chainsift.operators.wallet import daily_chain_activity
 
 DAY_MS = 86_400_000
@@ -24,6 +24,12 @@ def test_an_entity_past_k_in_both_lists_can_win(spark):
     assert abs(found[0]["fused_score"] - 2 / 63) < 1e-12
 
 
+def test_a_text_is_split_once_for_its_vector(spark):
+    texts = spark.createDataFrame([("bridge router",)], "text string")
+    plan = texts.select(hashed_token_vector(texts["text"], 64).alias("vector"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 def test_daily_figures(spark):
     txs = spark.createDataFrame(
         [(1, "0xA", "0xb", 1, 10), (1, "0xa", "0xa", 0, 5), (2, "0xb", "", 1, 7), (3, "0xc", "0xa", 1, None), (9, "0xd", "0xd", 0, 1)],
