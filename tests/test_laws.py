@@ -163,6 +163,20 @@ def test_exact_neighbours_match_brute_force(spark, small_dir):
     assert few <= {(r["query_kind"], r["query_id"]) for r in got}
 
 
+def test_exact_neighbours_need_no_row_for_each_pair(spark):
+    # Made-up vectors, one of them shared by many entities.
+    vectors = [[1.0, 0.0]] * 40 + [[1.0, i / 10] for i in range(1, 40)]
+    emb = spark.createDataFrame([("address", f"{i:03d}", "m", 2, v) for i, v in enumerate(vectors)],
+                                "entity_kind string, entity_id string, model string, dim int, embedding array<float>")
+    found = S.similar_entities(emb, emb, 3, block_rows=30)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    answers = {}
+    for r in found.orderBy("rank").collect():
+        answers.setdefault(r["query_id"], []).append(r["entity_id"])
+    assert len(answers) == len(vectors)
+    assert answers["000"] == ["001", "002", "003"] and answers["039"] == ["000", "001", "002"] and answers["078"] == ["077", "076", "075"]
+
+
 def test_random_text_embeddings_are_unit_or_zero(spark):
     # Made-up entity texts.
     texts = spark.createDataFrame(
