@@ -29,6 +29,7 @@ from chainsift.operators.wallet import refresh_address_counters, touched_buckets
 from chainsift.plans.chain import Chain
 from chainsift.plans.rejects import failed_responses
 from chainsift.plans.store import TableStore
+from chainsift.session import written
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 MAX_BATCH = 20_000
@@ -151,13 +152,17 @@ def output_tables(chain: Chain, logs: DataFrame, joined_txs: DataFrame, traces:
     """The six stored tables (before versioning) from selected typed rows.
 
     Returns table -> (rows, column that marks creation frames or None).
+
+    Block times are worked out once.  A row per block is small enough to go to every task, so that
+    logs and traces are not shuffled for their time.
     """
-    norm_logs = N.normalize_logs(logs, chain.blocks)
-    timed_traces = N.fill_block_timestamps(traces, chain.blocks)
+    blocks = checked_broadcast(written(chain.blocks.select("block_number", "ts_millis", "valid"), "block-times"))
+    norm_logs = N.normalize_logs(logs, blocks)
+    timed_traces = N.fill_block_timestamps(traces, blocks)
     ext = N.normalize_transactions(joined_txs, chain.registry)
     internal = N.internal_transactions(timed_traces)
     txs = N.all_transactions(ext.drop("landed_at"), internal.drop("landed_at"))
-    norm_traces = N.normalize_traces(timed_traces, chain.blocks)
+    norm_traces = N.normalize_traces(timed_traces, blocks)
     transfers = D.decode_token_transfers(norm_logs, ["ts_millis"], chain.strict).drop("kind")
     approvals = D.decode_approvals(norm_logs, ["ts_millis"], chain.strict).drop("kind")
     contracts = C.contract_creations(joined_txs, traces)

@@ -15,6 +15,7 @@ from chainsift.plans.maintenance import compact_stored
 from chainsift.plans.store import TableStore
 from chainsift.plans.sync import reject_counts, run_sync
 from chainsift.schemas import LANDED, load, schema
+from chainsift.plans.sync import output_tables
 
 DAY = dt.datetime(2024, 3, 1)
 RUN = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
@@ -209,3 +210,16 @@ def test_undone_rows_can_be_hidden(spark):
     assert _rows(without_undone(moved, "token_transfers", undone)) == [("0x1", 0)]
     made = spark.createDataFrame([("0x2",), ("0x1",)], "created_at_tx string")
     assert _rows(without_undone(made, "contracts", undone)) == [("0x1",)]
+
+
+def test_logs_and_traces_get_their_time_without_a_shuffle(spark, small_dir):
+    chain = Chain(spark, small_dir)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tables = output_tables(chain, chain.logs, chain.joined_txs, chain.traces)
+        for name in ("logs", "traces", "token_transfers", "approvals"):
+            plan = tables[name][0]._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, name
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
