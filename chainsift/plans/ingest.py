@@ -43,6 +43,8 @@ def whole_chain_ingest(chain: Chain, store: TableStore, confirmations: int = 12,
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
     run_id = run_id or f"chain-{run_time:%Y%m%dT%H%M%S%f}"
     logs, txs, traces = _confirmed_inputs(chain, confirmations)
+    # Transactions and contracts, and the failed rows of both, read these again.
+    txs = written(txs, "joined-transactions")
     write_canonical(store, output_tables(chain, logs, txs, traces), run_time, run_id, fail_on_violation)
     write_rejects(chain, store, confirmed_rows(chain.dropped_txs, chain.safe_head(confirmations)), run_id)
     return _written_counts(store, ["logs", "traces", "transactions", "token_transfers", "approvals", "contracts"], run_id)
