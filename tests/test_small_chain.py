@@ -13,9 +13,8 @@ from chainsift.plans.chain import Chain
 from chainsift.plans.ingest import preview_sync, whole_chain_ingest
 from chainsift.plans.maintenance import compact_stored
 from chainsift.plans.store import TableStore
-from chainsift.plans.sync import reject_counts, run_sync
+from chainsift.plans.sync import output_tables, reject_counts, run_sync
 from chainsift.schemas import LANDED, load, schema
-from chainsift.plans.sync import output_tables
 
 DAY = dt.datetime(2024, 3, 1)
 RUN = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
