@@ -3,14 +3,16 @@
 A decimal string is cut into 18-digit limbs (least significant first).  Limb
 sums are ordinary ``decimal(38,0)`` aggregates, so Spark keeps partial
 (map-side) aggregation and a hot key never gathers its raw rows in one place.
-Each group then holds a few limb sums per amount; turning them into decimal
-text (carries, sign, differences) is one Arrow-batched call per group, not per
-row.  Amounts of any width work: a wider value only has more limbs.
+Each group then holds a few limb sums per amount.  Totals below about 37 digits
+become text as Spark decimals; for longer ones (carries, sign, differences) it is
+one Arrow-batched call per group, not per row.  Amounts of any width work: a
+wider value only has more limbs.
 """
 
 from __future__ import annotations
 
 import sys
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -43,20 +45,20 @@ def limbs(c: Column) -> Column:
 NARROW_LIMBS = 5  # limbs held as columns: values up to 90 digits, which covers every 256-bit word
 
 
-def _total(narrow, parts) -> int:
+def _listed(narrow: Column, parts: Column) -> Column:
+    """All limb sums of a total as text, which passes to Python much faster than arrays do: ``index:sum`` with spaces between."""
+    low = F.transform(narrow, lambda s, i: F.concat_ws(":", i.cast("string"), F.coalesce(s, F.lit(0).cast(LIMB_TYPE)).cast("string")))
+    high = F.transform(parts, lambda p: F.concat_ws(":", p["limb_idx"].cast("string"), p["limb_sum"].cast("string")))
+    return F.array_join(F.concat(low, high), " ")
+
+
+def _total(listed: str | None) -> int:
     """Sum of limb_sum * 10^(18 limb_idx), by Horner's rule from the top limb down,
     so a value of many limbs costs linear steps on one growing integer."""
     by_idx: dict[int, int] = {}
-    if narrow is not None:
-        for i, s in enumerate(narrow):
-            if s is not None:
-                by_idx[i] = by_idx.get(i, 0) + int(s)
-    if parts is not None:
-        for p in parts:
-            s = p["limb_sum"]
-            if s is not None:
-                i = int(p["limb_idx"])
-                by_idx[i] = by_idx.get(i, 0) + int(s)
+    for item in (listed or "").split():
+        i, limb_sum = map(int, item.split(":"))
+        by_idx[i] = by_idx.get(i, 0) + limb_sum
     total = 0
     for i in range(max(by_idx, default=-1), -1, -1):
         total = total * _BASE + by_idx.get(i, 0)
@@ -64,28 +66,28 @@ def _total(narrow, parts) -> int:
 
 
 @F.pandas_udf(StringType())
-def _limb_total_text(narrow: pd.Series, parts: pd.Series) -> pd.Series:
+def _limb_total_text(sums: pd.Series) -> pd.Series:
     sys.set_int_max_str_digits(0)
-    return pd.Series([str(_total(n, p)) for n, p in zip(narrow, parts)], dtype=object)
+    return pd.Series([str(_total(s)) for s in sums], dtype=object)
 
 
 @F.pandas_udf(StringType())
-def _limb_difference_text(na: pd.Series, pa: pd.Series, nb: pd.Series, pb: pd.Series) -> pd.Series:
+def _limb_difference_text(a: pd.Series, b: pd.Series) -> pd.Series:
     sys.set_int_max_str_digits(0)
-    return pd.Series([str(_total(w, x) - _total(y, z)) for w, x, y, z in zip(na, pa, nb, pb)], dtype=object)
+    return pd.Series([str(_total(x) - _total(y)) for x, y in zip(a, b)], dtype=object)
 
 
 def limb_total(narrow: Column, parts: Column) -> Column:
     """Decimal text of a total held as an array of narrow limb sums (limb i weighs
     10^(18 i)) plus an array of struct(limb_idx, limb_sum) for wider values."""
     ship_package()
-    return _limb_total_text(narrow, parts)
+    return _limb_total_text(_listed(narrow, parts))
 
 
 def limb_difference(na: Column, pa: Column, nb: Column, pb: Column) -> Column:
     """``limb_total(na, pa) - limb_total(nb, pb)`` as signed decimal text."""
     ship_package()
-    return _limb_difference_text(na, pa, nb, pb)
+    return _limb_difference_text(_listed(na, pa), _listed(nb, pb))
 
 
 def exact_sums(
@@ -124,7 +126,7 @@ def exact_sums(
     def narrow_limb(i: int, j: int) -> Column:
         a = F.col(f"_a{i}")
         padded = F.lpad(a, width, "0")
-        return F.when(F.length(a) <= width, F.substring(padded, width - (j + 1) * LIMB + 1, LIMB).cast(LIMB_TYPE))
+        return F.when(F.length(a).between(j * LIMB + 1, width), F.substring(padded, width - (j + 1) * LIMB + 1, LIMB).cast(LIMB_TYPE))
 
     narrow = cols.groupBy("_group").agg(
         *[F.sum(narrow_limb(i, j)).cast(LIMB_TYPE).alias(f"_s{i}_{j}") for i in range(len(names)) for j in range(NARROW_LIMBS)],
@@ -141,23 +143,38 @@ def exact_sums(
     part = F.struct("limb_idx", "limb_sum")
     wide = wide_limbs.groupBy("_group").agg(*[F.collect_list(F.when(F.col("which") == i, part)).alias(f"_w{i}") for i in range(len(names))])
     none = F.array().cast(f"array<struct<limb_idx:int,limb_sum:{LIMB_TYPE}>>")
+
+    def short_total(i: int) -> Column:
+        """The total if it surely fits a decimal, as does its difference from another such total; else null."""
+        low, high, *rest = [F.coalesce(f"_s{i}_{j}", F.lit(0).cast(LIMB_TYPE)) for j in range(NARROW_LIMBS)]
+        fits = F.col(f"_w{i}").isNull() & (low < F.lit(Decimal(_BASE**2))) & (high < F.lit(_BASE))
+        for limb in rest:
+            fits = fits & (limb == 0)
+        return F.when(fits, (high * F.lit(_BASE) + low).cast(LIMB_TYPE))
+
     per_group = narrow.join(wide, "_group", "left").select(
-        "_group.*", *[c for c in narrow.columns if c != "_group"], *[F.coalesce(f"_w{i}", none).alias(f"_p{i}") for i in range(len(names))]
+        "_group.*", *[c for c in narrow.columns if c != "_group"], *[F.coalesce(f"_w{i}", none).alias(f"_p{i}") for i in range(len(names))],
+        *[short_total(i).alias(f"_t{i}") for i in range(len(names))],
     )
 
-    def narrow_arr(i: int) -> Column:
-        return F.array(*[F.col(f"_s{i}_{j}") for j in range(NARROW_LIMBS)])
+    def limb_sums(i: int, needed: Column) -> tuple[Column, Column]:
+        return F.when(needed, F.array(*[F.col(f"_s{i}_{j}") for j in range(NARROW_LIMBS)])), F.when(needed, F.col(f"_p{i}"))
+
+    def total(i: int) -> Column:
+        short = F.col(f"_t{i}")
+        return F.coalesce(short.cast("string"), limb_total(*limb_sums(i, short.isNull())))
+
+    def difference(a: int, b: int) -> Column:
+        short = F.col(f"_t{a}") - F.col(f"_t{b}")
+        return F.coalesce(short.cast("string"), limb_difference(*limb_sums(a, short.isNull()), *limb_sums(b, short.isNull())))
 
     idx = {nm: i for i, nm in enumerate(names)}
     return per_group.select(
         *keys,
-        *[limb_total(narrow_arr(i), F.col(f"_p{i}")).alias(nm) for i, nm in enumerate(names)],
+        *[total(i).alias(nm) for i, nm in enumerate(names)],
         *[F.col(f"_n{i}").alias(f"{nm}_count") for i, nm in enumerate(names)],
         *list(maxima),
-        *[
-            limb_difference(narrow_arr(idx[a]), F.col(f"_p{idx[a]}"), narrow_arr(idx[b]), F.col(f"_p{idx[b]}")).alias(nm)
-            for nm, (a, b) in differences.items()
-        ],
+        *[difference(idx[a], idx[b]).alias(nm) for nm, (a, b) in differences.items()],
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.functions.addresses import ZERO_ADDRESS
-from chainsift.functions.bigsum import exact_sums, is_decimal_text
+from chainsift.functions.bigsum import exact_sums
 from chainsift.operators.joins import checked_broadcast
 from chainsift.operators.wallet import directed_legs
 from chainsift.session import written
@@ -104,18 +104,25 @@ def transaction_effects(txs: DataFrame, transfers: DataFrame) -> DataFrame:
 
     ``changes`` lists the exact change of each asset that isn't zero: native coin, tokens, and NFTs by
     id.  An exchange gives some assets and takes others.  Failed transactions change nothing, nor do
-    amounts that aren't decimal numbers.  Gas isn't counted.
+    amounts that aren't decimal numbers.  Gas isn't counted.  Most calls move no coin, and amounts of
+    zero go before anything is shuffled.
+
+    Transactions and transfers are written first, as several steps read them and their values take long to work out.
     """
+    txs = written(txs.select("tx_hash", "from_addr", "to_addr", "value_raw", "status", "is_internal"), "effects-transactions")
+    transfers = written(transfers.where("standard <> ''").select("tx_hash", "from_addr", "to_addr", "amount_raw", "token", "token_id"), "effects-transfers")
     external = txs.where("is_internal = 0").select(F.lower("tx_hash").alias("tx_hash"), F.lower("from_addr").alias("address"), "status")
     failed = external.where("status = 0").select("tx_hash").distinct()
     parties = [F.lower("tx_hash").alias("tx_hash"), "from_addr", "to_addr"]
     native = txs.where("status = 1").select(*parties, F.col("value_raw").alias("amount"), F.lit("native").alias("asset"), F.lit("").alias("token_id"))
-    tokens = transfers.where("standard <> ''").select(*parties, F.col("amount_raw").alias("amount"), F.lower("token").alias("asset"), "token_id")
-    moved = native.unionByName(tokens).where(is_decimal_text(F.col("amount"))).join(failed, "tx_hash", "left_anti")
+    tokens = transfers.select(*parties, F.col("amount_raw").alias("amount"), F.lower("token").alias("asset"), "token_id")
+    moved = native.unionByName(tokens).where(_is_positive(F.col("amount"))).join(failed, "tx_hash", "left_anti")
     legs = directed_legs(moved, "from_addr", "to_addr", ["tx_hash", "asset", "token_id", "amount"]).where(~F.col("address").isin("", ZERO_ADDRESS))
     amounts = {way: F.when(F.col("dir") == way, F.col("amount")) for way in ("in", "out")}
-    sums = exact_sums(legs, ["tx_hash", "address", "asset", "token_id"], amounts, differences={"change": ("in", "out")}).where("change <> '0'")
-    lists = sums.groupBy("tx_hash", "address").agg(F.sort_array(F.collect_list(F.struct("asset", "token_id", "change"))).alias("changes"))
+    sums = exact_sums(legs, ["tx_hash", "address", "asset", "token_id"], amounts, differences={"change": ("in", "out")})
+    # Changes of zero are left out of the lists, not filtered before them, which would work out every change twice.
+    change = F.when(F.col("change") != "0", F.struct("asset", "token_id", "change"))
+    lists = sums.groupBy("tx_hash", "address").agg(F.sort_array(F.collect_list(change)).alias("changes")).where(F.size("changes") > 0)
     senders = external.select("tx_hash", "address").distinct().withColumn("sender", F.lit(True))
     gives, takes = F.exists("changes", lambda c: c["change"].startswith("-")), F.exists("changes", lambda c: ~c["change"].startswith("-"))
     return lists.join(senders, ["tx_hash", "address"], "left").select(

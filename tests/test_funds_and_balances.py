@@ -97,6 +97,13 @@ def test_effects_sum_up_each_asset_of_a_transaction(spark):
     ]
 
 
+def test_effects_work_out_each_change_once(spark, capsys):
+    txs = spark.createDataFrame([("0x1", "0xa", "0xb", "5", 1, 0)], "tx_hash string, from_addr string, to_addr string, value_raw string, status int, is_internal int")
+    transfers = spark.createDataFrame([], "tx_hash string, from_addr string, to_addr string, token string, amount_raw string, token_id string, standard string")
+    transaction_effects(txs, transfers).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_balances_add_up_by_day_and_end_at_the_net(spark):
     rng = random.Random(13)
     day = 86_400_000
