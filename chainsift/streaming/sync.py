@@ -1,8 +1,8 @@
 """Repeated delta syncs over landed responses read as one restartable stream.
 
 All landed tables a sync needs are read as file streams and unioned into one
-stream of (table, row-as-JSON) envelopes, so one streaming query with one
-checkpoint location drives the work.  Each micro-batch:
+stream of envelopes: a table's name, and its row in a column of that name.  So one
+streaming query with one checkpoint location drives the work.  Each micro-batch:
 
 1. stages what arrived: one new folder per table, batch id and attempt, so
    nothing is ever overwritten; a retried batch stages the same rows again,
@@ -33,24 +33,22 @@ from chainsift.schemas import LANDED, schema
 from chainsift.streaming.sources import landed_stream
 
 STREAMED = ["rpc_logs", "rpc_blocks", "rpc_receipts", "rpc_traces", "abi_documents"]
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def _envelopes(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
     parts = [
         landed_stream(spark, data_dir, name, max_files_per_trigger).select(
-            F.lit(name).alias("table"), F.to_json(F.struct("*"), JSON_OPTIONS).alias("row")
+            F.lit(name).alias("table"), F.struct(*schema(LANDED[name]).fieldNames()).alias(name)
         )
         for name in STREAMED
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def _stage(batch: DataFrame, staging: str, batch_id: int) -> None:
     attempt = uuid.uuid4().hex[:8]
     for name in STREAMED:
-        rows = batch.where(F.col("table") == name).select(F.from_json("row", schema(LANDED[name]), JSON_OPTIONS).alias("r"))
-        rows.select("r.*").write.mode("errorifexists").parquet(f"{staging}/{name}.parquet/batch={batch_id:08d}-{attempt}")
+        batch.where(F.col("table") == name).select(f"{name}.*").write.mode("errorifexists").parquet(f"{staging}/{name}.parquet/batch={batch_id:08d}-{attempt}")
 
 
 def _base_time(cursors: DataFrame) -> dt.datetime:

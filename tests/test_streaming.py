@@ -12,7 +12,7 @@ from chainsift.plans.sync import CURSOR_COLUMNS, run_sync
 from chainsift.schemas import load
 from chainsift.streaming.monitor import stream_rate_alerts
 from chainsift.streaming.sources import landed_stream
-from chainsift.streaming.sync import stream_sync
+from chainsift.streaming.sync import _envelopes, stream_sync
 
 TABLES = ["logs", "traces", "transactions", "token_transfers", "approvals", "contracts"]
 DROP = ["ingested_at", "updated_at", "run_id", "block_bucket"]
@@ -23,6 +23,12 @@ def _current(store, table):
     return sorted(tuple(r) for r in df.drop(*[c for c in DROP if c in df.columns]).collect())
 
 
+def test_landed_rows_are_streamed_without_a_text_form(spark, small_dir, capsys):
+    _envelopes(spark, small_dir, None).explain(True)
+    plans = capsys.readouterr().out
+    assert "transactionHash" in plans and "to_json" not in plans
+
+
 def test_stream_sync_equals_one_backfill(spark, small_dir):
     root = tempfile.mkdtemp(prefix="stream-sync-")
     watch, seed = load(spark, small_dir, "watchlist"), load(spark, small_dir, "sync_cursors")
