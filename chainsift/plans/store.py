@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from chainsift.operators.versions import latest_stored
 from chainsift.schemas import BLOCK_BUCKET_WIDTH, BUCKETED, STORED
+from chainsift.session import CODEC
 
 LOCATIONS = "locations"
 
@@ -58,9 +59,9 @@ class TableStore:
                 w = w.withColumn("block_bucket", F.floor(F.col(block) / BLOCK_BUCKET_WIDTH).cast("bigint"))
             self._written[table] = w.schema
             w = w.repartitionByRange("block_bucket", block).sortWithinPartitions("block_bucket", block)
-            w.write.mode("append").partitionBy("block_bucket").parquet(self.path(table))
+            w.write.mode("append").option("compression", CODEC).partitionBy("block_bucket").parquet(self.path(table))
         else:
-            w.write.mode("append").parquet(self.path(table))
+            w.write.mode("append").option("compression", CODEC).parquet(self.path(table))
 
     def read(self, table: str) -> DataFrame:
         if not self.exists(table):

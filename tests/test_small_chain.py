@@ -4,17 +4,19 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from chainsift import queries as Q
+from chainsift.functions.hextext import pack_rows, unpack_rows
 from chainsift.operators.normalize import internal_transactions
-from chainsift.operators.versions import reorg_retractions, without_undone
+from chainsift.operators.versions import reorg_retractions, repeated_key_count, without_undone
 from chainsift.operators.wallet import address_counters, current_address_counters
 from chainsift.plans.chain import Chain
 from chainsift.plans.ingest import preview_sync, whole_chain_ingest
-from chainsift.plans.maintenance import compact_stored
+from chainsift.plans.maintenance import compact_stored, compact_table
 from chainsift.plans.store import TableStore
 from chainsift.plans.sync import output_tables, reject_counts, run_sync
-from chainsift.schemas import LANDED, load, schema
+from chainsift.schemas import KEYS, LANDED, STORED, load, schema
 
 DAY = dt.datetime(2024, 3, 1)
 RUN = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
@@ -189,6 +191,34 @@ def test_readers_move_to_a_compacted_table(spark):
     assert _rows(store.read("labels"), "label", "day(updated_at)") == [("x", 7), ("y", 6)]
 
 
+def test_compaction_shuffles_whole_rows_once(spark):
+    """Made-up approvals: key 1 moved to another block bucket, key 2 has two versions in one, the block of key 3 is not known at first."""
+    def row(tx, index, block, day, uid=None, spender=A):
+        return (uid or f"{tx}:{index}", tx, index, A, A, spender, "1", "", 0, "ERC20", block, DAY, DAY + dt.timedelta(days=day))
+
+    old = [row("0xAB", 1, 5, 0), row("0xab", 2, 5, 0, spender="0xABC"), row("0xab", 3, None, 0), row("", 4, 7, 0, "not hex")]
+    new = [row("0xab", 1, 25_000, 1), row("0xab", 2, 6, 1, spender="0xAbC"), row("0xab", 3, 8, 1), row("0xabc", 5, 9, 1, "0xabc:5:0")]
+    df = spark.createDataFrame(old + new, schema(STORED["approvals"]))
+    keys, version = KEYS["approvals"]
+    current = spark.read.parquet(compact_table(df, keys, version, tempfile.mkdtemp(prefix="moved-") + "/a", True))
+    assert _rows(current.select(df.columns)) == sorted([old[3], *new])
+    assert repeated_key_count(current, keys) == (5, 0) and repeated_key_count(df, keys) == (5, 3)
+
+    wide = spark.range(3000).select(F.concat(F.lit("0x"), F.sha2(F.col("id").cast("string"), 256)).alias("tx_hash"), F.lit(1).alias("log_index"),
+                                    F.lit(5).alias("block_number"), F.lit(DAY).alias("ingested_at"))
+    dealt = [r["tx_hash"] for r in spark.read.parquet(compact_table(wide, keys, version, tempfile.mkdtemp(prefix="wide-") + "/a", True)).select(
+        "tx_hash", F.input_file_name().alias("f")).orderBy("f", F.monotonically_increasing_id()).collect()]
+    assert dealt == sorted(dealt) and len(dealt) == 3000
+
+
+def test_packed_text_comes_back(spark):
+    texts = [None, "", ":", "0x", "0x:", "0xab", "0xAB", "0xabc", "0xab:1", "0xab:1:2", "0xzz", "ab", "xxab", "0x ab", "zürich", "0Xab"]
+    df = spark.createDataFrame([(t, [t, "0xcd"]) for t in texts] + [("0x01", None)], "t string, a array<string>")
+    packed = pack_rows(df)
+    assert packed.where("t.data is not null").count() == 6
+    assert unpack_rows(packed, df.schema).collect() == df.collect()
+
+
 def test_undone_rows_can_be_hidden(spark):
     later = DAY + dt.timedelta(days=1)
     landings = [(1, DAY, "0x1"), (1, DAY, "0x2"), (1, DAY, "0x3"), (1, later, "0x1"), (2, DAY, "0x3"), (3, DAY, "0x4"), (3, later, None), (4, DAY, None)]
