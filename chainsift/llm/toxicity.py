@@ -23,6 +23,8 @@ FIRST_WINDOWS = 40_000
 TOXIC_WEIGHT = 0.15
 #: Log-odds of toxic for a text that says nothing; learning starts from it and leaves it as it is.
 BIAS = -3.0
+#: Learning goes through its windows in parts of about so many subwords.
+PART_SUBWORDS = 1 << 18
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _PIECE_WORDS = WINDOW_WORDS * 8192
 
@@ -99,12 +101,13 @@ def train_model(texts: list[str], toxic: np.ndarray, dimensions: int = 16, round
     learned by heart.
     """
     rng = np.random.default_rng(seed)
-    documents = [(words_of(t), float(y)) for t, y in zip(texts, toxic)]
-    documents = [(w, y) for w, y in documents if w]
+    # A list of words takes many times the memory of their text, so words are split off again when needed.
+    documents = [(b" ".join(words_of(t)), float(y)) for t, y in zip(texts, toxic)]
+    documents = [(d, y) for d, y in documents if d]
     seen = np.zeros(BUCKETS, dtype=np.int32)
-    for words, _ in documents:
+    for text, _ in documents:
         here = np.zeros(BUCKETS, dtype=bool)
-        for piece in pieces_of(words):
+        for piece in pieces_of(text.split()):
             here[subwords(piece)[0]] = True
         seen += here
     common = np.flatnonzero(seen >= least_texts)
@@ -112,21 +115,26 @@ def train_model(texts: list[str], toxic: np.ndarray, dimensions: int = 16, round
     if len({y for _, y in documents}) < 2:  # nothing to tell apart
         return model
     # Only the rows of common subwords are learned; the others stay out of every step.
-    row_of = np.full(BUCKETS, -1)
+    row_of = np.full(BUCKETS, -1, dtype=np.int32)
     row_of[common] = np.arange(len(common))
     layers = [rng.normal(0, 0.1, (len(common), dimensions)).astype(np.float32), model.softmax.astype(np.float32)]
     mean, square = ([np.zeros_like(x) for x in layers] for _ in range(2))
     for turn in range(rounds):
-        rows, bag, lengths, y = _windows(documents, row_of, model.logits() if turn else None, rng)
-        sizes = np.maximum(lengths, LEAST_SUBWORDS)
+        parts, y = _windows(documents, row_of, model.logits() if turn else None, rng)
         importance = np.where(y == 1, TOXIC_WEIGHT / (y == 1).sum(), (1 - TOXIC_WEIGHT) / (y == 0).sum())
         for step in range(turn * steps + 1, (turn + 1) * steps + 1):
             embeddings, softmax = layers
             direction = softmax[:, 1] - softmax[:, 0]
             # einsum stays on one core, where a threaded product would cost more than it gives.
-            logit = np.bincount(bag, weights=np.einsum("ij,j->i", embeddings, direction)[rows], minlength=len(y)) / sizes + model.bias
-            error = (1 / (1 + np.exp(-np.clip(logit, -60, 60))) - y) * importance
-            pull = np.bincount(rows, weights=(error / sizes)[bag], minlength=len(common)).astype(np.float32)
+            table = np.einsum("ij,j->i", embeddings, direction)
+            pull, done = np.zeros(len(common)), 0
+            for rows, bag, lengths in parts:
+                here = slice(done, done := done + len(lengths))
+                sizes = np.maximum(lengths, LEAST_SUBWORDS)
+                logit = np.bincount(bag, weights=table[rows], minlength=len(lengths)) / sizes + model.bias
+                error = (1 / (1 + np.exp(-np.clip(logit, -60, 60))) - y[here]) * importance[here]
+                np.add.at(pull, rows, (error / sizes)[bag])
+            pull = pull.astype(np.float32)
             slope = np.einsum("ij,i->j", embeddings, pull)
             for layer, m, s, g in zip(layers, mean, square, (np.outer(pull, direction), np.stack([-slope, slope], axis=1))):
                 m += 0.1 * (g - m)
@@ -137,16 +145,18 @@ def train_model(texts: list[str], toxic: np.ndarray, dimensions: int = 16, round
 
 
 def _windows(
-    documents: list[tuple[list[bytes], float]], row_of: np.ndarray, table: np.ndarray | None, rng: np.random.Generator
-) -> tuple[np.ndarray, ...]:
-    """The windows that stand for the documents in one round.
+    documents: list[tuple[bytes, float]], row_of: np.ndarray, table: np.ndarray | None, rng: np.random.Generator
+) -> tuple[list[tuple[np.ndarray, ...]], np.ndarray]:
+    """The windows that stand for the documents in one round, and the label of each.
 
-    Gives the rows of their common subwords, the window that each lies in, and per window the
-    number of all its subwords and its label.
+    They come in parts of some hundred thousand subwords, so that a step of learning needs little
+    memory beside them.  A part holds the rows of its common subwords, the window of the part that
+    each lies in, and per window the number of all its subwords.
     """
-    rows, bags, lengths, labels = [], [], [], []
+    parts, labels, rows, bags, lengths = [], [], [], [], []
     first = min(max(FIRST_WINDOWS // len(documents), 8), 128)
-    for words, label in documents:
+    for i, (text, label) in enumerate(documents, 1):
+        words = text.split()
         count = -(-len(words) // WINDOW_WORDS)
         if table is None:
             picks = set(rng.integers(count, size=first).tolist())
@@ -156,10 +166,13 @@ def _windows(
         grams, windows = subwords([w for p in sorted(picks) for w in words[p * WINDOW_WORDS : (p + 1) * WINDOW_WORDS]])
         found = row_of[grams]
         rows.append(found[found >= 0])
-        bags.append(windows[found >= 0] + len(labels))
+        bags.append((windows[found >= 0] + sum(map(len, lengths))).astype(np.int32))
         lengths.append(np.bincount(windows, minlength=len(picks)))
         labels += [label] * len(picks)
-    return np.concatenate(rows), np.concatenate(bags), np.concatenate(lengths), np.array(labels)
+        if sum(map(len, rows)) >= PART_SUBWORDS or i == len(documents):
+            parts.append((np.concatenate(rows), np.concatenate(bags), np.concatenate(lengths)))
+            rows, bags, lengths = [], [], []
+    return parts, np.array(labels)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, learn: Column, rows_per_class: int = 3000, seed: int = 5) -> ToxicityModel:

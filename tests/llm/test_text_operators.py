@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -416,3 +417,17 @@ def test_unseen_misspellings_count_as_toxic():
     table = model.logits()
     assert score_text(" ".join(plain * 3 + ["grobzwacko"]), table, model.bias) > 0.5
     assert all(score_text(t, table, model.bias) < 0.3 for t in (" ".join(plain * 3), "", None))
+
+
+def test_learning_toxicity_takes_little_memory_beside_its_texts():
+    """The texts and the insult are made up for the test."""
+    rng = random.Random(8)
+    plain = ["".join(rng.choices("abcdefghij", k=rng.randint(3, 8))) for _ in range(2000)]
+    texts = [" ".join(rng.choices(plain, k=400) + ["grobzwack"] * (i % 3 == 0)) for i in range(600)]
+    tracemalloc.start()
+    try:
+        train_model(texts, np.array([i % 3 == 0 for i in range(600)]), rounds=1, steps=1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 70e6
